@@ -50,12 +50,17 @@ def threshold_counts(scored: DataFrame, group_cols: list[str], score_col: str =
     )
 
 
-def recall(tp: Column = F.col("tp"), n_pos: Column = F.col("n_pos")) -> Column:
+def recall(tp: Column | None = None, n_pos: Column | None = None) -> Column:
     """TP over all positives; 0 when there are none."""
+    tp = F.col("tp") if tp is None else tp
+    n_pos = F.col("n_pos") if n_pos is None else n_pos
     return F.coalesce(_div(tp, n_pos), F.lit(0.0))
 
 
-def precision(tp: Column = F.col("tp"), fp: Column = F.col("fp")) -> Column:
+def precision(tp: Column | None = None, fp: Column | None = None) -> Column:
+    """TP over all rows at or above the threshold."""
+    tp = F.col("tp") if tp is None else tp
+    fp = F.col("fp") if fp is None else fp
     return _div(tp, tp + fp)
 
 

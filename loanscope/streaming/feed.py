@@ -30,9 +30,9 @@ from pyspark.sql.types import StructType
 
 from loanscope.functions import is_late, normalize_token
 from loanscope.operators.snapshot import merge_status
-from loanscope.streaming.keyed import read_latest, write_batch
+from loanscope.streaming.keyed import read_latest, schema_of, write_batch
 
-FEED_SCHEMA = StructType.fromDDL(
+FEED_SCHEMA = schema_of(
     "update_id bigint, loan_id bigint, as_of timestamp, loan_status string, days_past_due int, "
     "principal_left double, channel string, received_at timestamp")
 
@@ -93,7 +93,7 @@ def run_latest_reports(feed: DataFrame, paths: StreamPaths, available_now: bool
         lambda df, batch_id: write_batch(df, batch_id, paths.table)), paths, available_now)
 
 
-LATEST_SCHEMA = StructType.fromDDL(
+LATEST_SCHEMA = schema_of(
     "loan_id bigint, update_id bigint, as_of timestamp, loan_status string, days_past_due int, "
     "principal_left double, received_at timestamp")
 
@@ -103,7 +103,7 @@ def read_latest_reports(spark: SparkSession, paths: StreamPaths) -> DataFrame:
 
 
 MONTHLY_ORDER = ["received_at", "update_id"]
-MONTHLY_SCHEMA = StructType.fromDDL("loan_id bigint, as_of timestamp, received_at timestamp, update_id bigint, "
+MONTHLY_SCHEMA = schema_of("loan_id bigint, as_of timestamp, received_at timestamp, update_id bigint, "
                                     "loan_status string")
 
 
@@ -163,7 +163,7 @@ def read_rejects(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     return spark.read.schema(REJECT_SCHEMA).parquet(paths.table)
 
 
-MERGED_SCHEMA = StructType.fromDDL("id bigint, loan_status string, status_time timestamp, source string")
+MERGED_SCHEMA = schema_of("id bigint, loan_status string, status_time timestamp, source string")
 
 
 def run_status_upsert(feed: DataFrame, snapshot: DataFrame, paths: StreamPaths, available_now: bool = True):

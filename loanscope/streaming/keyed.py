@@ -12,13 +12,26 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
 from loanscope.operators.snapshot import latest_by_key
 
 BATCH = "_batch"
 
 
+_TYPES = {"bigint": LongType(), "int": IntegerType(), "double": DoubleType(), "string": StringType(),
+          "timestamp": TimestampType()}
+
+
+def schema_of(ddl: str) -> StructType:
+    """A flat schema from 'name type, ...' text, built without a session."""
+    fields = []
+    for part in ddl.split(","):
+        name, typ = part.split()
+        fields.append(StructField(name, _TYPES[typ]))
+    return StructType(fields)
+
+
 def write_batch(df: DataFrame, batch_id: int, path: str) -> None:
     """Write (or rewrite) one batch's rows of a keyed table."""
     (df.withColumn(BATCH, F.lit(int(batch_id)).cast("long"))

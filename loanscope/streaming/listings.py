@@ -21,7 +21,7 @@ from loanscope.models.persistence import load_tree_scorer
 from loanscope.operators import cohorts, features
 from loanscope.schema import MIXED20, ROW_KEY, STATUS
 from loanscope.streaming.feed import StreamPaths, _run
-from loanscope.streaming.keyed import read_latest, write_batch
+from loanscope.streaming.keyed import read_latest, schema_of, write_batch
 
 
 def read_loan_stream(spark: SparkSession, source: str, schema: StructType,
@@ -47,7 +47,7 @@ def run_status_distribution(loans: DataFrame, paths: StreamPaths, available_now:
         lambda df, batch_id: write_batch(df, batch_id, paths.table)), paths, available_now)
 
 
-COUNTS_SCHEMA = StructType.fromDDL("loan_status string, n_rows bigint")
+COUNTS_SCHEMA = schema_of("loan_status string, n_rows bigint")
 
 
 def read_status_distribution(spark: SparkSession, paths: StreamPaths) -> DataFrame:
