@@ -14,7 +14,7 @@ classes of the vocabulary even when a split lacks one.
   moment matrix (one aggregate pass; a p x p matrix on the driver) and the
   same map is applied when scoring.
 * Decision tree: Gini, depth at most 5, nominal slots split as unordered
-  categories.
+  categories, at least ``MIN_NODE_ROWS`` training rows per node.
 * Random forest: five such trees on bootstrap samples with about sqrt(p)
   candidate features per node, predicting by a majority vote of the trees
   (ties to the lowest class), not by averaged probabilities.
@@ -44,6 +44,10 @@ from loanscope.schema import FeatureSet
 MODEL_SEED = 25896
 MAX_DEPTH = 5
 FOREST_TREES = 5
+# Smallest training rows per tree node.  Without it a depth-5 tree on a few
+# thousand rows fits leaves to a handful of loans and predicts worse than the
+# majority class; on large inputs the bound costs nothing.
+MIN_NODE_ROWS = 100
 # Logistic regression stops when the relative change of the loss falls below
 # this, which keeps fitted probabilities within 1e-4 of the optimum here.
 LR_TOLERANCE = 1e-9
@@ -196,7 +200,8 @@ def fit_logistic(train: DataFrame, fs: FeatureSet, n_classes: int) -> LogisticMo
 
 def fit_tree(train: DataFrame, fs: FeatureSet, n_classes: int, arities: dict[int, int], max_bins: int) -> TreeModel:
     ml = as_ml_frame(train, fs, arities, n_classes)
-    dt = DecisionTreeClassifier(impurity="gini", maxDepth=MAX_DEPTH, maxBins=max_bins, seed=MODEL_SEED)
+    dt = DecisionTreeClassifier(impurity="gini", maxDepth=MAX_DEPTH, maxBins=max_bins, seed=MODEL_SEED,
+                                minInstancesPerNode=MIN_NODE_ROWS)
     return TreeModel(fs, n_classes, arities, dt.fit(ml))
 
 
@@ -204,5 +209,6 @@ def fit_forest(train: DataFrame, fs: FeatureSet, n_classes: int, arities: dict[i
                max_bins: int) -> ForestModel:
     ml = as_ml_frame(train, fs, arities, n_classes)
     rf = RandomForestClassifier(numTrees=FOREST_TREES, featureSubsetStrategy="auto", impurity="gini",
-                                maxDepth=MAX_DEPTH, maxBins=max_bins, seed=MODEL_SEED)
+                                maxDepth=MAX_DEPTH, maxBins=max_bins, seed=MODEL_SEED,
+                                minInstancesPerNode=MIN_NODE_ROWS)
     return ForestModel(fs, n_classes, arities, rf.fit(ml))
