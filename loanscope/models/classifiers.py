@@ -6,13 +6,14 @@ vector whose metadata declares the nominal slots and their arities, and the
 label gets nominal metadata with the class count, so every model sees all
 classes of the vocabulary even when a split lacks one.
 
-* Logistic regression: unpenalised, no intercept.  Without centring, the raw
-  features (incomes in millions next to counts) make the likelihood very
-  ill-conditioned and L-BFGS crawls.  The fitted probabilities do not change
-  under an invertible linear map of the features, so the model is fitted on
-  features whitened by the inverse square root of their uncentred second
-  moment matrix (one aggregate pass; a p x p matrix on the driver) and the
-  same map is applied when scoring.
+* Logistic regression: multinomial, unpenalised, no intercept, fitted to
+  maximum likelihood by Newton's method with one distributed pass per step.
+  Without centring, the raw features (incomes in millions next to counts)
+  make the problem very ill-conditioned, so the passes run on features
+  whitened by the inverse square root of their uncentred second moment
+  matrix (one aggregate pass; a p x p matrix on the driver).  The fitted
+  probabilities do not change under that invertible map, and the
+  coefficients are mapped back, so scoring reads the original features.
 * Decision tree: Gini, depth at most 5, nominal slots split as unordered
   categories, at least ``MIN_NODE_ROWS`` training rows per node.
 * Random forest: five such trees on bootstrap samples with about sqrt(p)
@@ -25,16 +26,15 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 from pyspark import StorageLevel
 from pyspark.ml.classification import (
     DecisionTreeClassificationModel,
     DecisionTreeClassifier,
-    LogisticRegression,
-    LogisticRegressionModel,
     RandomForestClassificationModel,
     RandomForestClassifier,
 )
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -48,10 +48,10 @@ FOREST_TREES = 5
 # thousand rows fits leaves to a handful of loans and predicts worse than the
 # majority class; on large inputs the bound costs nothing.
 MIN_NODE_ROWS = 100
-# Logistic regression stops when the relative change of the loss falls below
-# this, which keeps fitted probabilities within 1e-4 of the optimum here.
-LR_TOLERANCE = 1e-9
-LR_MAX_ITER = 300
+# Newton iterations of the logistic regression stop when the relative gain in
+# log-likelihood falls below this (or the step vanishes).
+LR_TOLERANCE = 1e-12
+LR_MAX_ITER = 50
 # Eigenvalues below this share of the largest are treated as zero when
 # whitening (exactly collinear features).
 WHITEN_EPS = 1e-12
@@ -84,15 +84,23 @@ def as_ml_frame(df: DataFrame, fs: FeatureSet, arities: dict[int, int], n_classe
 
 
 def _matmul(matrix: np.ndarray, features: Column) -> Column:
-    """matrix @ features for an array column, as generated code."""
-    rows = []
-    for j in range(matrix.shape[0]):
-        acc = F.lit(0.0)
-        for k in range(matrix.shape[1]):
-            if matrix[j, k] != 0.0:
-                acc = acc + F.lit(float(matrix[j, k])) * features[k]
-        rows.append(acc)
-    return F.array(*rows)
+    """matrix @ features for an array<double> column.
+
+    A dense p x p product per row is one numpy matrix product per Arrow
+    batch; written as column arithmetic it becomes a p*p-node expression
+    that falls out of generated code and measured about ten times slower.
+    The matrix (p x p doubles) travels in the function's closure.
+    """
+    m = np.ascontiguousarray(matrix, dtype=float)
+
+    @F.pandas_udf("array<double>")
+    def linear_map(rows: pd.Series) -> pd.Series:
+        if len(rows) == 0:
+            return pd.Series([], dtype=object)
+        x = np.stack(rows.to_numpy()).astype(float, copy=False)
+        return pd.Series(list(x @ m.T))
+
+    return linear_map(features)
 
 
 def second_moment(df: DataFrame, p: int) -> np.ndarray:
@@ -121,19 +129,40 @@ def whitening(g: np.ndarray) -> np.ndarray:
 
 @dataclass
 class LogisticModel:
-    """Logistic regression fitted on whitened features."""
+    """Multinomial logistic regression without intercept: class 0 is the
+    reference (logit 0) and ``coefficients`` holds one row of p weights per
+    other class, on the original (unwhitened) features."""
 
     fs: FeatureSet
     n_classes: int
-    whiten: np.ndarray
-    model: LogisticRegressionModel
+    coefficients: np.ndarray
+    iterations: int = 0
+
+    def logits(self, features: Column) -> list[Column]:
+        out = [F.lit(0.0)]
+        for row in self.coefficients:
+            acc = F.lit(0.0)
+            for j, w in enumerate(row):
+                if w != 0.0:
+                    acc = acc + F.lit(float(w)) * features[j]
+            out.append(acc)
+        return out
 
     def predict(self, df: DataFrame) -> DataFrame:
-        """Add prob_late (probability of class 1) and prediction."""
-        ml = as_ml_frame(df, self.fs, {}, self.n_classes, _matmul(self.whiten, F.col("features")))
-        out = self.model.transform(ml)
-        late = vector_to_array("probability")[1] if self.n_classes > 1 else F.lit(0.0)
-        return out.withColumn("prob_late", late).drop("features", "rawPrediction", "probability")
+        """Add prob_late (probability of class 1) and prediction (the most
+        probable class, the lowest on ties)."""
+        z = self.logits(F.col("features"))
+        top = F.greatest(*z) if len(z) > 1 else z[0]
+        expz = [F.exp(zk - top) for zk in z]
+        total = expz[0]
+        for e in expz[1:]:
+            total = total + e
+        prob_late = expz[1] / total if self.n_classes > 1 else F.lit(0.0)
+        best = (F.greatest(*[F.struct(zk.alias("z"), F.lit(-k).alias("neg_class")) for k, zk in enumerate(z)])
+                if len(z) > 1 else F.struct(z[0].alias("z"), F.lit(0).alias("neg_class")))
+        out = df.withColumns({"_top": top}).withColumns({
+            "prob_late": prob_late, "prediction": (-best["neg_class"]).cast("double")})
+        return out.drop("_top", "features")
 
 
 @dataclass
@@ -179,23 +208,102 @@ def majority_vote(votes: list[Column], n_classes: int) -> Column:
     return (-best["neg_class"]).cast("double")
 
 
+def _newton_partials(beta: np.ndarray, n_classes: int, p: int):
+    """Per-partition log-likelihood, gradient and Hessian of the multinomial
+    likelihood at ``beta`` ((K-1) x p, class 0 as reference), as one flat
+    array [loglik, gradient, Hessian]."""
+    k1 = n_classes - 1
+    d = k1 * p
+
+    def partials(batches):
+        ll, g, h = 0.0, np.zeros(d), np.zeros((d, d))
+        for pdf in batches:
+            if len(pdf) == 0:
+                continue
+            x = np.stack(pdf["features"].to_numpy()).astype(float, copy=False)
+            y = pdf["label"].to_numpy().astype(int)
+            z = np.concatenate([np.zeros((len(x), 1)), x @ beta.T], axis=1)
+            z -= z.max(axis=1, keepdims=True)
+            e = np.exp(z)
+            pr = e / e.sum(axis=1, keepdims=True)
+            ll += float(np.log(pr[np.arange(len(y)), y]).sum())
+            resid = np.eye(n_classes)[y][:, 1:] - pr[:, 1:]
+            g += (resid.T @ x).reshape(-1)
+            for a in range(k1):
+                for c in range(a, k1):
+                    w = pr[:, a + 1] * ((1.0 if a == c else 0.0) - pr[:, c + 1])
+                    block = (x * w[:, None]).T @ x
+                    h[a * p:(a + 1) * p, c * p:(c + 1) * p] -= block
+                    if a != c:
+                        h[c * p:(c + 1) * p, a * p:(a + 1) * p] -= block.T
+        yield pd.DataFrame({"v": [np.concatenate([[ll], g, h.reshape(-1)]).tolist()]})
+
+    return partials
+
+
+# Largest total size of per-partition partial sums fetched directly by the
+# driver; above it the partials are added up by Spark first.
+MAX_PARTIALS_BYTES = 64 * 1024 * 1024
+
+
+def _likelihood_terms(frame: DataFrame, beta: np.ndarray, n_classes: int, p: int):
+    """Sum the per-partition partials: fetched and added on the driver when
+    partitions x array length is small, else added element-wise by Spark
+    (map-side first) so only one value per array slot reaches the driver."""
+    d = (n_classes - 1) * p
+    size = 1 + d + d * d
+    parts = frame.mapInPandas(_newton_partials(beta, n_classes, p), "v array<double>")
+    if frame.rdd.getNumPartitions() * size * 8 <= MAX_PARTIALS_BYTES:
+        v = np.zeros(size)
+        for r in parts.collect():
+            v += np.asarray(r["v"])
+    else:
+        v = np.zeros(size)
+        for r in parts.select(F.posexplode("v").alias("i", "x")).groupBy("i").agg(F.sum("x").alias("x")).collect():
+            v[r["i"]] = r["x"]
+    return v[0], v[1:1 + d], v[1 + d:].reshape(d, d)
+
+
 def fit_logistic(train: DataFrame, fs: FeatureSet, n_classes: int) -> LogisticModel:
-    """Each L-BFGS iteration is one pass over the training rows, so the
-    whitened vectors are materialised once (spilling to disk if needed)
-    rather than recomputed from the arrays on every pass."""
-    w = whitening(second_moment(train, fs.size))
+    """Maximum-likelihood multinomial logistic regression without intercept
+    and without penalty, by Newton's method with step halving.
+
+    Each Newton step is one pass over the training rows: every partition
+    sums its log-likelihood, gradient and Hessian with numpy and Spark adds
+    the partial sums; the driver solves a (K-1)p system.  The rows are
+    whitened first so that the system is well conditioned; the solution is
+    mapped back to the original features.  About ten passes reach the
+    optimum where L-BFGS needs about a hundred.
+    """
+    p = fs.size
+    if n_classes < 2:
+        return LogisticModel(fs, n_classes, np.zeros((0, p)))
+    w = whitening(second_moment(train, p))
     n = int(train.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ml = as_ml_frame(train, fs, {}, n_classes, _matmul(w, F.col("features"))).select("features", "label")
-    # Round-robin into even partitions: measured about twice as fast per
-    # L-BFGS pass as reusing the key-partitioned training cache.
-    ml = ml.repartition(n).persist(StorageLevel.MEMORY_AND_DISK)
-    ml.count()
+    frame = (train.select(_matmul(w, F.col("features")).alias("features"), F.col("label").cast("double"))
+             .repartition(n).persist(StorageLevel.MEMORY_AND_DISK))
+    frame.count()
     try:
-        lr = LogisticRegression(fitIntercept=False, regParam=0.0, elasticNetParam=0.0, standardization=False,
-                                maxIter=LR_MAX_ITER, tol=LR_TOLERANCE, family="auto")
-        return LogisticModel(fs, n_classes, w, lr.fit(ml))
+        d = (n_classes - 1) * p
+        beta = np.zeros(d)
+        ll, g, h = _likelihood_terms(frame, beta.reshape(n_classes - 1, p), n_classes, p)
+        iterations = 0
+        for iterations in range(1, LR_MAX_ITER + 1):
+            step = np.linalg.lstsq(-h, g, rcond=None)[0]
+            t = 1.0
+            while True:
+                cand = beta + t * step
+                ll_c, g_c, h_c = _likelihood_terms(frame, cand.reshape(n_classes - 1, p), n_classes, p)
+                if ll_c >= ll - LR_TOLERANCE * abs(ll) or t < 1e-6:
+                    break
+                t /= 2
+            gain = ll_c - ll
+            beta, ll, g, h = cand, ll_c, g_c, h_c
+            if np.abs(t * step).max() < 1e-10 or abs(gain) <= LR_TOLERANCE * max(abs(ll), 1.0):
+                break
+        return LogisticModel(fs, n_classes, beta.reshape(n_classes - 1, p) @ w, iterations)
     finally:
-        ml.unpersist()
+        frame.unpersist()
 
 
 def fit_tree(train: DataFrame, fs: FeatureSet, n_classes: int, arities: dict[int, int], max_bins: int) -> TreeModel:

@@ -11,6 +11,7 @@ job on the executors or reaches the driver.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
@@ -72,35 +73,55 @@ def _stable_cache(df: DataFrame) -> DataFrame:
     return out
 
 
-def fit_models(data: PreparedData, fs: FeatureSet, models: tuple[str, ...] = MODELS) -> dict[str, object]:
-    """Fit the requested models of one feature set on its train rows."""
+# Model fits submitted to Spark at once.  Each L-BFGS iteration or tree level
+# is a small job, so independent fits overlap their job latency and keep the
+# cluster busy, as ``pyspark.ml`` cross-validation does with its
+# ``parallelism``.
+FIT_PARALLELISM = 9
+
+
+def _fit_one(data: PreparedData, fs: FeatureSet, model: str, train: DataFrame):
     n_classes = data.vocab.n_classes
-    if n_classes < 1:
-        raise ValueError("the historical cohort has no status vocabulary: nothing to learn")
-    train = _stable_cache(data.train(fs))
+    if model == "logistic_regression":
+        return fit_logistic(train, fs, n_classes)
+    if model == "decision_tree":
+        return fit_tree(train, fs, n_classes, data.arities(fs), data.max_bins(fs))
+    if model == "random_forest":
+        return fit_forest(train, fs, n_classes, data.arities(fs), data.max_bins(fs))
+    raise ValueError(f"unknown model {model}")
+
+
+def fit_many(jobs: list[tuple[PreparedData, FeatureSet, tuple[str, ...]]],
+             parallelism: int = FIT_PARALLELISM) -> list[dict[str, object]]:
+    """Fit the models of several (data, feature set) pairs concurrently; one
+    dict of fitted models per pair, in order.  Training rows are cached for
+    the duration of the fits and released afterwards."""
+    for data, _, _ in jobs:
+        if data.vocab.n_classes < 1:
+            raise ValueError("the historical cohort has no status vocabulary: nothing to learn")
+    trains = [_stable_cache(data.train(fs)) for data, fs, _ in jobs]
     try:
-        fitted: dict[str, object] = {}
-        for m in models:
-            if m == "logistic_regression":
-                fitted[m] = fit_logistic(train, fs, n_classes)
-            elif m == "decision_tree":
-                fitted[m] = fit_tree(train, fs, n_classes, data.arities(fs), data.max_bins(fs))
-            elif m == "random_forest":
-                fitted[m] = fit_forest(train, fs, n_classes, data.arities(fs), data.max_bins(fs))
-            else:
-                raise ValueError(f"unknown model {m}")
-        return fitted
+        tasks = [(i, data, fs, m) for i, (data, fs, models) in enumerate(jobs) for m in models]
+        with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(tasks)))) as pool:
+            futures = {(i, m): pool.submit(_fit_one, data, fs, m, trains[i]) for i, data, fs, m in tasks}
+            return [{m: futures[(i, m)].result() for m in models} for i, (_, _, models) in enumerate(jobs)]
     finally:
-        train.unpersist()
+        for t in trains:
+            t.unpersist()
+
+
+def fit_models(data: PreparedData, fs: FeatureSet, models: tuple[str, ...] = MODELS) -> dict[str, object]:
+    """Fit the requested models of one feature set on its train rows."""
+    return fit_many([(data, fs, models)])[0]
 
 
 def holdout(data: PreparedData, sets: tuple[FeatureSet, ...] = FEATURE_SETS,
             models: tuple[str, ...] = MODELS) -> tuple[DataFrame, dict]:
     """Predictions for every test row of every (set, model):
     feature_set, model, id, extracted_at, label, prob_late, prediction."""
-    parts, fitted = [], {}
+    parts = []
+    fitted = dict(zip([fs.name for fs in sets], fit_many([(data, fs, models) for fs in sets])))
     for fs in sets:
-        fitted[fs.name] = fit_models(data, fs, models)
         test = data.test(fs)
         for m, model in fitted[fs.name].items():
             pred = model.predict(test)
@@ -156,7 +177,7 @@ def score_current(data: PreparedData, fitted: dict) -> DataFrame:
 
 def score_current_all_models(spark: SparkSession, folder: str) -> DataFrame:
     data = _book(spark, folder)
-    fitted = {fs.name: fit_models(data, fs) for fs in FEATURE_SETS}
+    fitted = dict(zip([fs.name for fs in FEATURE_SETS], fit_many([(data, fs, MODELS) for fs in FEATURE_SETS])))
     return score_current(data, fitted)
 
 

@@ -17,11 +17,11 @@ from loanscope.plans.modelling import (
     LATE_LABEL,
     PreparedData,
     current_predictions,
-    fit_models,
+    fit_many,
     holdout,
     mixed20_tree,
 )
-from loanscope.schema import CORE4, FEATURE_SETS, MIXED20, ROW_KEY, SPLIT_SEED
+from loanscope.schema import CORE4, FEATURE_SETS, MIXED20, MODELS, ROW_KEY, SPLIT_SEED
 from loanscope.sources.tables import table_path
 from loanscope.storage import job_folder
 
@@ -139,17 +139,18 @@ def cross_validated_comparison(spark: SparkSession, folder: str, folds: int = CV
     has no precision and counts as F1 0.
     """
     data = PreparedData.from_book(loans(spark, folder))
-    parts = []
+    rounds = []
     for fs in FEATURE_SETS:
         rows = data.labelled(fs).drop("split").withColumn("fold", fold_of())
-        for k in range(folds):
-            fold_data = _FoldData(data, rows, k)
-            fitted = fit_models(fold_data, fs)
-            held = rows.filter(F.col("fold") == k)
-            for m, model in fitted.items():
-                pred = model.predict(held)
-                parts.append(pred.select(F.lit(fs.name).alias("feature_set"), F.lit(m).alias("model"),
-                                         F.lit(k).alias("fold"), "label", F.col("prediction").cast("double")))
+        rounds += [(fs, k, rows, _FoldData(data, rows, k)) for k in range(folds)]
+    fitted_all = fit_many([(fold_data, fs, MODELS) for fs, _, _, fold_data in rounds])
+    parts = []
+    for (fs, k, rows, _), fitted in zip(rounds, fitted_all):
+        held = rows.filter(F.col("fold") == k)
+        for m, model in fitted.items():
+            pred = model.predict(held)
+            parts.append(pred.select(F.lit(fs.name).alias("feature_set"), F.lit(m).alias("model"),
+                                     F.lit(k).alias("fold"), "label", F.col("prediction").cast("double")))
     preds = parts[0]
     for p in parts[1:]:
         preds = preds.unionByName(p)
