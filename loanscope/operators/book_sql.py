@@ -9,6 +9,7 @@ from loanscope.operators.study_sql import (
     VOCAB_CTE,
     canonical_sql,
     token_sql,
+    term_sql,
     zip_sql,
 )
 
@@ -93,3 +94,14 @@ WHERE u.loan_status IS NULL OR u.loan_id NOT IN (SELECT id FROM loan_listings)""
 
 LISTING_STREAM_STATUS_DISTRIBUTION_SQL = f"""WITH rows_ AS (SELECT DISTINCT ON (id, extracted_at) * FROM loan_listings)
 SELECT {canonical_sql()} AS loan_status, count(*) AS n_rows FROM rows_ WHERE {HISTORICAL_SQL_PRED} GROUP BY 1"""
+
+LATE_RATE_BY_TERM_SQL = f"""WITH {LATEST_CANONICAL_CTE}
+SELECT {term_sql('term')} AS term_months, count(*) AS n_loans, count_if(loan_status = 'Late') AS n_late,
+  count_if(loan_status = 'Late') / count(*) AS late_rate
+FROM latest GROUP BY 1"""
+
+LATE_RATE_BY_ISSUE_YEAR_SQL = f"""WITH {LATEST_CANONICAL_CTE}
+SELECT CASE WHEN regexp_matches(split_part(issue_d, '-', -1), '^[0-9]{{4}}$')
+            THEN CAST(split_part(issue_d, '-', -1) AS INTEGER) END AS issue_year,
+  count(*) AS n_loans, count_if(loan_status = 'Late') AS n_late, count_if(loan_status = 'Late') / count(*) AS late_rate
+FROM latest GROUP BY 1"""

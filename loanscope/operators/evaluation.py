@@ -125,3 +125,19 @@ def outlook_counts(scored: DataFrame, group_cols: list[str], prediction_col: str
     late = F.coalesce(F.col(prediction_col) == late_label, F.lit(False))
     agg = scored.groupBy(*group_cols).agg(F.count_if(late).alias(late_name), F.count(F.lit(1)).alias(total_name))
     return agg.select(*group_cols, late_name, (F.col(total_name) - F.col(late_name)).alias(other_name), total_name)
+
+
+CALIBRATION_BANDS = 10
+
+
+def calibration(scored: DataFrame, group_cols: list[str], score_col: str = "probability",
+                label_col: str = "label", bands: int = CALIBRATION_BANDS) -> DataFrame:
+    """Per group and probability band (band b holds scores in [b/bands,
+    (b+1)/bands), the top band includes 1): rows, mean score and the share of
+    positive rows.  A calibrated score has mean score close to that share."""
+    score, label = F.col(score_col), F.col(label_col)
+    rows = scored.filter(score.isNotNull() & label.isNotNull())
+    band = F.least(F.floor(score * bands), F.lit(bands - 1)).cast("int")
+    return rows.groupBy(*group_cols, band.alias("band")).agg(
+        F.count(F.lit(1)).alias("n_rows"), F.avg(score).alias("mean_probability"),
+        F.avg(F.when(label > POSITIVE_ABOVE, 1.0).otherwise(0.0)).alias("late_share"))

@@ -82,3 +82,7 @@ CONFUSION_MATRIX_BY_RUN_SQL = (
 PORTFOLIO_OUTLOOK_SQL = """SELECT run_id, count_if(prediction = 1.0) AS n_late,
   count(*) - count_if(prediction = 1.0) AS n_not_late, count(*) AS n_scored
 FROM holdout_scores GROUP BY run_id"""
+
+CALIBRATION_BY_RUN_SQL = """SELECT run_id, CAST(least(floor(probability * 10), 9) AS INTEGER) AS band, count(*) AS n_rows,
+  avg(probability) AS mean_probability, avg(CASE WHEN label > 0.5 THEN 1.0 ELSE 0.0 END) AS late_share
+FROM holdout_scores WHERE probability IS NOT NULL AND label IS NOT NULL GROUP BY 1, 2"""

@@ -71,3 +71,8 @@ def confusion_matrix_by_run(spark: SparkSession, folder: str) -> DataFrame:
 
 def portfolio_outlook(spark: SparkSession, folder: str) -> DataFrame:
     return ev.outlook_counts(scores(spark, folder), RUN)
+
+
+def calibration_by_run(spark: SparkSession, folder: str) -> DataFrame:
+    return ev.calibration(scores(spark, folder), RUN).select(
+        "run_id", "band", "n_rows", "mean_probability", "late_share")
