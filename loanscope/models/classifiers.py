@@ -83,6 +83,15 @@ def as_ml_frame(df: DataFrame, fs: FeatureSet, arities: dict[int, int], n_classe
     return out
 
 
+VECTOR = "_features_vector"
+
+
+def with_vector(df: DataFrame, fs: FeatureSet, arities: dict[int, int]) -> DataFrame:
+    """Add the feature array as an ML vector column with attribute metadata,
+    keeping the array."""
+    return df.withColumn(VECTOR, array_to_vector("features")).withMetadata(VECTOR, vector_metadata(fs, arities))
+
+
 def _matmul(matrix: np.ndarray, features: Column) -> Column:
     """matrix @ features for an array<double> column.
 
@@ -150,19 +159,25 @@ class LogisticModel:
 
     def predict(self, df: DataFrame) -> DataFrame:
         """Add prob_late (probability of class 1) and prediction (the most
-        probable class, the lowest on ties)."""
+        probable class, the lowest on ties); the feature array is dropped."""
+        return self.predict_into(df, "prediction", "prob_late").drop("features")
+
+    def predict_into(self, df: DataFrame, prediction: str, prob_late: str | None = None) -> DataFrame:
+        """Add the predicted class (and the late probability) as the given
+        columns, keeping the feature array for further models."""
         z = self.logits(F.col("features"))
         top = F.greatest(*z) if len(z) > 1 else z[0]
         expz = [F.exp(zk - top) for zk in z]
         total = expz[0]
         for e in expz[1:]:
             total = total + e
-        prob_late = expz[1] / total if self.n_classes > 1 else F.lit(0.0)
+        prob_late_value = expz[1] / total if self.n_classes > 1 else F.lit(0.0)
         best = (F.greatest(*[F.struct(zk.alias("z"), F.lit(-k).alias("neg_class")) for k, zk in enumerate(z)])
                 if len(z) > 1 else F.struct(z[0].alias("z"), F.lit(0).alias("neg_class")))
-        out = df.withColumns({"_top": top}).withColumns({
-            "prob_late": prob_late, "prediction": (-best["neg_class"]).cast("double")})
-        return out.drop("_top", "features")
+        cols = {prediction: (-best["neg_class"]).cast("double")}
+        if prob_late:
+            cols[prob_late] = prob_late_value
+        return df.withColumns(cols)
 
 
 @dataclass
@@ -173,9 +188,14 @@ class TreeModel:
     model: DecisionTreeClassificationModel
 
     def predict(self, df: DataFrame) -> DataFrame:
-        ml = as_ml_frame(df, self.fs, self.arities, self.n_classes)
-        return (self.model.transform(ml)
-                .drop("features", "rawPrediction", "probability"))
+        """Add prediction; the feature array is dropped."""
+        return self.predict_into(df, "prediction").drop("features")
+
+    def predict_into(self, df: DataFrame, prediction: str, prob_late: str | None = None) -> DataFrame:
+        """Add the predicted class as ``prediction``, keeping the feature array."""
+        ml = with_vector(df, self.fs, self.arities)
+        tree = self.model.copy().setFeaturesCol(VECTOR).setPredictionCol(prediction)
+        return tree.setRawPredictionCol("").setProbabilityCol("").transform(ml).drop(VECTOR)
 
 
 @dataclass
@@ -190,12 +210,16 @@ class ForestModel:
 
     def predict(self, df: DataFrame) -> DataFrame:
         """Majority vote of the forest's own trees; ties go to the lowest class."""
-        out = as_ml_frame(df, self.fs, self.arities, self.n_classes)
+        return self.predict_into(df, "prediction").drop("features")
+
+    def predict_into(self, df: DataFrame, prediction: str, prob_late: str | None = None) -> DataFrame:
+        out = with_vector(df, self.fs, self.arities)
         cols = self.tree_columns()
         for tree, col in zip(self.model.trees, cols):
-            out = tree.copy().setPredictionCol(col).setRawPredictionCol("").setProbabilityCol("").transform(out)
-        return out.withColumn("prediction", majority_vote([F.col(c) for c in cols], self.n_classes)).drop(
-            "features", *cols)
+            out = (tree.copy().setFeaturesCol(VECTOR).setPredictionCol(col).setRawPredictionCol("")
+                   .setProbabilityCol("").transform(out))
+        return out.withColumn(prediction, majority_vote([F.col(c) for c in cols], self.n_classes)).drop(
+            VECTOR, *cols)
 
 
 def majority_vote(votes: list[Column], n_classes: int) -> Column:

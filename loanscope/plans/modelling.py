@@ -119,21 +119,30 @@ def holdout(data: PreparedData, sets: tuple[FeatureSet, ...] = FEATURE_SETS,
             models: tuple[str, ...] = MODELS) -> tuple[DataFrame, dict]:
     """Predictions for every test row of every (set, model):
     feature_set, model, id, extracted_at, label, prob_late, prediction."""
-    parts = []
     fitted = dict(zip([fs.name for fs in sets], fit_many([(data, fs, models) for fs in sets])))
-    for fs in sets:
-        test = data.test(fs)
-        for m, model in fitted[fs.name].items():
-            pred = model.predict(test)
-            prob = F.col("prob_late") if "prob_late" in pred.columns else F.lit(None).cast("double")
-            parts.append(pred.select(F.lit(fs.name).alias("feature_set"), F.lit(m).alias("model"), *ROW_KEY,
-                                     "label", prob.alias("prob_late"), F.col("prediction").cast("double")))
+    parts = [predict_all(data.test(fs), fs.name, fitted[fs.name], ["label"]) for fs in sets]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
     return out, fitted
 
 
+def predict_all(rows: DataFrame, set_name: str, models: dict[str, object], keep: list[str]) -> DataFrame:
+    """Every model's prediction for each row, in one pass over the rows: one
+    output row per (row, model) with feature_set, model, id, extracted_at,
+    the ``keep`` columns, prob_late (null for trees) and prediction."""
+    out = rows
+    entries = []
+    for i, (m, model) in enumerate(models.items()):
+        prob = f"_prob_{i}" if m == "logistic_regression" else None
+        out = model.predict_into(out, f"_pred_{i}", prob)
+        entries.append(F.struct(F.lit(m).alias("model"),
+                                (F.col(prob) if prob else F.lit(None).cast("double")).alias("prob_late"),
+                                F.col(f"_pred_{i}").cast("double").alias("prediction")))
+    exploded = out.select(F.lit(set_name).alias("feature_set"), *ROW_KEY, *keep, F.explode(F.array(*entries)).alias("p"))
+    return exploded.select("feature_set", "p.model", *ROW_KEY, *keep, "p.prob_late", "p.prediction")
+
+
 def _book(spark: SparkSession, folder: str) -> PreparedData:
     return PreparedData.from_book(loans(spark, folder))
 
@@ -160,19 +169,13 @@ def holdout_predictions(spark: SparkSession, folder: str) -> DataFrame:
 
 def score_current(data: PreparedData, fitted: dict) -> DataFrame:
     """n_scored and n_late of the running loans for every fitted model."""
-    parts = []
-    for set_name, models in fitted.items():
-        fs = FEATURE_SETS_BY_NAME[set_name]
-        cur = data.current(fs)
-        for m, model in models.items():
-            pred = model.predict(cur)
-            parts.append(evaluation.outlook_counts(
-                pred.withColumn("feature_set", F.lit(set_name)).withColumn("model", F.lit(m)),
-                ["feature_set", "model"], late_label=LATE_LABEL))
-    out = parts[0]
+    parts = [predict_all(data.current(FEATURE_SETS_BY_NAME[name]), name, models, [])
+             for name, models in fitted.items()]
+    preds = parts[0]
     for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select("feature_set", "model", "n_scored", "n_late")
+        preds = preds.unionByName(p)
+    counts = evaluation.outlook_counts(preds, ["feature_set", "model"], late_label=LATE_LABEL)
+    return counts.select("feature_set", "model", "n_scored", "n_late")
 
 
 def score_current_all_models(spark: SparkSession, folder: str) -> DataFrame:
