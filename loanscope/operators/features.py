@@ -18,9 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanscope.functions import canonical_status, is_current, is_historical, is_issued, is_malformed, normalize_token
+from loanscope.functions import canonical_status, is_current, is_historical, is_issued, is_malformed
 from loanscope.functions import term_months, to_feature_double, zip_prefix
-from loanscope.operators.cohorts import canonical_loans
 from loanscope.operators.encoding import Vocabulary
 from loanscope.schema import (
     CATEGORY,
@@ -215,15 +214,3 @@ def feature_drop_reasons(canonical: DataFrame, vocab: Vocabulary, sets: tuple[Fe
         for fs in sets for c in fs.columns for reason in ("null", "unparseable")
     ]
     return counts.select(F.explode(F.array(*entries)).alias("r")).select("r.*").filter(F.col("n_rows") > 0)
-
-
-def feature_table(loans: DataFrame, fs: FeatureSet, vocab: Vocabulary | None = None) -> DataFrame:
-    """Usable labelled rows of one feature set straight from the loan book,
-    fitting the vocabulary on the historical cohort when none is given."""
-    canonical = canonical_loans(loans)
-    vocab = vocab or Vocabulary.fit(canonical)
-    return labelled_features(canonical, fs, vocab)
-
-
-def grade_token(column: str = "grade") -> Column:
-    return normalize_token(column)

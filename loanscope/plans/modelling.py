@@ -200,6 +200,12 @@ def current_loan_outlook(spark: SparkSession, folder: str) -> DataFrame:
         "n_late", "n_on_time", "n_scored")
 
 
+def score_current_loans(spark: SparkSession, folder: str) -> DataFrame:
+    """Each scorable running loan with the class the mixed20 tree predicts."""
+    data = _book(spark, folder)
+    return current_predictions(data, mixed20_tree(data)).select(*ROW_KEY, "prediction")
+
+
 def outlook_by_grade(spark: SparkSession, folder: str) -> DataFrame:
     data = _book(spark, folder)
     scored = current_predictions(data, mixed20_tree(data)).withColumn("grade_token", normalize_token("grade"))
