@@ -24,12 +24,14 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loanscope.functions import is_late, normalize_token
 from loanscope.operators.snapshot import merge_status
+from loanscope.storage import ensure_checkpoint_dir
 from loanscope.streaming.keyed import read_latest, schema_of, write_batch
 
 FEED_SCHEMA = schema_of(
@@ -141,8 +143,8 @@ def late_by_grade(winners: DataFrame, snapshot: DataFrame) -> DataFrame:
 def rejects_stream(feed: DataFrame, known_ids: DataFrame) -> DataFrame:
     """Reports that cannot be applied, once per update id: update_id, loan_id,
     reason ('null_status' first, else 'unknown_loan').  ``known_ids`` is a
-    static table of loan ids (column ``id``)."""
-    ids = known_ids.select(F.col("id").alias("_known")).distinct()
+    static table of distinct loan ids (column ``id``)."""
+    ids = known_ids.select(F.col("id").alias("_known"))
     flagged = feed.join(ids, feed["loan_id"] == ids["_known"], "left")
     reason = (F.when(F.col("loan_status").isNull(), F.lit("null_status"))
               .when(F.col("_known").isNull(), F.lit("unknown_loan")))
@@ -151,9 +153,16 @@ def rejects_stream(feed: DataFrame, known_ids: DataFrame) -> DataFrame:
 
 
 def run_rejects(feed: DataFrame, known_ids: DataFrame, paths: StreamPaths, available_now: bool = True):
-    stream = rejects_stream(feed, known_ids)
-    return _run(stream.writeStream.outputMode("append").format("parquet").option("path", paths.table),
-                paths, available_now)
+    """Append rejected reports to a Parquet table.  The static id set is
+    joined with every micro-batch, so it is computed once and kept (memory,
+    spilling to disk) while the stream runs."""
+    ids = known_ids.select("id").distinct().persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        stream = rejects_stream(feed, ids)
+        return _run(stream.writeStream.outputMode("append").format("parquet").option("path", paths.table),
+                    paths, available_now)
+    finally:
+        ids.unpersist()
 
 
 REJECT_SCHEMA = "update_id bigint, loan_id bigint, reason string"
@@ -174,6 +183,10 @@ def run_status_upsert(feed: DataFrame, snapshot: DataFrame, paths: StreamPaths,
     for loans the book does not know are set aside by ``run_rejects``.
     """
     spark = snapshot.sparkSession
+    # Every micro-batch joins with the book; materialise it once in the shared
+    # checkpoint folder rather than re-deriving it from the raw exports.
+    ensure_checkpoint_dir(spark)
+    snapshot = snapshot.select("id", "loan_status", "extracted_at").checkpoint(eager=True)
     base = merge_status(snapshot, spark.createDataFrame([], "loan_id bigint, as_of timestamp, loan_status string"))
     write_batch(base, -1, paths.table)
     ids = snapshot.select(F.col("id").alias("loan_id"), "loan_status", "extracted_at")
