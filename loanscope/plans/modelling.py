@@ -1,9 +1,9 @@
 """Model jobs: train the nine (feature set, model) pairs, predict hold-out
 rows, score running loans and evaluate.
 
-Training rows are hash-partitioned by loan id into a fixed number of
-partitions, sorted within them and persisted (memory, spilling to disk) while
-the models fit, so tree learners see the same partitioning on every rerun;
+Training rows are spread round-robin over a fixed number of partitions,
+sorted within them and persisted (memory, spilling to disk) while the models
+fit, so tree learners see the same partitioning on every rerun;
 the cache is released once fitting is done.  Predictions are lazy
 DataFrames recomputed from the source tables, so nothing large outlives the
 job on the executors or reaches the driver.
@@ -66,9 +66,13 @@ class PreparedData:
 
 
 def _stable_cache(df: DataFrame) -> DataFrame:
+    """Training rows spread evenly over a fixed number of partitions and
+    cached.  Round-robin (which Spark makes deterministic by sorting rows
+    first) rather than by key, so copies of one loan cannot pile into one
+    task of every training pass."""
     spark = df.sparkSession
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    out = df.repartition(n, "id").sortWithinPartitions(*ROW_KEY, "label").persist(StorageLevel.MEMORY_AND_DISK)
+    out = df.repartition(n).sortWithinPartitions(*ROW_KEY, "label").persist(StorageLevel.MEMORY_AND_DISK)
     out.count()
     return out
 
