@@ -131,3 +131,8 @@ def test_segments_are_a_stable_two_means(spark, small):
     nearer = d[np.arange(len(seg)), seg] <= d[np.arange(len(seg)), 1 - seg] + 1e-9
     assert nearer.all()
     assert canonical is not None
+
+
+def test_study_stops_with_a_message_when_the_table_is_missing(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="loan table not found"):
+        study.run_study(spark, str(tmp_path / "no_such_table.parquet"))

@@ -76,3 +76,24 @@ def test_listing_status_distribution_counts_copies_once(spark, odd):
     expected = normalized_rows(cohorts.status_distribution(
         cohorts.canonical_loans(book.dropDuplicates(["id", "extracted_at"]))).collect())
     assert got == expected
+
+
+def test_status_upsert_resumes_and_applies_new_reports_once(spark, odd):
+    from loanscope.operators.snapshot import merge_status, winning_reports
+
+    updates = read_table(spark, odd, "status_updates")
+    snap = snapshot.latest_loan_snapshot(cleaning.loans(spark, odd))
+    src_root = _scratch("upsert-src")
+    early = updates.filter(F.col("received_at") < F.lit("2019-07-01").cast("timestamp"))
+    late = updates.filter(~(F.col("received_at") < F.lit("2019-07-01").cast("timestamp")))
+    early.coalesce(1).write.parquet(os.path.join(src_root, "part001"))
+    paths = feed.StreamPaths(_scratch("upsert-out"))
+    feed.run_status_upsert(feed.read_feed(spark, os.path.join(src_root, "part*")), snap, paths)
+    # The job stops; new reports and a redelivered file arrive; it starts again.
+    late.coalesce(1).write.parquet(os.path.join(src_root, "part002"))
+    early.coalesce(1).write.parquet(os.path.join(src_root, "part003"))
+    feed.run_status_upsert(feed.read_feed(spark, os.path.join(src_root, "part*")), snap, paths)
+    got = normalized_rows(feed.read_status_table(spark, paths).collect())
+    known = updates.join(snap.select(F.col("id").alias("loan_id")), "loan_id", "left_semi")
+    expected = normalized_rows(merge_status(snap, winning_reports(known)).collect())
+    assert got == expected
