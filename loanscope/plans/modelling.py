@@ -215,3 +215,22 @@ def outlook_by_grade(spark: SparkSession, folder: str) -> DataFrame:
     scored = current_predictions(data, mixed20_tree(data)).withColumn("grade_token", normalize_token("grade"))
     return evaluation.outlook_counts(scored, ["grade_token"], late_label=LATE_LABEL).select(
         "grade_token", "n_scored", "n_late")
+
+
+TREE_MODELS = ("decision_tree", "random_forest")
+
+
+def feature_importance_by_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Per feature set and tree model, each slot's share of the impurity
+    reduction (``featureImportances``): which borrower attributes drive the
+    predictions.  The table has one row per slot, so its size is bounded by
+    the feature count, not the data."""
+    data = _book(spark, folder)
+    fitted = fit_many([(data, fs, TREE_MODELS) for fs in FEATURE_SETS])
+    rows = []
+    for fs, models in zip(FEATURE_SETS, fitted):
+        for m, model in models.items():
+            importances = model.model.featureImportances.toArray()
+            rows += [(fs.name, m, slot, fs.columns[slot], float(importances[slot])) for slot in range(fs.size)]
+    return spark.createDataFrame(
+        rows, "feature_set string, model string, slot int, feature string, importance double")

@@ -136,3 +136,12 @@ def test_segments_are_a_stable_two_means(spark, small):
 def test_study_stops_with_a_message_when_the_table_is_missing(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="loan table not found"):
         study.run_study(spark, str(tmp_path / "no_such_table.parquet"))
+
+
+def test_feature_importances_are_shares(spark, small):
+    rows = modelling.feature_importance_by_run(spark, small).collect()
+    totals: dict[tuple[str, str], float] = {}
+    for r in rows:
+        assert r["importance"] >= 0.0
+        totals[(r["feature_set"], r["model"])] = totals.get((r["feature_set"], r["model"]), 0.0) + r["importance"]
+    assert len(totals) == 6 and all(abs(t - 1.0) < 1e-9 or t == 0.0 for t in totals.values())
