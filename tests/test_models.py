@@ -1,4 +1,4 @@
-"""Model contracts: likelihood optimum, tree shape, forest vote, round trip
+"""Model guarantees: likelihood optimum, tree shape, forest vote, round trip
 and stable segments."""
 
 from __future__ import annotations
