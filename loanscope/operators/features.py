@@ -103,12 +103,24 @@ def feature_flags(df: DataFrame, fs: FeatureSet, vocab: Vocabulary, *, with_labe
     return {"features": F.array(*values), "complete": comp, "converts": converts, "usable": usable}
 
 
+def _keep_where(df: DataFrame, cond: Column, out: list[Column]) -> DataFrame:
+    """Rows where ``cond`` holds, projected to ``out``, in one projection.
+
+    A filter followed by a projection evaluates the conversions twice (once
+    for the test, once for the values); building the output row under the
+    condition and exploding it lets one projection share them.  A null array
+    explodes to no row.
+    """
+    row = F.when(cond, F.array(F.struct(*out)))
+    return df.select(F.explode(row).alias("_r")).select("_r.*")
+
+
 def labelled_features(canonical: DataFrame, fs: FeatureSet, vocab: Vocabulary) -> DataFrame:
     """Usable rows of one feature set: id, extracted_at, label, features."""
     coded = with_codes(canonical, vocab, (fs,))
     f = feature_flags(coded, fs, vocab)
-    return coded.filter(f["usable"]).select(*ROW_KEY, vocab.label(STATUS).alias("label"),
-                                            f["features"].alias("features"))
+    return _keep_where(coded, f["usable"], [*[F.col(c) for c in ROW_KEY], vocab.label(STATUS).alias("label"),
+                                            f["features"].alias("features")])
 
 
 def scorable_features(current: DataFrame, fs: FeatureSet, vocab: Vocabulary) -> DataFrame:
@@ -116,8 +128,8 @@ def scorable_features(current: DataFrame, fs: FeatureSet, vocab: Vocabulary) ->
     encoded with the historical vocabularies: id, extracted_at, features."""
     coded = with_codes(current, vocab, (fs,))
     f = feature_flags(coded, fs, vocab, with_label=False)
-    extra = [c for c in ("grade",) if c in current.columns]
-    return coded.filter(f["converts"]).select(*ROW_KEY, *extra, f["features"].alias("features"))
+    extra = [F.col(c) for c in ("grade",) if c in current.columns]
+    return _keep_where(coded, f["converts"], [*[F.col(c) for c in ROW_KEY], *extra, f["features"].alias("features")])
 
 
 def _explode_sets(df: DataFrame, flags: dict[str, Column], extra: list[Column] | None = None) -> DataFrame:
