@@ -77,11 +77,12 @@ def _stable_cache(df: DataFrame) -> DataFrame:
     return out
 
 
-# Model fits submitted to Spark at once.  Each L-BFGS iteration or tree level
-# is a small job, so independent fits overlap their job latency and keep the
+# Model fits submitted to Spark at once.  Each Newton pass or tree level is a
+# short job, so a few independent fits overlap their job latency and keep the
 # cluster busy, as ``pyspark.ml`` cross-validation does with its
-# ``parallelism``.
-FIT_PARALLELISM = 9
+# ``parallelism``; measured, three in flight beat nine, which oversubscribe
+# the cores with Python workers.
+FIT_PARALLELISM = 3
 
 
 def _fit_one(data: PreparedData, fs: FeatureSet, model: str, train: DataFrame):
