@@ -40,11 +40,10 @@ class StudyReport:
 
 
 def read_loan_book(spark: SparkSession, path: str) -> DataFrame:
-    """Read the loan table named at start; a clear error when it is missing."""
+    """Read the loan table named at start; a clear error when it is missing
+    (the reader resolves the path at once, before any job runs)."""
     try:
-        book = spark.read.parquet(path)
-        book.schema  # resolves the files now, not at the first action
-        return book
+        return spark.read.parquet(path)
     except AnalysisException as err:
         raise FileNotFoundError(f"loan table not found or unreadable: {path}") from err
 
@@ -112,11 +111,11 @@ def borrower_segments(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def segment_profile_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Size, mean unscaled core4 features and late share of each segment."""
     rows = _core4_rows(spark, folder)
     assigned = assign_segments(fit_segments(rows), rows)
-    prof = segment_profile(assigned, CORE4.columns)
-    return prof.select("segment", "n_rows", "mean_dti", F.col("mean_loan_amnt"), F.col("mean_funded_amnt"),
-                       F.col("mean_annual_inc"), "late_share")
+    return segment_profile(assigned, CORE4.columns).select(
+        "segment", "n_rows", *[f"mean_{c}" for c in CORE4.columns], "late_share")
 
 
 CV_FOLDS = 3
