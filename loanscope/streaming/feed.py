@@ -32,7 +32,7 @@ from pyspark.sql.types import StructType
 from loanscope.functions import is_late, normalize_token
 from loanscope.operators.snapshot import merge_status
 from loanscope.storage import ensure_checkpoint_dir
-from loanscope.streaming.keyed import read_latest, schema_of, write_batch
+from loanscope.streaming.keyed import has_batch, read_latest, schema_of, write_batch
 
 FEED_SCHEMA = schema_of(
     "update_id bigint, loan_id bigint, as_of timestamp, loan_status string, days_past_due int, "
@@ -178,8 +178,9 @@ MERGED_SCHEMA = schema_of("id bigint, loan_status string, status_time timestamp,
 def run_status_upsert(feed: DataFrame, snapshot: DataFrame, paths: StreamPaths, available_now: bool = True):
     """Maintain the loan book's newest known status from the feed.
 
-    The book's own statuses are written once as the base batch; then every
-    micro-batch merges the loans whose winning report moved forward.  Reports
+    The book's own statuses are written once, as the base batch, on the
+    first start; then every micro-batch merges the loans whose winning report
+    moved forward.  Reports
     for loans the book does not know are set aside by ``run_rejects``.
     """
     spark = snapshot.sparkSession
@@ -187,8 +188,9 @@ def run_status_upsert(feed: DataFrame, snapshot: DataFrame, paths: StreamPaths,
     # checkpoint folder rather than re-deriving it from the raw exports.
     ensure_checkpoint_dir(spark)
     snapshot = snapshot.select("id", "loan_status", "extracted_at").checkpoint(eager=True)
-    base = merge_status(snapshot, spark.createDataFrame([], "loan_id bigint, as_of timestamp, loan_status string"))
-    write_batch(base, -1, paths.table)
+    if not has_batch(spark, paths.table, -1, MERGED_SCHEMA):
+        base = merge_status(snapshot, spark.createDataFrame([], "loan_id bigint, as_of timestamp, loan_status string"))
+        write_batch(base, -1, paths.table)
     ids = snapshot.select(F.col("id").alias("loan_id"), "loan_status", "extracted_at")
     known = feed.join(ids.select("loan_id"), "loan_id", "left_semi")
 

@@ -97,3 +97,16 @@ def test_status_upsert_resumes_and_applies_new_reports_once(spark, odd):
     known = updates.join(snap.select(F.col("id").alias("loan_id")), "loan_id", "left_semi")
     expected = normalized_rows(merge_status(snap, winning_reports(known)).collect())
     assert got == expected
+
+
+def test_compacted_table_reads_the_same(spark, odd):
+    from loanscope.streaming.keyed import compact, read_latest
+
+    updates = read_table(spark, odd, "status_updates")
+    src = _write_in_pieces(updates, _scratch("compact-src"), 3, "update_id", False)
+    paths = feed.StreamPaths(_scratch("compact-out"))
+    feed.run_latest_reports(feed.read_feed(spark, src, max_files_per_trigger=1), paths)
+    before = normalized_rows(feed.read_latest_reports(spark, paths).collect())
+    target = compact(spark, paths.table, "loan_id", feed.LATEST_SCHEMA, os.path.join(_scratch("compact-new"), "t"))
+    after = normalized_rows(read_latest(spark, target, "loan_id", feed.LATEST_SCHEMA).collect())
+    assert after == before
