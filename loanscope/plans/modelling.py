@@ -153,21 +153,25 @@ def _book(spark: SparkSession, folder: str) -> PreparedData:
 
 
 def logistic_regression(spark: SparkSession, folder: str) -> DataFrame:
+    """Late probability and predicted class of every test row, per feature set."""
     preds, _ = holdout(_book(spark, folder), models=("logistic_regression",))
     return preds.select("feature_set", *ROW_KEY, "label", "prob_late", "prediction")
 
 
 def decision_tree(spark: SparkSession, folder: str) -> DataFrame:
+    """The Gini tree's predicted class of every test row, per feature set."""
     preds, _ = holdout(_book(spark, folder), models=("decision_tree",))
     return preds.select("feature_set", *ROW_KEY, "label", "prediction")
 
 
 def random_forest(spark: SparkSession, folder: str) -> DataFrame:
+    """The voting forest's predicted class of every test row, per feature set."""
     preds, _ = holdout(_book(spark, folder), models=("random_forest",))
     return preds.select("feature_set", *ROW_KEY, "label", "prediction")
 
 
 def holdout_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted class and true label of every test row for all nine models."""
     preds, _ = holdout(_book(spark, folder))
     return preds.select("feature_set", "model", *ROW_KEY, "label", "prediction")
 
@@ -184,12 +188,14 @@ def score_current(data: PreparedData, fitted: dict) -> DataFrame:
 
 
 def score_current_all_models(spark: SparkSession, folder: str) -> DataFrame:
+    """Per feature set and model: scorable running loans and those predicted late."""
     data = _book(spark, folder)
     fitted = dict(zip([fs.name for fs in FEATURE_SETS], fit_many([(data, fs, MODELS) for fs in FEATURE_SETS])))
     return score_current(data, fitted)
 
 
 def mixed20_tree(data: PreparedData):
+    """The mixed20 decision tree trained on its train rows."""
     return fit_models(data, MIXED20, ("decision_tree",))["decision_tree"]
 
 
@@ -199,6 +205,7 @@ def current_predictions(data: PreparedData, model) -> DataFrame:
 
 
 def current_loan_outlook(spark: SparkSession, folder: str) -> DataFrame:
+    """Running loans the mixed20 tree predicts late, on time, and in all."""
     data = _book(spark, folder)
     scored = current_predictions(data, mixed20_tree(data))
     return evaluation.outlook_counts(scored, [], late_label=LATE_LABEL, other_name="n_on_time").select(
@@ -212,6 +219,7 @@ def score_current_loans(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def outlook_by_grade(spark: SparkSession, folder: str) -> DataFrame:
+    """Per grade token: scorable running loans and those the mixed20 tree predicts late."""
     data = _book(spark, folder)
     scored = current_predictions(data, mixed20_tree(data)).withColumn("grade_token", normalize_token("grade"))
     return evaluation.outlook_counts(scored, ["grade_token"], late_label=LATE_LABEL).select(

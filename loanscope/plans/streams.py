@@ -39,6 +39,7 @@ def _paths(spark: SparkSession, job: str) -> feed.StreamPaths:
 
 
 def status_feed_latest(spark: SparkSession, folder: str) -> DataFrame:
+    """The newest report of every loan, from the servicing feed read as a stream."""
     paths = _paths(spark, "status_feed_latest")
     feed.run_latest_reports(_feed(spark, folder), paths)
     return feed.read_latest_reports(spark, paths)
@@ -51,20 +52,24 @@ def _monthly(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def status_feed_monthly_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Loans per month and reported status, from the winning report of each loan and month."""
     return feed.monthly_counts(_monthly(spark, folder))
 
 
 def feed_late_by_grade(spark: SparkSession, folder: str) -> DataFrame:
+    """Per month and grade token: reported loans and those whose status means late."""
     return feed.late_by_grade(_monthly(spark, folder), snapshot.latest_loan_snapshot(loans(spark, folder)))
 
 
 def feed_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Feed reports that cannot be applied (null status or unknown loan), once per update id."""
     paths = _paths(spark, "feed_rejects")
     feed.run_rejects(_feed(spark, folder), loans(spark, folder).select("id"), paths)
     return feed.read_rejects(spark, paths)
 
 
 def loan_status_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """The newest known status of every loan, merged from the book and the feed stream."""
     paths = _paths(spark, "loan_status_upsert")
     book = snapshot.latest_loan_snapshot(loans(spark, folder))
     feed.run_rejects(_feed(spark, folder), book.select("id"), feed.StreamPaths(os.path.join(paths.root, "rejects")))
@@ -78,6 +83,7 @@ def _loan_stream(spark: SparkSession, folder: str):
 
 
 def listing_stream_status_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Historical loans per canonical status over the loan book read as a stream."""
     paths = _paths(spark, "listing_stream_status_distribution")
     listings.run_status_distribution(_loan_stream(spark, folder), paths)
     return listings.read_status_distribution(spark, paths)

@@ -65,6 +65,7 @@ def run_study(spark: SparkSession, path: str) -> StudyReport:
 
 
 def loan_risk_study(spark: SparkSession, folder: str) -> DataFrame:
+    """Recall, precision, F1 and half F1 by threshold for all nine models of the study."""
     return run_study(spark, table_path(folder, LOANS)).metrics
 
 
