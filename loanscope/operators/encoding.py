@@ -227,4 +227,5 @@ def categorical_slots_frame(cardinality: DataFrame, spark: SparkSession, fs: Fea
     widest = arities.groupBy("feature_set").agg(F.max("arity").alias("widest"))
     return (arities.join(widest, "feature_set").join(purpose, "feature_set", "left")
             .select("feature_set", "slot", "column_name", "arity",
-                    F.greatest(F.coalesce("purpose_bins", F.lit(1)), F.col("widest"), F.lit(2)).cast("int").alias("max_bins")))
+                    F.greatest(F.coalesce("purpose_bins", F.lit(1)), F.col("widest"), F.lit(2))
+                    .cast("int").alias("max_bins")))

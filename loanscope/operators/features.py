@@ -169,7 +169,8 @@ def train_test_split(canonical: DataFrame, vocab: Vocabulary, sets: tuple[Featur
     return usable_rows(canonical, vocab, sets, [split_of("id").alias("split")])
 
 
-def split_class_balance(canonical: DataFrame, vocab: Vocabulary, sets: tuple[FeatureSet, ...] = FEATURE_SETS) -> DataFrame:
+def split_class_balance(canonical: DataFrame, vocab: Vocabulary,
+                        sets: tuple[FeatureSet, ...] = FEATURE_SETS) -> DataFrame:
     """Rows per (feature_set, split, label) among usable rows."""
     rows = usable_rows(canonical, vocab, sets, [split_of("id").alias("split"), vocab.label(STATUS).alias("label")])
     return rows.groupBy("feature_set", "split", "label").agg(F.count(F.lit(1)).alias("n_rows"))
@@ -198,14 +199,16 @@ def row_funnel(loans: DataFrame, vocab: Vocabulary, sets: tuple[FeatureSet, ...]
     usable = {fs.name: hist & feature_flags(canon, fs, vocab)["usable"] for fs in sets}
     stages += [(f"usable_{n}", u) for n, u in usable.items()]
     stages += [(f"train_{n}", u & train) for n, u in usable.items()]
-    stages.append(("current_scorable", is_current(s) & feature_flags(canon, MIXED20, vocab, with_label=False)["converts"]))
+    scorable = feature_flags(canon, MIXED20, vocab, with_label=False)["converts"]
+    stages.append(("current_scorable", is_current(s) & scorable))
     counts = canon.agg(*[F.count_if(F.coalesce(cond, F.lit(False))).alias(name) for name, cond in stages])
     return counts.select(F.explode(F.array(*[
         F.struct(F.lit(name).alias("stage"), F.col(name).cast("bigint").alias("n_rows")) for name, _ in stages
     ])).alias("r")).select("r.*")
 
 
-def feature_drop_reasons(canonical: DataFrame, vocab: Vocabulary, sets: tuple[FeatureSet, ...] = FEATURE_SETS) -> DataFrame:
+def feature_drop_reasons(canonical: DataFrame, vocab: Vocabulary,
+                         sets: tuple[FeatureSet, ...] = FEATURE_SETS) -> DataFrame:
     """(feature_set, column_name, reason, n_rows) with reason 'null' or
     'unparseable'; a row with several bad columns counts once per column.
     Each column is counted once in a single aggregate and then listed under

@@ -144,7 +144,8 @@ def predict_all(rows: DataFrame, set_name: str, models: dict[str, object], keep:
         entries.append(F.struct(F.lit(m).alias("model"),
                                 (F.col(prob) if prob else F.lit(None).cast("double")).alias("prob_late"),
                                 F.col(f"_pred_{i}").cast("double").alias("prediction")))
-    exploded = out.select(F.lit(set_name).alias("feature_set"), *ROW_KEY, *keep, F.explode(F.array(*entries)).alias("p"))
+    exploded = out.select(F.lit(set_name).alias("feature_set"), *ROW_KEY, *keep,
+                          F.explode(F.array(*entries)).alias("p"))
     return exploded.select("feature_set", "p.model", *ROW_KEY, *keep, "p.prob_late", "p.prediction")
 
 
