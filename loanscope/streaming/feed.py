@@ -70,11 +70,15 @@ def _winner(keys: list[str], order: list[str], values: list[str]) -> list:
 
 
 def _run(query_builder, paths: StreamPaths, available_now: bool = True):
+    """Start a stream with its checkpoint.  With ``available_now`` it
+    processes everything available and returns when done; otherwise it keeps
+    running and the caller gets the query handle to await or stop."""
     writer = query_builder.option("checkpointLocation", paths.checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    q = writer.start()
-    q.awaitTermination()
-    return q
+    if available_now:
+        q = writer.trigger(availableNow=True).start()
+        q.awaitTermination()
+        return q
+    return writer.start()
 
 
 LATEST_ORDER = ["as_of", "received_at", "update_id"]
@@ -155,14 +159,15 @@ def rejects_stream(feed: DataFrame, known_ids: DataFrame) -> DataFrame:
 def run_rejects(feed: DataFrame, known_ids: DataFrame, paths: StreamPaths, available_now: bool = True):
     """Append rejected reports to a Parquet table.  The static id set is
     joined with every micro-batch, so it is computed once and kept (memory,
-    spilling to disk) while the stream runs."""
+    spilling to disk) while the stream runs; a continuous stream keeps it
+    until the caller releases it."""
     ids = known_ids.select("id").distinct().persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        stream = rejects_stream(feed, ids)
-        return _run(stream.writeStream.outputMode("append").format("parquet").option("path", paths.table),
-                    paths, available_now)
-    finally:
+    stream = rejects_stream(feed, ids)
+    q = _run(stream.writeStream.outputMode("append").format("parquet").option("path", paths.table),
+             paths, available_now)
+    if available_now:
         ids.unpersist()
+    return q
 
 
 REJECT_SCHEMA = "update_id bigint, loan_id bigint, reason string"

@@ -110,3 +110,19 @@ def test_compacted_table_reads_the_same(spark, odd):
     target = compact(spark, paths.table, "loan_id", feed.LATEST_SCHEMA, os.path.join(_scratch("compact-new"), "t"))
     after = normalized_rows(read_latest(spark, target, "loan_id", feed.LATEST_SCHEMA).collect())
     assert after == before
+
+
+def test_continuous_run_returns_a_running_query(spark, small):
+    from loanscope.plans.streams import table_glob
+
+    paths = feed.StreamPaths(_scratch("continuous"))
+    q = feed.run_latest_reports(feed.read_feed(spark, table_glob(small, "status_updates")), paths,
+                                available_now=False)
+    try:
+        q.processAllAvailable()
+        assert q.isActive
+    finally:
+        q.stop()
+    expected = normalized_rows(snapshot.winning_reports(read_table(spark, small, "status_updates"))
+                               .select(*feed.REPORT_COLUMNS).collect())
+    assert normalized_rows(feed.read_latest_reports(spark, paths).collect()) == expected
