@@ -145,3 +145,22 @@ def test_feature_importances_are_shares(spark, small):
         assert r["importance"] >= 0.0
         totals[(r["feature_set"], r["model"])] = totals.get((r["feature_set"], r["model"]), 0.0) + r["importance"]
     assert len(totals) == 6 and all(abs(t - 1.0) < 1e-9 or t == 0.0 for t in totals.values())
+
+
+def test_study_report_is_complete(spark, small):
+    report = study.run_study(spark, f"{small}/loan_listings.parquet")
+    stages = {r["stage"]: r["n_rows"] for r in report.row_funnel.collect()}
+    statuses = {r["loan_status"]: r["n_rows"] for r in report.status_distribution.collect()}
+    assert sum(statuses.values()) == stages["historical"]
+    pairs = {(r["feature_set"], r["model"]) for r in report.metrics.collect()}
+    assert len(pairs) == 9
+    outlook = report.outlook.first()
+    assert outlook["n_scored"] == stages["current_scorable"]
+    assert report.vocabulary.filter("column_name = 'loan_status'").count() >= 2
+
+
+def test_cross_validation_covers_every_pair(spark, small):
+    rows = study.cross_validated_comparison(spark, small).collect()
+    assert len(rows) == 9 and all(r["folds"] == 3 for r in rows)
+    for r in rows:
+        assert 0.0 <= r["recall"] <= 1.0 and 0.0 <= r["f1"] <= 1.0
