@@ -48,11 +48,14 @@ def rename_columns(df: DataFrame) -> DataFrame:
 
 def cohorts_renamed(loans: DataFrame) -> DataFrame:
     """Historical rows (canonical status) and current rows together, under the
-    study's column names, tagged by ``cohort``."""
-    hist = canonical_loans(loans).withColumn("cohort", F.lit("historical"))
-    cur = current_cohort(loans).withColumn("cohort", F.lit("current"))
-    both = hist.unionByName(cur)
-    return rename_columns(both.select("cohort", *loans.columns))
+    study's column names, tagged by ``cohort``.  One scan: each row is
+    labelled with its cohort, rows of neither cohort leave, and only
+    historical statuses are recoded."""
+    s = F.col(STATUS)
+    cohort = F.when(is_historical(s), F.lit("historical")).when(is_current(s), F.lit("current"))
+    tagged = loans.withColumn("cohort", cohort).filter(F.col("cohort").isNotNull())
+    tagged = tagged.withColumn(STATUS, F.when(F.col("cohort") == "historical", canonical_status(s)).otherwise(s))
+    return rename_columns(tagged.select("cohort", *loans.columns))
 
 
 def project_features(loans: DataFrame) -> DataFrame:
