@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -94,16 +95,25 @@ class Vocabulary:
 
     @classmethod
     def collect(cls, vocabulary: DataFrame) -> "Vocabulary":
-        """Collect a fitted vocabulary after checking its size."""
+        """Collect a fitted vocabulary after checking its size.
+
+        The (small) vocabulary table is cached between the size check and the
+        collect, so the loan book is scanned once; it stays cached only when
+        some column is too large for a literal map and will be joined.
+        """
+        vocabulary = vocabulary.persist(StorageLevel.MEMORY_AND_DISK)
         sizes = {r["column_name"]: r["n"] for r in
                  vocabulary.groupBy("column_name").agg(F.count(F.lit(1)).alias("n")).collect()}
         too_big = {c: n for c, n in sizes.items() if n > MAX_COLLECTED_TOKENS}
         if too_big:
+            vocabulary.unpersist()
             raise ValueError(f"vocabulary too large to use as categories: {too_big}")
         by_col: dict[str, list[tuple[int, str]]] = {c: [] for c in VOCABULARY_COLUMNS}
         for r in vocabulary.collect():
             by_col.setdefault(r["column_name"], []).append((r["code"], r["token"]))
         tokens = {c: tuple(t for _, t in sorted(v)) for c, v in by_col.items()}
+        if all(n <= MAX_LITERAL_TOKENS for n in sizes.values()):
+            vocabulary.unpersist()
         return cls(tokens, vocabulary)
 
     @classmethod
