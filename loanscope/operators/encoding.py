@@ -196,10 +196,18 @@ def encode_category_table(loans: DataFrame, vocabulary: DataFrame,
             .select("column_name", "raw", F.coalesce("code", F.lit(0)).cast("int").alias("code")))
 
 
-def encode_label_table(canonical: DataFrame, vocabulary: DataFrame) -> DataFrame:
+def encode_label_table(canonical: DataFrame, vocabulary: DataFrame | None = None) -> DataFrame:
     """(loan_status, label) for each distinct canonical status: the status
-    code minus one, null when the token is blank or unknown."""
-    statuses = canonical.select(STATUS).distinct().withColumn("token", normalize_token(STATUS))
+    code minus one, null when the token is blank or unknown.
+
+    Without a fitted ``vocabulary`` the status vocabulary is fitted on the
+    distinct statuses themselves, which gives the same codes from one pass
+    over the book.
+    """
+    distinct = canonical.select(STATUS).distinct()
+    if vocabulary is None:
+        vocabulary = category_vocabulary(distinct, (STATUS,))
+    statuses = distinct.withColumn("token", normalize_token(STATUS))
     codes = vocabulary.filter(F.col("column_name") == STATUS).select("token", "code")
     return (statuses.join(codes, "token", "left")
             .select(STATUS, (F.col("code") - 1).cast("double").alias("label")))

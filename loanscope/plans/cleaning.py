@@ -104,8 +104,7 @@ def encode_category(spark: SparkSession, folder: str) -> DataFrame:
 
 def encode_label(spark: SparkSession, folder: str) -> DataFrame:
     """The class label of every distinct canonical status (null when blank or unknown)."""
-    canonical = cohorts.canonical_loans(loans(spark, folder))
-    return encoding.encode_label_table(canonical, encoding.category_vocabulary(canonical))
+    return encoding.encode_label_table(cohorts.canonical_loans(loans(spark, folder)))
 
 
 def categorical_slots(spark: SparkSession, folder: str) -> DataFrame:
