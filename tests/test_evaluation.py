@@ -73,3 +73,16 @@ def test_running_totals_match_plain_cumsum(spark, mode):
         for k, v in items:
             total += v
             assert got[(g, k)] == total
+
+
+def test_metrics_of_runs_without_labels_are_empty(spark):
+    df = spark.createDataFrame([("r", 1.0, None), ("r", 0.0, None)],
+                               "run_id string, prediction double, label double")
+    assert ev.metrics_by_threshold(df, ["run_id"]).count() == 0
+    counts = ev.threshold_counts(df, ["run_id"], score_col="prediction")
+    assert ev.roc_auc(counts, ["run_id"]).count() == 0 and ev.pr_auc(counts, ["run_id"]).count() == 0
+
+
+def test_running_totals_of_an_empty_frame(spark):
+    df = spark.createDataFrame([], "g string, k long, v long")
+    assert running_totals(df, ["g"], "k", ["v"]).count() == 0
