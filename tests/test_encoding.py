@@ -24,3 +24,13 @@ def test_status_classes_pin_repaid_and_late(spark, odd):
     assert vocab.tokens["loan_status"][:2] == ("fullypaid", "late")
     rest = vocab.tokens["loan_status"][2:]
     assert list(rest) == sorted(rest)
+
+
+def test_an_empty_book_gives_zero_counts(spark, small):
+    book = cleaning.loans(spark, small).limit(0)
+    canonical = cohorts.canonical_loans(book)
+    vocab = encoding.Vocabulary.fit(canonical)
+    assert vocab.n_classes == 0
+    funnel = {r["stage"]: r["n_rows"] for r in features.row_funnel(book, vocab).collect()}
+    assert len(funnel) == 13 and set(funnel.values()) == {0}
+    assert features.labelled_features(canonical, MIXED20, vocab).count() == 0
