@@ -22,7 +22,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loanscope.functions import normalize_token
+from loanscope.functions import is_historical, normalize_token
 from loanscope.schema import (
     CATEGORY_FEATURES,
     DEFAULT_MAX_BINS,
@@ -63,6 +63,12 @@ def category_vocabulary(canonical: DataFrame, columns: tuple[str, ...] = VOCABUL
         .filter(F.col("token") != "")
         .distinct()
     )
+    return rank_tokens(distinct)
+
+
+def rank_tokens(distinct: DataFrame) -> DataFrame:
+    """Codes for distinct non-empty (column_name, token) pairs: from 1 in
+    code-point order, the status tokens 'fullypaid' and 'late' first."""
     pinned = F.lit(len(PINNED_STATUS_TOKENS))
     for i, tok in reversed(list(enumerate(PINNED_STATUS_TOKENS))):
         pinned = F.when((F.col("column_name") == STATUS) & (F.col("token") == tok), F.lit(i)).otherwise(pinned)
@@ -183,15 +189,25 @@ def distinct_raw_values(loans: DataFrame, columns: tuple[str, ...]) -> DataFrame
     return loans.select(pairs.alias("p")).select("p.column_name", "p.raw").distinct()
 
 
-def encode_category_table(loans: DataFrame, vocabulary: DataFrame,
+def encode_category_table(loans: DataFrame, vocabulary: DataFrame | None = None,
                           columns: tuple[str, ...] = CATEGORY_FEATURES) -> DataFrame:
     """(column_name, raw, code) for every distinct raw value of the category
     columns over the whole loan book; blank or unseen tokens give 0.
 
-    Both sides are distinct-value tables, so the join is small; it runs as a
-    join rather than a literal map so that any vocabulary size works.
+    Without a fitted ``vocabulary`` it is fitted from the same distinct pass:
+    the tokens of raw values seen in historical rows (the status is not among
+    these columns, so its recoding does not matter).  Both sides of the join
+    are distinct-value tables; it runs as a join rather than a literal map so
+    that any vocabulary size works.
     """
-    raws = distinct_raw_values(loans, columns).withColumn("token", normalize_token("raw"))
+    pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("raw"))
+                                for c in columns]))
+    raws = (loans.select(is_historical(STATUS).alias("_hist"), pairs.alias("p"))
+            .groupBy("p.column_name", "p.raw").agg(F.max("_hist").alias("_hist"))
+            .withColumn("token", normalize_token("raw")))
+    if vocabulary is None:
+        seen = raws.filter(F.col("_hist") & (F.col("token") != "")).select("column_name", "token").distinct()
+        vocabulary = rank_tokens(seen)
     return (raws.join(vocabulary, ["column_name", "token"], "left")
             .select("column_name", "raw", F.coalesce("code", F.lit(0)).cast("int").alias("code")))
 

@@ -97,9 +97,7 @@ def category_cardinality(spark: SparkSession, folder: str) -> DataFrame:
 
 def encode_category(spark: SparkSession, folder: str) -> DataFrame:
     """The code of every distinct raw category value over the whole book (0 when blank or unseen)."""
-    book = loans(spark, folder)
-    vocab = encoding.category_vocabulary(cohorts.canonical_loans(book))
-    return encoding.encode_category_table(book, vocab)
+    return encoding.encode_category_table(loans(spark, folder))
 
 
 def encode_label(spark: SparkSession, folder: str) -> DataFrame:
