@@ -32,7 +32,7 @@ WORD_END = "Ā"
 #: The split pattern of byte-level tokenizers whose file names none.
 BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Distinct pieces of text whose tokens a worker remembers.
-REMEMBERED_PIECES = 1 << 18
+REMEMBERED_PIECES = 1 << 17
 
 
 def byte_of_symbol() -> dict[str, int]:
@@ -46,8 +46,8 @@ def _parts(step: dict | None, inner: str) -> list[dict]:
     return [] if step is None else step.get(inner, [step])
 
 
-class Codec:
-    """Encoder and decoder for one tokenizer file."""
+class Encoder:
+    """Texts to token ids, for one tokenizer file."""
 
     def __init__(self, spec: str) -> None:
         spec = json.loads(spec)
@@ -81,16 +81,6 @@ class Codec:
         self.specials = regex.compile(f"({marked})") if marked else None
         self.encode_piece = lru_cache(REMEMBERED_PIECES)(self._encode_piece)
 
-        # Without a decoder the library joins the tokens' names by spaces; else their bytes.
-        names = dict.fromkeys(range(max([*model["vocab"].values(), *self.special.values()]) + 1), "")
-        names |= {i: token for token, i in (model["vocab"] | self.special).items()}
-        self.joined = b" " if spec["decoder"] is None else b""
-        shown = [names[i].encode() if self.joined or names[i] in self.special else bytes(map(known.__getitem__, names[i]))
-                 for i in range(len(names))]
-        self.sizes = np.array([len(x) + len(self.joined) for x in shown], np.int64)
-        self.starts = np.cumsum(self.sizes) - self.sizes
-        self.table = np.frombuffer(b"".join(x + self.joined for x in shown), np.uint8)
-
     def merge(self, key: str) -> list[str]:
         """Apply the merge rules one by one; for short keys only."""
         parts = list(key)
@@ -161,6 +151,22 @@ class Codec:
             out.extend(chain.from_iterable(map(self.encode_piece, self.pieces(part))))
         return out
 
+
+class Decoder:
+    """Token ids to text: all token texts in one table, addressed by offset and size."""
+
+    def __init__(self, spec: str) -> None:
+        spec = json.loads(spec)
+        known, special = byte_of_symbol(), {x["content"]: x["id"] for x in spec["added_tokens"]}
+        names = {i: token for token, i in (spec["model"]["vocab"] | special).items()}
+        # Without a decoder the library joins the tokens' names by spaces; else their bytes.
+        self.joined = b" " if spec["decoder"] is None else b""
+        shown = [names.get(i, "") for i in range(max(names) + 1)]
+        shown = [x.encode() if self.joined or x in special else bytes(map(known.__getitem__, x)) for x in shown]
+        self.sizes = np.array([len(x) + len(self.joined) for x in shown], np.int64)
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        self.table = np.frombuffer(b"".join(x + self.joined for x in shown), np.uint8)
+
     def decode(self, ids: np.ndarray) -> bytes:
         """The text of token ids, in UTF-8."""
         sizes = self.sizes[ids]
@@ -171,9 +177,22 @@ class Codec:
 
 
 @lru_cache(2)
-def codec(spec: str) -> Codec:
-    """The codec of a tokenizer file's content; a worker builds it once."""
-    return Codec(spec)
+def encoder(spec: str) -> Encoder:
+    """The encoder of a tokenizer file's content; a worker builds it once."""
+    return Encoder(spec)
+
+
+@lru_cache(2)
+def decoder(spec: str) -> Decoder:
+    """The decoder of a tokenizer file's content; a worker builds it once."""
+    return Decoder(spec)
+
+
+def in_slices(batches: Iterator[pa.RecordBatch], rows: int = 256) -> Iterator[pa.RecordBatch]:
+    """Smaller batches, so that few texts are Python objects at a time."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
 
 
 def read_spec(path: str) -> str:
@@ -187,9 +206,11 @@ def encode_texts(df: DataFrame, key: str, spec: str, text: str = "text") -> Data
     shared = df.sparkSession.sparkContext.broadcast(spec)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = codec(shared.value)
-        for batch in batches:
-            ids = pa.array((own.encode(x or "") for x in batch.column(1).to_pylist()), pa.list_(pa.int32()))
+        own = encoder(shared.value)
+        for batch in in_slices(batches):
+            each = [np.array(own.encode(x or ""), np.int32) for x in batch.column(1).to_pylist()]
+            ends = np.cumsum([0, *map(len, each)], dtype=np.int32)
+            ids = pa.ListArray.from_arrays(ends, np.concatenate(each))
             yield pa.RecordBatch.from_arrays([batch.column(0), ids], ["row", "ids"])
 
     rows = df.select(F.col(key).alias("row"), F.col(text).alias("text"))
@@ -202,8 +223,8 @@ def decode_ids(df: DataFrame, key: str, spec: str, ids: str = "ids") -> DataFram
     shared = df.sparkSession.sparkContext.broadcast(spec)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = codec(shared.value)
-        for batch in batches:
+        own = decoder(shared.value)
+        for batch in in_slices(batches):
             column = batch.column(1)
             flat, ends = column.flatten().to_numpy(zero_copy_only=False), np.cumsum(column.value_lengths().fill_null(0))
             texts = [own.decode(flat[a:b]) for a, b in zip([0, *ends[:-1]], ends)]
