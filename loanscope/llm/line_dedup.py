@@ -159,7 +159,7 @@ def apply_bitmaps(df: DataFrame, bitmaps: DataFrame, key: str, text: str = "text
             yield pa.RecordBatch.from_arrays(columns, [*batch.schema.names[:-1], "n_lines", "n_dropped"])
 
     plain = df.drop("n_lines", "n_dropped", "_bitmap")
-    joined = plain.join(bitmaps.select(key, F.col("bitmap").alias("_bitmap")), key, "left").select(*plain.columns, "_bitmap")
+    joined = plain.join(bitmaps.select(key, F.col("bitmap").alias("_bitmap")).hint("shuffle_hash"), key, "left").select(*plain.columns, "_bitmap")
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in plain.schema)
     return joined.mapInArrow(cut, f"{fields}, n_lines bigint, n_dropped bigint")
 
