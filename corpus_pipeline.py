@@ -40,7 +40,9 @@ def unique_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the first document of each group of near-duplicates."""
     found = near_duplicates(docs, "doc_id")
-    return _without(docs, found.filter(F.col("doc_id") != F.col("component")))
+    # A fixed share of all documents goes, so these ids never suit a broadcast.
+    return docs.join(found.filter(F.col("doc_id") != F.col("component")).select("doc_id").distinct().hint("shuffle_hash"),
+                     "doc_id", "left_anti").select(*docs.columns)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -8,6 +8,11 @@ exhaustively on short sketches; larger ones branch further, and what is still
 large at the last level is so alike that it counts as one group.  Independent
 trees repeat this until the wanted recall is reached.
 
+A crowd of documents that are nearly the same would fill nodes at every level
+of every tree.  So before the trees, documents very close to one member of
+their crowd are linked to it and step aside: whatever is similar to them is
+close to that member too, and is found through it.
+
 The trees only propose groups.  Within each group the full sets decide: every
 pair is compared, except those already known to be connected.
 """
@@ -38,6 +43,9 @@ LEVELS = (3, 6, 9)
 SMALL_NODE = 64
 #: Sketches agree in 64 places within four standard deviations of the similarity.
 SKETCH_SLACK = 0.2
+#: Agreement with a crowd's chosen member at which a document steps aside, and how often crowds are looked for.
+CROWD_SIMILARITY = 0.9
+CROWD_LOOKS = 3
 #: Sets compared in one task; larger groups are dealt out.
 GROUP_PART = 512
 #: Documents that every part of a large group holds, so that the parts connect.
@@ -83,13 +91,13 @@ def _paths(tokens: np.ndarray, tree: int, down_to: int, above: int) -> tuple[np.
     return rows, node, upper
 
 
-def _branches(documents: DataFrame, level: int, above: int) -> DataFrame:
-    """The nodes of every tree at a level: ``node``, ``upper``, ``doc``, ``size``, ``sketch``."""
+def _branches(documents: DataFrame, level: int, above: int = 0, trees: range = range(TREES)) -> DataFrame:
+    """The nodes of some trees at a level: ``node``, ``upper``, ``doc``, ``size``, ``sketch``."""
     def branch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             tokens = np.frombuffer(b"".join(batch.column(2).to_pylist()), np.uint32).reshape(-1, TOKENS)
             sketches = pa.array([x.tobytes() for x in tokens.astype(np.uint8)], pa.binary())
-            for tree in range(TREES):
+            for tree in trees:
                 rows, node, upper = _paths(tokens, tree, level, above)
                 rows = pa.array(rows)
                 yield pa.RecordBatch.from_arrays(
@@ -158,15 +166,41 @@ def _likely_links(nodes: DataFrame, least: float) -> DataFrame:
             .mapInArrow(compare, f"a {kind}, b {kind}"))
 
 
+def _step_aside(documents: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """The documents left when crowds have thinned out, and the links of those that stepped aside."""
+    def close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            own, chosen = (np.frombuffer(b"".join(batch.column(i).to_pylist()), np.uint8).reshape(-1, TOKENS) for i in (2, 3))
+            yield batch.select(["a", "b"]).filter(pa.array((own == chosen).mean(1) >= CROWD_SIMILARITY))
+
+    kind = documents.schema["doc"].dataType.simpleString()
+    aside = None
+    for look in range(CROWD_LOOKS):
+        nodes = _branches(documents, LEVELS[0], trees=range(TREES + look, TREES + look + 1))
+        crowds = stored(nodes.groupBy("node").agg(F.count("*").alias("n"), F.min(F.struct(F.xxhash64("doc"), "doc", "sketch")).alias("one"))
+                        .filter(F.col("n") > SMALL_NODE).select("node", F.col("one.doc").alias("b"), F.col("one.sketch").alias("chosen")),
+                        "crowds")
+        if crowds.isEmpty():
+            break
+        near = (nodes.join(crowds, "node").select(F.col("doc").alias("a"), "b", "sketch", "chosen")
+                .mapInArrow(close, f"a {kind}, b {kind}")
+                .join(crowds.select(F.col("b").alias("a")).distinct(), "a", "left_anti"))
+        near = stored(near.groupBy("a").agg(F.min("b").alias("b")), "aside")
+        aside = near if aside is None else aside.union(near)
+        documents = stored(documents.join(near.select(F.col("a").alias("doc")), "doc", "left_anti"), "left")
+    return documents, aside
+
+
 def _proposed(documents: DataFrame, least: float) -> DataFrame:
     """Links between documents that some tree finds likely to be similar."""
-    links, large, above = None, None, 0
+    documents, links = _step_aside(documents)
+    large, above = None, 0
     for level in LEVELS:
         nodes = _branches(documents, level, above)
         if large is not None:  # only nodes that were too large one look ago branch on
             nodes = nodes.join(large.select(F.col("node").alias("upper")), "upper", "left_semi")
         sizes = stored(nodes.groupBy("node").agg(F.count("*").alias("n"), F.min("doc").alias("least")).filter("n > 1"), "nodes")
-        found = _likely_links(nodes.join(sizes.filter(F.col("n") <= SMALL_NODE), "node", "left_semi"), least)
+        found = _likely_links(nodes.join(sizes.filter(F.col("n") <= SMALL_NODE).hint("shuffle_hash"), "node", "left_semi"), least)
         large, above = sizes.filter(F.col("n") > SMALL_NODE), level
         if level == LEVELS[-1]:
             found = found.union(nodes.join(large, "node").select("doc", "least"))
@@ -204,7 +238,7 @@ def _confirmed(df: DataFrame, groups: DataFrame, words: int, percent: int) -> Da
 
     kind = df.schema["doc"].dataType.simpleString()
     members = groups.groupBy("doc").agg(F.collect_set("group").alias("groups"))
-    return (df.join(stored(members, "members"), "doc").select("doc", "text", "groups")
+    return (df.join(stored(members, "members").hint("shuffle_hash"), "doc").select("doc", "text", "groups")
             .mapInArrow(sets, f"group bigint, doc {kind}, shingles binary")
             .repartition("group").sortWithinPartitions("group", "doc").mapInArrow(compare, f"a {kind}, b {kind}"))
 
