@@ -15,7 +15,7 @@ classes of the vocabulary even when a split lacks one.
   probabilities do not change under that invertible map, and the
   coefficients are mapped back, so scoring reads the original features.
 * Decision tree: Gini, depth at most 5, nominal slots split as unordered
-  categories, at least ``MIN_NODE_ROWS`` training rows per node.
+  categories, at least ``MIN_NODE_SHARE`` of the training rows per node.
 * Random forest: five such trees on bootstrap samples with about sqrt(p)
   candidate features per node, predicting by a majority vote of the trees
   (ties to the lowest class), not by averaged probabilities.
@@ -44,10 +44,10 @@ from loanscope.schema import FeatureSet
 MODEL_SEED = 25896
 MAX_DEPTH = 5
 FOREST_TREES = 5
-# Smallest training rows per tree node.  Without it a depth-5 tree on a few
-# thousand rows fits leaves to a handful of loans and predicts worse than the
-# majority class; on large inputs the bound costs nothing.
-MIN_NODE_ROWS = 100
+# Smallest share of the training rows in a tree node.  Without a bound a
+# depth-5 tree on a few thousand rows fits leaves to a handful of loans and
+# predicts worse than the majority class.
+MIN_NODE_SHARE = 0.03
 # Newton iterations of the logistic regression stop when the relative gain in
 # log-likelihood falls below this (or the step vanishes).
 LR_TOLERANCE = 1e-12
@@ -127,13 +127,18 @@ def second_moment(df: DataFrame, p: int) -> np.ndarray:
 
 
 def whitening(g: np.ndarray) -> np.ndarray:
-    """Symmetric inverse square root of a second moment matrix; directions
-    with no variance are dropped (mapped to zero)."""
-    lam, v = np.linalg.eigh(g)
+    """A matrix that maps features to uncorrelated ones of unit size.
+
+    Features are first divided by their root mean square, so that their units
+    don't matter; then only exactly collinear directions fall below the cutoff
+    and are dropped (mapped to zero)."""
+    size = np.sqrt(np.diag(g))
+    unit = np.where(size > 0, 1.0 / np.where(size > 0, size, 1.0), 0.0)
+    lam, v = np.linalg.eigh(g * np.outer(unit, unit))
     keep = lam > WHITEN_EPS * max(lam.max(), 0.0)
     inv = np.zeros_like(lam)
     inv[keep] = 1.0 / np.sqrt(lam[keep])
-    return v @ np.diag(inv) @ v.T
+    return v @ np.diag(inv) @ v.T * unit
 
 
 @dataclass
@@ -265,26 +270,15 @@ def _newton_partials(beta: np.ndarray, n_classes: int, p: int):
     return partials
 
 
-# Largest total size of per-partition partial sums fetched directly by the
-# driver; above it the partials are added up by Spark first.
-MAX_PARTIALS_BYTES = 64 * 1024 * 1024
-
-
 def _likelihood_terms(frame: DataFrame, beta: np.ndarray, n_classes: int, p: int):
-    """Sum the per-partition partials: fetched and added on the driver when
-    partitions x array length is small, else added element-wise by Spark
-    (map-side first) so only one value per array slot reaches the driver."""
+    """Sum the per-partition partials element by element in Spark, so that one
+    value per array slot reaches the driver."""
     d = (n_classes - 1) * p
     size = 1 + d + d * d
     parts = frame.mapInPandas(_newton_partials(beta, n_classes, p), "v array<double>")
-    if frame.rdd.getNumPartitions() * size * 8 <= MAX_PARTIALS_BYTES:
-        v = np.zeros(size)
-        for r in parts.collect():
-            v += np.asarray(r["v"])
-    else:
-        v = np.zeros(size)
-        for r in parts.select(F.posexplode("v").alias("i", "x")).groupBy("i").agg(F.sum("x").alias("x")).collect():
-            v[r["i"]] = r["x"]
+    v = np.zeros(size)
+    for r in parts.select(F.posexplode("v").alias("i", "x")).groupBy("i").agg(F.sum("x").alias("x")).collect():
+        v[r["i"]] = r["x"]
     return v[0], v[1:1 + d], v[1 + d:].reshape(d, d)
 
 
@@ -297,16 +291,15 @@ def fit_logistic(train: DataFrame, fs: FeatureSet, n_classes: int) -> LogisticMo
     the partial sums; the driver solves a (K-1)p system.  The rows are
     whitened first so that the system is well conditioned; the solution is
     mapped back to the original features.  About ten passes reach the
-    optimum where L-BFGS needs about a hundred.
+    optimum where L-BFGS needs about a hundred.  A fit that hasn't converged
+    after ``LR_MAX_ITER`` steps is an error.
     """
     p = fs.size
     if n_classes < 2:
         return LogisticModel(fs, n_classes, np.zeros((0, p)))
     w = whitening(second_moment(train, p))
-    n = int(train.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     frame = (train.select(_matmul(w, F.col("features")).alias("features"), F.col("label").cast("double"))
-             .repartition(n).persist(StorageLevel.MEMORY_AND_DISK))
-    frame.count()
+             .persist(StorageLevel.MEMORY_AND_DISK))
     try:
         d = (n_classes - 1) * p
         beta = np.zeros(d)
@@ -325,6 +318,8 @@ def fit_logistic(train: DataFrame, fs: FeatureSet, n_classes: int) -> LogisticMo
             beta, ll, g, h = cand, ll_c, g_c, h_c
             if np.abs(t * step).max() < 1e-10 or abs(gain) <= LR_TOLERANCE * max(abs(ll), 1.0):
                 break
+        else:
+            raise RuntimeError(f"logistic regression on {fs.name} has not converged after {LR_MAX_ITER} steps")
         return LogisticModel(fs, n_classes, beta.reshape(n_classes - 1, p) @ w, iterations)
     finally:
         frame.unpersist()
@@ -333,7 +328,7 @@ def fit_logistic(train: DataFrame, fs: FeatureSet, n_classes: int) -> LogisticMo
 def fit_tree(train: DataFrame, fs: FeatureSet, n_classes: int, arities: dict[int, int], max_bins: int) -> TreeModel:
     ml = as_ml_frame(train, fs, arities, n_classes)
     dt = DecisionTreeClassifier(impurity="gini", maxDepth=MAX_DEPTH, maxBins=max_bins, seed=MODEL_SEED,
-                                minInstancesPerNode=MIN_NODE_ROWS)
+                                minWeightFractionPerNode=MIN_NODE_SHARE)
     return TreeModel(fs, n_classes, arities, dt.fit(ml))
 
 
@@ -342,5 +337,5 @@ def fit_forest(train: DataFrame, fs: FeatureSet, n_classes: int, arities: dict[i
     ml = as_ml_frame(train, fs, arities, n_classes)
     rf = RandomForestClassifier(numTrees=FOREST_TREES, featureSubsetStrategy="auto", impurity="gini",
                                 maxDepth=MAX_DEPTH, maxBins=max_bins, seed=MODEL_SEED,
-                                minInstancesPerNode=MIN_NODE_ROWS)
+                                minWeightFractionPerNode=MIN_NODE_SHARE)
     return ForestModel(fs, n_classes, arities, rf.fit(ml))

@@ -91,9 +91,9 @@ def roc_auc(counts: DataFrame, group_cols: list[str]) -> DataFrame:
     """Area under the ROC curve from (0,0) through each threshold's
     (fp/n_neg, tp/n_pos) to (1,1), by trapezoids; null without positives or
     negatives.  Equals P(positive scores above negative), ties counting half."""
-    part = F.col("neg") * (2 * F.col("tp") - F.col("pos"))
+    part = F.col("neg").cast("double") * (2 * F.col("tp") - F.col("pos"))
     agg = counts.groupBy(*group_cols).agg(
-        F.max("n_pos").alias("n_pos"), F.max("n_neg").alias("n_neg"), F.sum(part.cast("double")).alias("_area"))
+        F.max("n_pos").alias("n_pos"), F.max("n_neg").alias("n_neg"), F.sum(part).alias("_area"))
     auc = F.when((F.col("n_pos") > 0) & (F.col("n_neg") > 0),
                  F.col("_area") / (2.0 * F.col("n_pos") * F.col("n_neg")))
     return agg.select(*group_cols, "n_pos", "n_neg", auc.alias("roc_auc"))

@@ -23,8 +23,13 @@ def latest_by_key(df: DataFrame, key: str, order_cols: list[str]) -> DataFrame:
         *df.columns)
 
 
-def latest_loan_snapshot(loans: DataFrame) -> DataFrame:
-    """The loan book with one row per id: its most recent export."""
+def latest_loan_snapshot(loans: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """The loan book with one row per id: its most recent export.
+
+    Name the ``columns`` needed besides id and extracted_at: the aggregate
+    packs whole rows, so columns dropped afterwards would still be read."""
+    if columns is not None:
+        loans = loans.select("id", "extracted_at", *columns)
     return latest_by_key(loans, "id", ["extracted_at"])
 
 

@@ -104,8 +104,10 @@ def fit_many(jobs: list[tuple[PreparedData, FeatureSet, tuple[str, ...]]],
     for data, _, _ in jobs:
         if data.vocab.n_classes < 1:
             raise ValueError("the historical cohort has no status vocabulary: nothing to learn")
-    trains = [_stable_cache(data.train(fs)) for data, fs, _ in jobs]
+    trains: list[DataFrame] = []
     try:
+        for data, fs, _ in jobs:
+            trains.append(_stable_cache(data.train(fs)))
         tasks = [(i, data, fs, m) for i, (data, fs, models) in enumerate(jobs) for m in models]
         with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(tasks)))) as pool:
             futures = {(i, m): pool.submit(_fit_one, data, fs, m, trains[i]) for i, data, fs, m in tasks}

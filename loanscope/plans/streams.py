@@ -58,7 +58,7 @@ def status_feed_monthly_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def feed_late_by_grade(spark: SparkSession, folder: str) -> DataFrame:
     """Per month and grade token: reported loans and those whose status means late."""
-    return feed.late_by_grade(_monthly(spark, folder), snapshot.latest_loan_snapshot(loans(spark, folder)))
+    return feed.late_by_grade(_monthly(spark, folder), snapshot.latest_loan_snapshot(loans(spark, folder), ["grade"]))
 
 
 def feed_rejects(spark: SparkSession, folder: str) -> DataFrame:
@@ -71,7 +71,7 @@ def feed_rejects(spark: SparkSession, folder: str) -> DataFrame:
 def loan_status_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """The newest known status of every loan, merged from the book and the feed stream."""
     paths = _paths(spark, "loan_status_upsert")
-    book = snapshot.latest_loan_snapshot(loans(spark, folder))
+    book = snapshot.latest_loan_snapshot(loans(spark, folder), ["loan_status"])
     feed.run_rejects(_feed(spark, folder), book.select("id"), feed.StreamPaths(os.path.join(paths.root, "rejects")))
     feed.run_status_upsert(_feed(spark, folder), book, paths)
     return feed.read_status_table(spark, paths)

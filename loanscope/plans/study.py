@@ -3,7 +3,9 @@ save/load round trip, borrower segments and cross-validated comparison."""
 
 from __future__ import annotations
 
+import os
 from dataclasses import dataclass
+from dataclasses import fields as dataclass_fields
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -65,8 +67,15 @@ def run_study(spark: SparkSession, path: str) -> StudyReport:
 
 
 def loan_risk_study(spark: SparkSession, folder: str) -> DataFrame:
-    """Recall, precision, F1 and half F1 by threshold for all nine models of the study."""
-    return run_study(spark, table_path(folder, LOANS)).metrics
+    """Recall, precision, F1 and half F1 by threshold for all nine models.
+
+    All tables of the study are written to a new job folder: row_funnel,
+    status_distribution, vocabulary, metrics and outlook.
+    """
+    report, target = run_study(spark, table_path(folder, LOANS)), job_folder(spark, "loan_risk_study")
+    for table in dataclass_fields(report):
+        getattr(report, table.name).write.parquet(os.path.join(target, table.name))
+    return spark.read.parquet(os.path.join(target, "metrics"))
 
 
 def model_roundtrip(spark: SparkSession, folder: str) -> DataFrame:

@@ -200,8 +200,10 @@ def run_status_upsert(feed: DataFrame, snapshot: DataFrame, paths: StreamPaths,
     known = feed.join(ids.select("loan_id"), "loan_id", "left_semi")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()  # used twice below
         changed = snapshot.join(batch.select(F.col("loan_id").alias("id")), "id", "left_semi")
         write_batch(merge_status(changed, batch), batch_id, paths.table)
+        batch.unpersist()
 
     stream = latest_reports_stream(known)
     return _run(stream.writeStream.outputMode("update").foreachBatch(apply), paths, available_now)

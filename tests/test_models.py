@@ -60,6 +60,17 @@ def test_logistic_regression_reaches_the_likelihood_optimum(spark, k):
     assert np.abs(got - expected).max() < 1e-3
 
 
+def test_logistic_regression_on_real_features_matches_an_independent_fit(fitted):
+    data, models = fitted
+    rows = data.train(MIXED20)
+    got = models["logistic_regression"].predict_into(rows, "prediction", "prob_late").select(
+        "features", "label", "prob_late").toPandas()
+    x, y = np.stack(got["features"].to_numpy()), got["label"].to_numpy().astype(int)
+    x = x / np.sqrt((x ** 2).mean(axis=0)).clip(1e-300)
+    expected = _newton_softmax(x, y, data.vocab.n_classes, iters=40)[:, 1]
+    assert np.abs(got["prob_late"].to_numpy() - expected).max() < 1e-3
+
+
 @pytest.fixture(scope="module")
 def fitted(spark, medium):
     data = PreparedData.from_book(cleaning.loans(spark, medium))

@@ -3,6 +3,8 @@ predicates into the Parquet scan."""
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from loanscope.plans import book, cleaning
@@ -35,3 +37,15 @@ def test_status_filter_and_columns_reach_the_scan(spark, small):
 def test_historical_predicates_are_pushed(spark, small):
     plan = _plan(cleaning.historical_cohort(spark, small))
     assert "Not(StringStartsWith(loan_status,Iss))" in plan
+
+
+@pytest.mark.parametrize("job,columns", [
+    (book.late_rate_by_grade, {"id", "extracted_at", "grade", "loan_status"}),
+    (book.late_rate_by_zip_prefix, {"id", "extracted_at", "zip_code", "loan_status"}),
+    (book.income_quantiles_by_grade, {"id", "extracted_at", "grade", "annual_inc"}),
+    (book.approx_top_emp_titles, {"id", "extracted_at", "emp_title"}),
+])
+def test_deduplicated_book_reads_only_needed_columns(spark, small, job, columns):
+    plan = _plan(job(spark, small))
+    read = re.search(r"ReadSchema: struct<([^>]*)>", plan)[1]
+    assert {c.split(":")[0] for c in read.split(",")} == columns
