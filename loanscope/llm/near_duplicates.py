@@ -21,6 +21,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from hashlib import blake2b
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -45,7 +46,7 @@ SMALL_NODE = 64
 SKETCH_SLACK = 0.2
 #: Agreement with a crowd's chosen member at which a document steps aside, and how often crowds are looked for.
 CROWD_SIMILARITY = 0.9
-CROWD_LOOKS = 3
+CROWD_LOOKS = 5
 #: Sets compared in one task; larger groups are dealt out.
 GROUP_PART = 512
 #: Documents that every part of a large group holds, so that the parts connect.
@@ -141,29 +142,51 @@ def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield rest
 
 
-def _likely_links(nodes: DataFrame, least: float) -> DataFrame:
-    """Compare all documents of each small node on their sketches; link each to the first of its connected ones."""
+def _compared(nodes: DataFrame, least: float) -> DataFrame:
+    """Compare all documents of each small node on their sketches, and link each to the first of its connected ones
+    (columns ``a``, ``b``).  A document in a larger node is given back with that ``node`` and no ``b``."""
+    def links(node: np.ndarray, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        size = batch.column(2).to_numpy()
+        sketch = np.frombuffer(b"".join(batch.column(3).to_pylist()), np.uint8).reshape(-1, TOKENS)
+        pairs, step, rows = [(np.zeros(0, np.int64),) * 2], 1, np.arange(len(node))
+        while len(rows := rows[rows + step < len(node)]) and len(rows := rows[node[rows] == node[rows + step]]):
+            a, b = rows, rows + step
+            near = np.minimum(size[a], size[b]) >= least * np.maximum(size[a], size[b])
+            a, b = a[near], b[near]
+            near = (sketch[a] == sketch[b]).mean(1) >= least - SKETCH_SLACK
+            pairs.append((a[near], b[near]))
+            step += 1
+        label = _connected(len(node), *map(np.concatenate, zip(*pairs)))
+        linked = np.flatnonzero(label != np.arange(len(label)))
+        return linked, label[linked]
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _whole_groups(batches):
-            node, size = batch.column(0).to_numpy(), batch.column(2).to_numpy()
-            sketch = np.frombuffer(b"".join(batch.column(3).to_pylist()), np.uint8).reshape(-1, TOKENS)
-            pairs, step = [(np.zeros(0, np.int64),) * 2], 1
-            rows = np.arange(len(node))
-            while len(rows := rows[rows + step < len(node)]) and len(rows := rows[node[rows] == node[rows + step]]):
-                a, b = rows, rows + step
-                near = np.minimum(size[a], size[b]) >= least * np.maximum(size[a], size[b])
-                a, b = a[near], b[near]
-                near = (sketch[a] == sketch[b]).mean(1) >= least - SKETCH_SLACK
-                pairs.append((a[near], b[near]))
-                step += 1
-            label = _connected(len(node), *map(np.concatenate, zip(*pairs)))
-            linked = np.flatnonzero(label != np.arange(len(label)))
-            yield pa.RecordBatch.from_arrays([batch.column(1).take(pa.array(linked)), batch.column(1).take(pa.array(label[linked]))],
-                                             ["a", "b"])
+        rest, known_large = None, None  # the last node may go on in the next batch
+        for batch in chain(batches, [None]):
+            ended = batch is None
+            if ended or rest is not None and rest.num_rows:
+                batch = rest if ended else pa.concat_batches([rest, batch])
+            if batch is None or not batch.num_rows:
+                continue
+            node = batch.column(0).to_numpy()
+            starts = np.flatnonzero(np.r_[True, node[1:] != node[:-1]])
+            lengths = np.diff(np.r_[starts, len(node)])
+            large = np.repeat((lengths > SMALL_NODE) | (node[starts] == known_large), lengths)
+            cut = len(node) if ended or large[-1] else int(starts[-1])
+            known_large = node[-1] if large[-1] else None
+            rest = batch.slice(cut)
+            small = batch.slice(0, cut).filter(pa.array(~large[:cut]))
+            a, b = links(node[:cut][~large[:cut]], small)
+            crowd = pa.array(np.flatnonzero(large[:cut]))
+            docs = batch.column(1)
+            yield pa.RecordBatch.from_arrays(
+                [pa.concat_arrays([small.column(1).take(pa.array(a)), docs.take(crowd)]),
+                 pa.concat_arrays([small.column(1).take(pa.array(b)), pa.nulls(len(crowd), docs.type)]),
+                 pa.concat_arrays([pa.nulls(len(a), pa.int64()), batch.column(0).take(crowd)])], ["a", "b", "node"])
 
     kind = nodes.schema["doc"].dataType.simpleString()
     return (nodes.select("node", "doc", "size", "sketch").repartition("node").sortWithinPartitions("node")
-            .mapInArrow(compare, f"a {kind}, b {kind}"))
+            .mapInArrow(compare, f"a {kind}, b {kind}, node bigint"))
 
 
 def _step_aside(documents: DataFrame) -> tuple[DataFrame, DataFrame | None]:
@@ -177,7 +200,7 @@ def _step_aside(documents: DataFrame) -> tuple[DataFrame, DataFrame | None]:
     aside = None
     for look in range(CROWD_LOOKS):
         nodes = _branches(documents, LEVELS[0], trees=range(TREES + look, TREES + look + 1))
-        crowds = stored(nodes.groupBy("node").agg(F.count("*").alias("n"), F.min(F.struct(F.xxhash64("doc"), "doc", "sketch")).alias("one"))
+        crowds = stored(nodes.groupBy("node").agg(F.count("*").alias("n"), F.min(F.struct(F.xxhash64("doc", "node"), "doc", "sketch")).alias("one"))
                         .filter(F.col("n") > SMALL_NODE).select("node", F.col("one.doc").alias("b"), F.col("one.sketch").alias("chosen")),
                         "crowds")
         if crowds.isEmpty():
@@ -196,19 +219,20 @@ def _proposed(documents: DataFrame, least: float) -> DataFrame:
     documents, links = _step_aside(documents)
     large, above = None, 0
     for level in LEVELS:
+        if large is not None:  # only documents in nodes that were too large branch on, and only from there
+            documents = documents.join(large.select("doc").distinct(), "doc", "left_semi")
         nodes = _branches(documents, level, above)
-        if large is not None:  # only nodes that were too large one look ago branch on
-            nodes = nodes.join(large.select(F.col("node").alias("upper")), "upper", "left_semi")
-        sizes = stored(nodes.groupBy("node").agg(F.count("*").alias("n"), F.min("doc").alias("least")).filter("n > 1"), "nodes")
-        found = _likely_links(nodes.join(sizes.filter(F.col("n") <= SMALL_NODE).hint("shuffle_hash"), "node", "left_semi"), least)
-        large, above = sizes.filter(F.col("n") > SMALL_NODE), level
-        if level == LEVELS[-1]:
-            found = found.union(nodes.join(large, "node").select("doc", "least"))
-        found = stored(found.distinct(), "likely")
-        links = found if links is None else links.union(found)
+        if large is not None:
+            nodes = nodes.join(large, ["upper", "doc"], "left_semi")
+        found = stored(_compared(nodes, least).distinct(), "likely")
+        likely = found.filter("b is not null").select("a", "b")
+        links = likely if links is None else links.union(likely)
+        large = stored(found.filter("b is null").select(F.col("node").alias("upper"), F.col("a").alias("doc")), "large")
+        above = level
         if large.isEmpty():
-            break
-    return links
+            return links
+    first = large.groupBy("upper").agg(F.min("doc").alias("first"))
+    return links.union(large.join(first, "upper").select("doc", "first"))
 
 
 def _confirmed(df: DataFrame, groups: DataFrame, words: int, percent: int) -> DataFrame:
