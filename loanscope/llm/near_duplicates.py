@@ -205,12 +205,12 @@ def _step_aside(documents: DataFrame) -> tuple[DataFrame, DataFrame | None]:
                         "crowds")
         if crowds.isEmpty():
             break
-        near = (nodes.join(crowds, "node").select(F.col("doc").alias("a"), "b", "sketch", "chosen")
+        near = (nodes.join(crowds.hint("shuffle_hash"), "node").select(F.col("doc").alias("a"), "b", "sketch", "chosen")
                 .mapInArrow(close, f"a {kind}, b {kind}")
                 .join(crowds.select(F.col("b").alias("a")).distinct(), "a", "left_anti"))
         near = stored(near.groupBy("a").agg(F.min("b").alias("b")), "aside")
         aside = near if aside is None else aside.union(near)
-        documents = stored(documents.join(near.select(F.col("a").alias("doc")), "doc", "left_anti"), "left")
+        documents = stored(documents.join(near.select(F.col("a").alias("doc")).hint("shuffle_hash"), "doc", "left_anti"), "left")
     return documents, aside
 
 
@@ -220,7 +220,7 @@ def _proposed(documents: DataFrame, least: float) -> DataFrame:
     large, above = None, 0
     for level in LEVELS:
         if large is not None:  # only documents in nodes that were too large branch on, and only from there
-            documents = documents.join(large.select("doc").distinct(), "doc", "left_semi")
+            documents = documents.join(large.select("doc").distinct().hint("shuffle_hash"), "doc", "left_semi")
         nodes = _branches(documents, level, above)
         if large is not None:
             nodes = nodes.join(large, ["upper", "doc"], "left_semi")
