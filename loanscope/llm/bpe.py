@@ -31,8 +31,13 @@ from loanscope.sources import read_table
 WORD_END = "Ā"
 #: The split pattern of byte-level tokenizers whose file names none.
 BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-#: Distinct pieces of text whose tokens a worker remembers.
+#: The split pattern of word-level tokenizers; none of its pieces holds white space.
+WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+#: Python's ``split`` takes these control characters for white space, Unicode does not.
+NOT_SPACES = "\x1c\x1d\x1e\x1f"
+#: Distinct pieces and words whose tokens a worker remembers, and pairs of tokens in its compatibility table.
 REMEMBERED_PIECES = 1 << 17
+REMEMBERED_PAIRS = 1 << 19
 
 
 def byte_of_symbol() -> dict[str, int]:
@@ -60,6 +65,8 @@ class Encoder:
         self.replaced = [(regex.compile(x["pattern"]["Regex"]), x["content"]) for x in normal if x["type"] == "Replace"]
         patterns = [x["pattern"]["Regex"] for x in _parts(spec["pre_tokenizer"], "pretokenizers") if x["type"] == "Split"]
         self.pieces = regex.compile(patterns[0] if patterns else BYTE_LEVEL_PATTERN).findall
+        # Where white space only separates pieces, each word can be encoded by itself.
+        self.by_words = patterns == [WORD_PATTERN] and all(x["pattern"]["Regex"] == r"\s+" for x in normal if x["type"] == "Replace")
         self.suffix = model.get("end_of_word_suffix") or ""
         self.end = WORD_END if self.suffix else ""
 
@@ -69,17 +76,22 @@ class Encoder:
 
         self.ids = {key(token): i for token, i in model["vocab"].items()}
         self.keys = {i: k for k, i in self.ids.items()}
+        self.sizes, self.shorter = [0] * (max(self.keys) + 1), [-1] * (max(self.keys) + 1)
+        for k, i in self.ids.items():
+            self.sizes[i] = len(k)
+            self.shorter[i] = next((self.ids[k[:n]] for n in range(len(k) - 1, 0, -1) if k[:n] in self.ids), -1)
         pairs = (pair if isinstance(pair, list) else pair.split(" ") for pair in model["merges"])
         self.ranks = {(key(a), key(b)): rank for rank, (a, b) in enumerate(pairs)}
         self.found = ahocorasick.Automaton()
         for k, i in self.ids.items():
             self.found.add_word(k, (len(k), i))
         self.found.make_automaton()
-        self.fits: dict[tuple[int, int], bool] = {}
+        self.compatible = lru_cache(REMEMBERED_PAIRS)(self._compatible)
         self.special = {x["content"]: x["id"] for x in spec["added_tokens"]}
         marked = "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True)))
         self.specials = regex.compile(f"({marked})") if marked else None
         self.encode_piece = lru_cache(REMEMBERED_PIECES)(self._encode_piece)
+        self.encode_word = lru_cache(REMEMBERED_PIECES)(self._encode_word)
 
     def merge(self, key: str) -> list[str]:
         """Apply the merge rules one by one; for short keys only."""
@@ -93,47 +105,35 @@ class Encoder:
             parts[at:at + 2] = [parts[at] + parts[at + 1]]
         return parts
 
-    def compatible(self, left: int, token: int) -> bool:
+    def _compatible(self, left: int, token: int) -> bool:
         """Whether ``token`` can follow ``left`` (-1: nothing)."""
-        known = self.fits.get((left, token))
-        if known is None:
-            both = [self.keys[i] for i in (left, token) if i >= 0]
-            known = self.fits[left, token] = self.merge("".join(both)) == both
-        return known
+        both = [self.keys[i] for i in (left, token) if i >= 0]
+        return self.merge("".join(both)) == both
 
     def _encode_piece(self, piece: str) -> tuple[int, ...]:
         key = piece.encode().decode("latin-1") + self.end
-        # Mostly the longest matches from left to right fit together at once.
-        left, length, fits = -1, 0, self.fits
-        longest = []
-        for _, (size, token) in self.found.iter_long(key):
-            if not (fits.get((left, token)) or self.compatible(left, token)):
-                break
-            longest.append(token)
-            length += size
-            left = token
-        if length == len(key):
-            return tuple(longest)
-        return self._step_back_and_forth(key)
-
-    def _step_back_and_forth(self, key: str) -> tuple[int, ...]:
-        options: list[list[tuple[int, int]]] = [[] for _ in key]
-        for last, match in self.found.iter(key):
-            options[last + 1 - match[0]].append(match)  # the longest comes last
-        out: list[tuple[int, int]] = []
-        at, closed = 0, bytearray(len(key) + 1)
-        while at < len(key):
-            left = out[-1][1] if out else -1
-            while options[at]:
-                size, token = match = options[at].pop()
-                if not closed[at + size] and self.compatible(left, token):
-                    out.append(match)
-                    at += size
-                    break
+        end, sizes, shorter, compatible = len(key), self.sizes, self.shorter, self.compatible
+        longest = [-1] * (end + 1)
+        for last, (size, token) in self.found.iter(key):
+            longest[last + 1 - size] = token  # longer tokens end later
+        out: list[int] = []
+        at, left, token, closed = 0, -1, longest[0], bytearray(end + 1)
+        while at < end:
+            while token >= 0 and (closed[at + sizes[token]] or not compatible(left, token)):
+                token = shorter[token]
+            if token >= 0:
+                out.append(token)
+                at += sizes[token]
+                left, token = token, longest[at]
             else:
                 closed[at] = 1  # only one sequence leads here, so no other way can succeed
-                at -= out.pop()[0]
-        return tuple(token for _, token in out)
+                last = out.pop()
+                at -= sizes[last]
+                left, token = out[-1] if out else -1, shorter[last]
+        return tuple(out)
+
+    def _encode_word(self, word: str) -> tuple[int, ...]:
+        return tuple(chain.from_iterable(map(self.encode_piece, self.pieces(word))))
 
     def encode(self, text: str) -> list[int]:
         """Token ids of a text; special strings give their special tokens."""
@@ -144,11 +144,16 @@ class Encoder:
                 continue
             if self.nfc and not part.isascii():
                 part = unicodedata.normalize("NFC", part)
-            for pattern, content in self.replaced:
-                part = pattern.sub(content, part)
+            by_words = self.by_words and not any(x in part for x in NOT_SPACES)
+            if not by_words:
+                for pattern, content in self.replaced:
+                    part = pattern.sub(content, part)
             if self.lower:  # letter by letter: a capital sigma never becomes a final one
                 part = part.replace("Σ", "σ").lower()
-            out.extend(chain.from_iterable(map(self.encode_piece, self.pieces(part))))
+            if by_words:
+                out.extend(chain.from_iterable(map(self.encode_word, part.split())))
+            else:
+                out.extend(chain.from_iterable(map(self.encode_piece, self.pieces(part))))
         return out
 
 
