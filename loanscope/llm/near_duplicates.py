@@ -44,9 +44,9 @@ LEVELS = (3, 6, 9)
 SMALL_NODE = 64
 #: Sketches agree in 64 places within four standard deviations of the similarity.
 SKETCH_SLACK = 0.2
-#: Agreement with a crowd's chosen member at which a document steps aside, and how often crowds are looked for.
+#: Agreement with a crowd's chosen member at which a document steps aside, and the trees in which crowds are looked for.
 CROWD_SIMILARITY = 0.9
-CROWD_LOOKS = 5
+CROWD_TREES = 5
 #: Sets compared in one task; larger groups are dealt out.
 GROUP_PART = 512
 #: Documents that every part of a large group holds, so that the parts connect.
@@ -190,28 +190,31 @@ def _compared(nodes: DataFrame, least: float) -> DataFrame:
 
 
 def _step_aside(documents: DataFrame) -> tuple[DataFrame, DataFrame | None]:
-    """The documents left when crowds have thinned out, and the links of those that stepped aside."""
+    """The documents left when crowds have thinned out, and the links of those that stepped aside.
+
+    Every crowd's chosen member stays, whatever other crowds it is in, so a link always leads to a document that is left.
+    """
     def close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             own, chosen = (np.frombuffer(b"".join(batch.column(i).to_pylist()), np.uint8).reshape(-1, TOKENS) for i in (2, 3))
             yield batch.select(["a", "b"]).filter(pa.array((own == chosen).mean(1) >= CROWD_SIMILARITY))
 
     kind = documents.schema["doc"].dataType.simpleString()
-    aside = None
-    for look in range(CROWD_LOOKS):
-        nodes = _branches(documents, LEVELS[0], trees=range(TREES + look, TREES + look + 1))
-        crowds = stored(nodes.groupBy("node").agg(F.count("*").alias("n"), F.min(F.struct(F.xxhash64("doc", "node"), "doc", "sketch")).alias("one"))
-                        .filter(F.col("n") > SMALL_NODE).select("node", F.col("one.doc").alias("b"), F.col("one.sketch").alias("chosen")),
-                        "crowds")
-        if crowds.isEmpty():
-            break
-        near = (nodes.join(crowds.hint("shuffle_hash"), "node").select(F.col("doc").alias("a"), "b", "sketch", "chosen")
-                .mapInArrow(close, f"a {kind}, b {kind}")
-                .join(crowds.select(F.col("b").alias("a")).distinct(), "a", "left_anti"))
-        near = stored(near.groupBy("a").agg(F.min("b").alias("b")), "aside")
-        aside = near if aside is None else aside.union(near)
-        documents = stored(documents.join(near.select(F.col("a").alias("doc")).hint("shuffle_hash"), "doc", "left_anti"), "left")
-    return documents, aside
+    nodes = _branches(documents, LEVELS[0], trees=range(TREES, TREES + CROWD_TREES)).select("node", "doc", "sketch")
+    # Sketches move only for documents in large nodes; there is at most one such node for SMALL_NODE rows.
+    large = stored(nodes.groupBy("node").agg(F.count("*").alias("n")).filter(F.col("n") > SMALL_NODE).select("node"), "crowds")
+    if large.isEmpty():
+        return documents, None
+    members = nodes.join(large, "node")
+    # One order of documents for all nodes, so that crowds in several trees choose the same member.
+    chosen = stored(members.groupBy("node").agg(F.min(F.struct(F.xxhash64("doc"), "doc", "sketch")).alias("one"))
+                    .select("node", F.col("one.doc").alias("b"), F.col("one.sketch").alias("chosen")), "chosen")
+    near = (members.join(chosen, "node").select(F.col("doc").alias("a"), "b", "sketch", "chosen")
+            .mapInArrow(close, f"a {kind}, b {kind}")
+            .join(chosen.select(F.col("b").alias("a")).distinct(), "a", "left_anti"))
+    aside = stored(near.groupBy("a").agg(F.min("b").alias("b")), "aside")
+    left = documents.join(aside.select(F.col("a").alias("doc")).hint("shuffle_hash"), "doc", "left_anti")
+    return stored(left, "left"), aside
 
 
 def _proposed(documents: DataFrame, least: float) -> DataFrame:
