@@ -319,6 +319,8 @@ def near_duplicates(df: DataFrame, key: str, text: str = "text", words: int = 5,
     groups = stored(found.select(F.col("node").alias("doc"), "root")
                     .union(found.select("root", "root").distinct()), "groups")
     dealt, large = _dealt(groups)
+    # All texts move once, here; comparisons then move only those of grouped documents.
+    texts = stored(texts.join(groups.select("doc").hint("shuffle_hash"), "doc", "left_semi"), "grouped")
     links = stored(_confirmed(texts, dealt, words, percent), "confirmed")
     roots = components(links)
     # In a group that was dealt out, whoever is not in its largest part so far is compared with all of the group.
