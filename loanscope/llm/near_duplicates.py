@@ -10,8 +10,10 @@ trees repeat this until the wanted recall is reached.
 
 A crowd of documents that are nearly the same would fill nodes at every level
 of every tree.  So before the trees, documents very close to one member of
-their crowd are linked to it and step aside: whatever is similar to them is
-close to that member too, and is found through it.
+their crowd are linked to it and go on in its name.  They still take their own
+paths, but a node holds the crowd once.  Whatever is similar to one of them is
+at most a little further from that member, so a crowd is compared with as much
+more tolerance, and no link is lost.
 
 The trees only propose groups.  Within each group the full sets decide: every
 pair is compared, except those already known to be connected.
@@ -25,6 +27,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,7 +47,8 @@ LEVELS = (3, 6, 9)
 SMALL_NODE = 64
 #: Sketches agree in 64 places within four standard deviations of the similarity.
 SKETCH_SLACK = 0.2
-#: Agreement with a crowd's chosen member at which a document steps aside, and the trees in which crowds are looked for.
+#: Agreement with a crowd's chosen member, in sketch and size, at which a document goes on in its name, and the trees in
+#: which crowds are looked for.
 CROWD_SIMILARITY = 0.9
 CROWD_TREES = 5
 #: Sets compared in one task; larger groups are dealt out.
@@ -93,21 +97,28 @@ def _paths(tokens: np.ndarray, tree: int, down_to: int, above: int) -> tuple[np.
 
 
 def _branches(documents: DataFrame, level: int, above: int = 0, trees: range = range(TREES)) -> DataFrame:
-    """The nodes of some trees at a level: ``node``, ``upper``, ``doc``, ``size``, ``sketch``."""
+    """The nodes of some trees at a level: ``node``, ``upper``, ``doc``, ``size``, ``sketch``, ``crowd``.
+
+    A document without a ``sketch`` has that of its own tokens; one with a sketch goes on in the name of a ``crowd``.
+    """
     def branch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             tokens = np.frombuffer(b"".join(batch.column(2).to_pylist()), np.uint32).reshape(-1, TOKENS)
-            sketches = pa.array([x.tobytes() for x in tokens.astype(np.uint8)], pa.binary())
+            crowd = batch.column(3).is_valid()
+            sketches = pc.coalesce(batch.column(3), pa.array([x.tobytes() for x in tokens.astype(np.uint8)], pa.binary()))
+            names = mixed(batch.column(0).dictionary_encode().indices.to_numpy().astype(np.uint64))
             for tree in trees:
                 rows, node, upper = _paths(tokens, tree, level, above)
-                rows = pa.array(rows)
+                once = np.unique(node ^ names[rows], return_index=True)[1]
+                rows, node, upper = pa.array(rows[once]), node[once], upper[once]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(node.view(np.int64)), pa.array(upper.view(np.int64)), batch.column(0).take(rows),
-                     batch.column(1).take(rows), sketches.take(rows)], ["node", "upper", "doc", "size", "sketch"])
+                     batch.column(1).take(rows), sketches.take(rows), crowd.take(rows)],
+                    ["node", "upper", "doc", "size", "sketch", "crowd"])
 
     kind = documents.schema["doc"].dataType.simpleString()
-    return documents.select("doc", "size", "tokens").mapInArrow(
-        branch, f"node bigint, upper bigint, doc {kind}, size bigint, sketch binary")
+    return documents.select("doc", "size", "tokens", "sketch").mapInArrow(
+        branch, f"node bigint, upper bigint, doc {kind}, size bigint, sketch binary, crowd boolean")
 
 
 def _connected(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -144,16 +155,22 @@ def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 def _compared(nodes: DataFrame, least: float) -> DataFrame:
     """Compare all documents of each small node on their sketches, and link each to the first of its connected ones
-    (columns ``a``, ``b``).  A document in a larger node is given back with that ``node`` and no ``b``."""
+    (columns ``a``, ``b``).  A document in a larger node is given back with that ``node`` and no ``b``.
+
+    A crowd's documents differ from its sketch and size by what ``CROWD_SIMILARITY`` allows, so the bounds give way by
+    as much for each crowd in a pair.
+    """
     def links(node: np.ndarray, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         size = batch.column(2).to_numpy()
         sketch = np.frombuffer(b"".join(batch.column(3).to_pylist()), np.uint8).reshape(-1, TOKENS)
+        crowd = batch.column(4).to_numpy(zero_copy_only=False).astype(np.int64)
         pairs, step, rows = [(np.zeros(0, np.int64),) * 2], 1, np.arange(len(node))
         while len(rows := rows[rows + step < len(node)]) and len(rows := rows[node[rows] == node[rows + step]]):
             a, b = rows, rows + step
-            near = np.minimum(size[a], size[b]) >= least * np.maximum(size[a], size[b])
+            ratio = least * CROWD_SIMILARITY ** (crowd[a] + crowd[b]) - 1e-9  # rounding must not lose a pair at the bound
+            near = np.minimum(size[a], size[b]) >= ratio * np.maximum(size[a], size[b])
             a, b = a[near], b[near]
-            near = (sketch[a] == sketch[b]).mean(1) >= least - SKETCH_SLACK
+            near = (sketch[a] == sketch[b]).mean(1) >= least - SKETCH_SLACK - (1 - CROWD_SIMILARITY) * (crowd[a] + crowd[b])
             pairs.append((a[near], b[near]))
             step += 1
         label = _connected(len(node), *map(np.concatenate, zip(*pairs)))
@@ -168,7 +185,12 @@ def _compared(nodes: DataFrame, least: float) -> DataFrame:
                 batch = rest if ended else pa.concat_batches([rest, batch])
             if batch is None or not batch.num_rows:
                 continue
-            node = batch.column(0).to_numpy()
+            node, docs = batch.column(0).to_numpy(), batch.column(1)
+            # Several documents of a crowd may have brought it here.
+            again = (node[1:] == node[:-1]) & pc.equal(docs[1:], docs[:-1]).to_numpy(zero_copy_only=False)
+            if again.any():
+                batch = batch.filter(pa.array(np.r_[True, ~again]))
+                node = batch.column(0).to_numpy()
             starts = np.flatnonzero(np.r_[True, node[1:] != node[:-1]])
             lengths = np.diff(np.r_[starts, len(node)])
             large = np.repeat((lengths > SMALL_NODE) | (node[starts] == known_large), lengths)
@@ -185,41 +207,50 @@ def _compared(nodes: DataFrame, least: float) -> DataFrame:
                  pa.concat_arrays([pa.nulls(len(a), pa.int64()), batch.column(0).take(crowd)])], ["a", "b", "node"])
 
     kind = nodes.schema["doc"].dataType.simpleString()
-    return (nodes.select("node", "doc", "size", "sketch").repartition("node").sortWithinPartitions("node")
+    return (nodes.select("node", "doc", "size", "sketch", "crowd").repartition("node").sortWithinPartitions("node", "doc")
             .mapInArrow(compare, f"a {kind}, b {kind}, node bigint"))
 
 
-def _step_aside(documents: DataFrame) -> tuple[DataFrame, DataFrame | None]:
-    """The documents left when crowds have thinned out, and the links of those that stepped aside.
+def _in_crowds(documents: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """The documents, those of crowds in the name of a chosen member, with its ``size`` and ``sketch``; and their links to it.
 
-    Every crowd's chosen member stays, whatever other crowds it is in, so a link always leads to a document that is left.
+    Every crowd's chosen member keeps its own name, whatever other crowds it is in, so a link always leads to a name in use.
     """
     def close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            own, chosen = (np.frombuffer(b"".join(batch.column(i).to_pylist()), np.uint8).reshape(-1, TOKENS) for i in (2, 3))
-            yield batch.select(["a", "b"]).filter(pa.array((own == chosen).mean(1) >= CROWD_SIMILARITY))
+            own, chosen = (np.frombuffer(b"".join(batch.column(i).to_pylist()), np.uint8).reshape(-1, TOKENS) for i in (4, 3))
+            size, other = batch.column(5).to_numpy(), batch.column(2).to_numpy()
+            near = (own == chosen).mean(1) >= CROWD_SIMILARITY
+            near &= np.minimum(size, other) >= CROWD_SIMILARITY * np.maximum(size, other)
+            yield batch.select(["a", "b", "size", "sketch"]).filter(pa.array(near))
 
     kind = documents.schema["doc"].dataType.simpleString()
-    nodes = _branches(documents, LEVELS[0], trees=range(TREES, TREES + CROWD_TREES)).select("node", "doc", "sketch")
+    documents = documents.withColumn("sketch", F.lit(None).cast("binary"))
+    nodes = _branches(documents, LEVELS[0], trees=range(TREES, TREES + CROWD_TREES)).select("node", "doc", "size", "sketch")
     # Sketches move only for documents in large nodes; there is at most one such node for SMALL_NODE rows.
     large = stored(nodes.groupBy("node").agg(F.count("*").alias("n")).filter(F.col("n") > SMALL_NODE).select("node"), "crowds")
     if large.isEmpty():
         return documents, None
     members = nodes.join(large, "node")
     # One order of documents for all nodes, so that crowds in several trees choose the same member.
-    chosen = stored(members.groupBy("node").agg(F.min(F.struct(F.xxhash64("doc"), "doc", "sketch")).alias("one"))
-                    .select("node", F.col("one.doc").alias("b"), F.col("one.sketch").alias("chosen")), "chosen")
-    near = (members.join(chosen, "node").select(F.col("doc").alias("a"), "b", "sketch", "chosen")
-            .mapInArrow(close, f"a {kind}, b {kind}")
-            .join(chosen.select(F.col("b").alias("a")).distinct(), "a", "left_anti"))
-    aside = stored(near.groupBy("a").agg(F.min("b").alias("b")), "aside")
-    left = documents.join(aside.select(F.col("a").alias("doc")).hint("shuffle_hash"), "doc", "left_anti")
-    return stored(left, "left"), aside
+    chosen = stored(members.groupBy("node").agg(F.min(F.struct(F.xxhash64("doc"), "doc", "size", "sketch")).alias("one"))
+                    .select("node", F.col("one.doc").alias("b"), F.col("one.size").alias("chosen_size"),
+                            F.col("one.sketch").alias("chosen")), "chosen")
+    near = (members.join(chosen, "node")
+            .select(F.col("doc").alias("a"), "b", F.col("chosen_size").alias("size"), F.col("chosen").alias("sketch"),
+                    F.col("sketch").alias("own"), F.col("size").alias("own_size"))
+            .mapInArrow(close, f"a {kind}, b {kind}, size bigint, sketch binary"))
+    # A chosen member is close to itself, and that comes first.
+    named = stored(near.groupBy("a").agg(F.min(F.struct((F.col("a") != F.col("b")).alias("other"), "b", "size", "sketch")).alias("one"))
+                   .select(F.col("a").alias("doc"), "one"), "named")
+    own = documents.drop("sketch").join(named.hint("shuffle_hash"), "doc", "left").select(
+        F.coalesce("one.b", "doc").alias("doc"), F.coalesce("one.size", "size").alias("size"), "tokens", F.col("one.sketch").alias("sketch"))
+    return stored(own, "own"), named.filter("one.other").select(F.col("doc").alias("a"), F.col("one.b").alias("b"))
 
 
 def _proposed(documents: DataFrame, least: float) -> DataFrame:
     """Links between documents that some tree finds likely to be similar."""
-    documents, links = _step_aside(documents)
+    documents, links = _in_crowds(documents)
     large, above = None, 0
     for level in LEVELS:
         if large is not None:  # only documents in nodes that were too large branch on, and only from there

@@ -52,6 +52,18 @@ def test_near_duplicates_match_brute_force(spark, monkeypatch, words, part):
     assert [found[i] for i in range(len(texts))] == exact_components(texts, words)
 
 
+@pytest.mark.parametrize("crowds", [1, 2])
+def test_links_through_members_of_a_crowd(spark, crowds):
+    # Made-up texts: both crowds are large, and only the two shortened copies are similar enough to connect them.
+    words = [f"w{i}" for i in range(1000)]
+    crowd = lambda n: [" ".join([*words[:n], f"only{n}x{i}"]) for i in range(80)]
+    texts = crowd(1000) + [" ".join(words[:950]), " ".join(words[:760])] + (crowd(710) if crowds == 2 else [])
+    found = {r["doc_id"]: r["component"] for r in near.near_duplicates(
+        spark.createDataFrame([*enumerate(texts)], "doc_id long, text string"), "doc_id", words=1).collect()}
+    assert exact_components(texts, 1) == [0] * len(texts)
+    assert [found[i] for i in range(len(texts))] == [0] * len(texts)
+
+
 def test_near_duplicates_of_an_empty_table(spark):
     assert near.near_duplicates(spark.createDataFrame([], "doc_id long, text string"), "doc_id").count() == 0
 
