@@ -6,7 +6,8 @@ minwise tokens, chosen by the path so far: similar documents share a path with
 high probability, others soon part.  Nodes that have become small are compared
 exhaustively on short sketches; larger ones branch further, and what is still
 large at the last level is so alike that it counts as one group.  Independent
-trees repeat this until the wanted recall is reached.
+trees repeat this until the wanted recall is reached; a pair parts more often
+on a longer way, so deeper levels have more trees.
 
 A crowd of documents that are nearly the same would fill nodes at every level
 of every tree.  So before the trees, documents very close to one member of
@@ -36,16 +37,17 @@ from loanscope.llm.shingles import by_size, mixed, shingle_sets
 from loanscope.llm.stored import stored
 from loanscope.sources import read_table
 
-#: Minwise tokens of a document; one byte of each goes into its sketch.
-TOKENS = 64
-#: A pair at similarity 0.8 stays together down to the first compared level in about 64 % of the trees, so ten trees
-#: miss it once in some 30,000 cases.
-TREES = 10
-#: Levels at which nodes are looked at; each branches a document into 1.25 children on average.
-LEVELS = (3, 6, 9)
+#: Minwise tokens of a document, of two bytes each.
+TOKENS = 128
+#: Tokens whose lower byte goes into the sketch.
+SKETCH = 64
+#: Levels at which nodes are looked at, and their trees; each level branches a document into 1.25 children on average.
+#: A pair at similarity 0.8 is still together in about 64 %, 48 % and 38 % of the trees.  With the tokens that all trees
+#: share, it is missed once in some 30,000 cases at each level.
+TREES = {3: 12, 6: 22, 9: 36}
 #: Nodes up to this size are compared exhaustively.
 SMALL_NODE = 64
-#: Sketches agree in 64 places within four standard deviations of the similarity.
+#: Sketches agree within four standard deviations of the similarity.
 SKETCH_SLACK = 0.2
 #: Agreement with a crowd's chosen member, in sketch and size, at which a document goes on in its name, and the trees in
 #: which crowds are looked for.
@@ -64,7 +66,7 @@ def _documents(df: DataFrame, words: int) -> DataFrame:
         for batch in by_size(batches, 1):
             sets = shingle_sets(batch.column(1), words)
             sizes = np.array([len(x) for x in sets])
-            tokens = np.zeros((len(sets), TOKENS), np.uint32)
+            tokens = np.zeros((len(sets), TOKENS), np.uint16)
             if sizes.any():
                 flat, starts = np.concatenate(sets), (np.cumsum(sizes) - sizes)[sizes > 0]
                 for i, salt in enumerate(salts):
@@ -96,16 +98,16 @@ def _paths(tokens: np.ndarray, tree: int, down_to: int, above: int) -> tuple[np.
     return rows, node, upper
 
 
-def _branches(documents: DataFrame, level: int, above: int = 0, trees: range = range(TREES)) -> DataFrame:
+def _branches(documents: DataFrame, level: int, trees: range, above: int = 0) -> DataFrame:
     """The nodes of some trees at a level: ``node``, ``upper``, ``doc``, ``size``, ``sketch``, ``crowd``.
 
     A document without a ``sketch`` has that of its own tokens; one with a sketch goes on in the name of a ``crowd``.
     """
     def branch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            tokens = np.frombuffer(b"".join(batch.column(2).to_pylist()), np.uint32).reshape(-1, TOKENS)
+            tokens = np.frombuffer(b"".join(batch.column(2).to_pylist()), np.uint16).reshape(-1, TOKENS)
             crowd = batch.column(3).is_valid()
-            sketches = pc.coalesce(batch.column(3), pa.array([x.tobytes() for x in tokens.astype(np.uint8)], pa.binary()))
+            sketches = pc.coalesce(batch.column(3), pa.array([x.tobytes() for x in tokens[:, :SKETCH].astype(np.uint8)], pa.binary()))
             names = mixed(batch.column(0).dictionary_encode().indices.to_numpy().astype(np.uint64))
             for tree in trees:
                 rows, node, upper = _paths(tokens, tree, level, above)
@@ -162,7 +164,7 @@ def _compared(nodes: DataFrame, least: float) -> DataFrame:
     """
     def links(node: np.ndarray, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         size = batch.column(2).to_numpy()
-        sketch = np.frombuffer(b"".join(batch.column(3).to_pylist()), np.uint8).reshape(-1, TOKENS)
+        sketch = np.frombuffer(b"".join(batch.column(3).to_pylist()), np.uint8).reshape(-1, SKETCH)
         crowd = batch.column(4).to_numpy(zero_copy_only=False).astype(np.int64)
         pairs, step, rows = [(np.zeros(0, np.int64),) * 2], 1, np.arange(len(node))
         while len(rows := rows[rows + step < len(node)]) and len(rows := rows[node[rows] == node[rows + step]]):
@@ -218,7 +220,7 @@ def _in_crowds(documents: DataFrame) -> tuple[DataFrame, DataFrame | None]:
     """
     def close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            own, chosen = (np.frombuffer(b"".join(batch.column(i).to_pylist()), np.uint8).reshape(-1, TOKENS) for i in (4, 3))
+            own, chosen = (np.frombuffer(b"".join(batch.column(i).to_pylist()), np.uint8).reshape(-1, SKETCH) for i in (4, 3))
             size, other = batch.column(5).to_numpy(), batch.column(2).to_numpy()
             near = (own == chosen).mean(1) >= CROWD_SIMILARITY
             near &= np.minimum(size, other) >= CROWD_SIMILARITY * np.maximum(size, other)
@@ -226,7 +228,8 @@ def _in_crowds(documents: DataFrame) -> tuple[DataFrame, DataFrame | None]:
 
     kind = documents.schema["doc"].dataType.simpleString()
     documents = documents.withColumn("sketch", F.lit(None).cast("binary"))
-    nodes = _branches(documents, LEVELS[0], trees=range(TREES, TREES + CROWD_TREES)).select("node", "doc", "size", "sketch")
+    level = min(TREES)
+    nodes = _branches(documents, level, range(TREES[level], TREES[level] + CROWD_TREES)).select("node", "doc", "size", "sketch")
     # Sketches move only for documents in large nodes; there is at most one such node for SMALL_NODE rows.
     large = stored(nodes.groupBy("node").agg(F.count("*").alias("n")).filter(F.col("n") > SMALL_NODE).select("node"), "crowds")
     if large.isEmpty():
@@ -252,12 +255,13 @@ def _proposed(documents: DataFrame, least: float) -> DataFrame:
     """Links between documents that some tree finds likely to be similar."""
     documents, links = _in_crowds(documents)
     large, above = None, 0
-    for level in LEVELS:
-        if large is not None:  # only documents in nodes that were too large branch on, and only from there
+    for level, trees in TREES.items():
+        if large is None:
+            nodes = _branches(documents, level, range(trees))
+        else:  # only documents in nodes that were too large branch on: from there, and in new trees
             documents = documents.join(large.select("doc").distinct().hint("shuffle_hash"), "doc", "left_semi")
-        nodes = _branches(documents, level, above)
-        if large is not None:
-            nodes = nodes.join(large, ["upper", "doc"], "left_semi")
+            nodes = (_branches(documents, level, range(TREES[above]), above).join(large, ["upper", "doc"], "left_semi")
+                     .unionByName(_branches(documents, level, range(TREES[above], trees))))
         found = stored(_compared(nodes, least).distinct(), "likely")
         likely = found.filter("b is not null").select("a", "b")
         links = likely if links is None else links.union(likely)

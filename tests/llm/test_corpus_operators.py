@@ -64,6 +64,15 @@ def test_links_through_members_of_a_crowd(spark, crowds):
     assert [found[i] for i in range(len(texts))] == [0] * len(texts)
 
 
+def test_pairs_are_found_at_the_deepest_level(spark, monkeypatch):
+    monkeypatch.setattr(near, "SMALL_NODE", 1)  # so a pair's nodes are too large at every level
+    # Made-up pairs of texts that share exactly 80 % of their words.
+    texts = [" ".join(f"p{i}w{j}" for j in range(n)) for i in range(1500) for n in (100, 80)]
+    df = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    found = near.near_duplicates(df, "doc_id", words=1).filter("component != doc_id - doc_id % 2")
+    assert found.count() == 0
+
+
 def test_near_duplicates_of_an_empty_table(spark):
     assert near.near_duplicates(spark.createDataFrame([], "doc_id long, text string"), "doc_id").count() == 0
 
