@@ -23,8 +23,11 @@ MARKUP = re.compile(
     r"|<(?P<end>/?)(?P<name>[a-zA-Z][^\s/>]*+)"
     r"(?P<attributes>(?:[^>\"'=]++|=\s*+(?:\"[^\"]*+(?:\"|\Z)|'[^']*+(?:'|\Z))?|[\"'])*+)(?:>|\Z)"
     r"|<[!?/][^>]*+(?:>|\Z)", re.S)
-HIDDEN = re.compile(r"(?:^|\s)hidden(?=[\s=/]|$)|style\s*=[^>]*?(?:display\s*:\s*none|visibility\s*:\s*hidden)", re.I)
-SPAN = re.compile(r"colspan\s*=\s*[\"']?(\d{1,4})", re.I)
+ATTRIBUTE = re.compile(
+    r"([^\s/][^\s/=]*+)(?:\s*+=\s*+(?:\"([^\"]*+)(?:\"|\Z)|'([^']*+)(?:'|\Z)|([^\s\"'][^\s]*+)))?")
+#: Parts of a style in which a colon or semicolon separates nothing.
+STYLE_TEXT = re.compile(r"/\*.*?(?:\*/|\Z)|\"[^\"]*+\"|'[^']*+'", re.S)
+SPAN = re.compile(r"\s*(\d{1,4})")
 BLANKS = re.compile(r"[ \t\n\r\f]+")
 
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
@@ -53,9 +56,24 @@ MAX_DEPTH = 200
 MAX_COLUMN = 60
 
 
+def read_attributes(source: str) -> dict[str, str]:
+    """Attributes by lower-case name; the first of a name counts."""
+    found: dict[str, str] = {}
+    for name, double, single, bare in ATTRIBUTE.findall(source):
+        found.setdefault(name.lower(), unescape(double or single or bare))
+    return found
+
+
+def read_style(source: str) -> dict[str, str]:
+    """Values by property; the last one counts, and an important one before others."""
+    parts = sorted(STYLE_TEXT.sub("", source).lower().split(";"), key=lambda x: "!" in x)
+    pairs = (x.partition("!")[0].partition(":") for x in parts)
+    return {name.strip(): value.strip() for name, _, value in pairs}
+
+
 def build_tree(html: str) -> list:
     """The page as nested elements ``[name, attributes, children]``; children are elements and strings."""
-    root = ["html", "", []]
+    root = ["html", {}, []]
     stack, at = [root], 0
     end_of_text = len(html)
     while at < end_of_text:
@@ -87,7 +105,7 @@ def build_tree(html: str) -> list:
                     break
                 if depth < len(stack):
                     break
-        element = [name, found["attributes"], []]
+        element = [name, read_attributes(found["attributes"]) if found["attributes"] else {}, []]
         stack[-1][2].append(element)
         if name in RAW:
             close = re.compile(rf"</{re.escape(name)}(?=[\s/>])[^>]*+>?", re.I).search(html, at)
@@ -124,9 +142,11 @@ class Layout:
         self.gap = max(self.gap, gap)
 
 
-def is_hidden(name: str, attributes: str) -> bool:
-    return name in UNSEEN or bool(attributes) and HIDDEN.search(attributes) is not None or (
-        name == "dialog" and not re.search(r"(?:^|\s)open\b", attributes, re.I))
+def is_hidden(name: str, attributes: dict[str, str]) -> bool:
+    if name in UNSEEN or "hidden" in attributes or name == "dialog" and "open" not in attributes:
+        return True
+    style = read_style(attributes["style"]) if "style" in attributes else {}
+    return style.get("display") == "none" or style.get("visibility") == "hidden"
 
 
 def render(element: list, out: Layout) -> None:
@@ -156,7 +176,7 @@ def render(element: list, out: Layout) -> None:
             out.write(line)
         out.block(gap)
         return
-    closed = name == "details" and not re.search(r"(?:^|\s)open\b", attributes, re.I)
+    closed = name == "details" and "open" not in attributes
     number = 0
     for child in children:
         if isinstance(child, str):
@@ -196,14 +216,14 @@ def render_table(table: list, out: Layout) -> None:
                 if isinstance(cell, str):
                     if not cell.strip():
                         continue
-                    cell = ["td", "", [cell]]
+                    cell = ["td", {}, [cell]]
                 if is_hidden(*cell[:2]):
                     continue
                 inner = Layout()
-                render(["div", "", cell[2]] if cell[0] in CELLS else cell, inner)
+                render(["div", {}, cell[2]] if cell[0] in CELLS else cell, inner)
                 inner.end_line()
                 row.append((column, " / ".join(x for x in inner.lines if x)))
-                span = SPAN.search(cell[1])
+                span = SPAN.match(cell[1].get("colspan", ""))
                 column += max(1, min(1000, int(span[1]))) if span else 1
             rows.append(row)
         else:

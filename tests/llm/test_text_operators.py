@@ -115,6 +115,14 @@ def test_visible_text_keeps_blocks_lists_and_columns(spark):
     assert sorted(len(r["text"]) for r in extract_pages(pages, "page_id").collect()) == [0, len(visible_text(html))]
 
 
+@pytest.mark.parametrize("attributes,shown", [
+    ('title="the hidden cost of loans"', True), ('class="menu hidden md:block"', True), ("data-x='style=display:none'", True),
+    ("data-style=display:none", True), ("""style="content: 'a;display:none;b'" """, True), ("id=a hidden", False), ("HIDDEN=''", False),
+    ("style='color: red; Display : none !important; display: block'", False), ("style=visibility:hidden", False)])
+def test_only_attributes_that_hide_an_element_hide_its_text(attributes, shown):
+    assert visible_text(f"<div {attributes}>text</div>") == ("text" if shown else "")
+
+
 def test_languages_of_held_out_documents(spark, medium, small):
     documents = spark.read.parquet(f"{medium}/documents.parquet")
     model = train(documents, "text", "lang")
