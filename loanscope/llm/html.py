@@ -33,7 +33,13 @@ BLANKS = re.compile(r"[ \t\n\r\f]+")
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 RAW = set("iframe noembed noframes script style textarea title xmp".split())
 UNSEEN = set("area base col datalist embed head iframe img input link meta noembed noframes noscript object param "
-             "script source style template title track video audio canvas svg math select".split())
+             "script source style template title track video audio canvas annotation annotation-xml".split())
+#: Elements in which a tag may close itself.
+FOREIGN = {"svg", "math"}
+#: Parts of a drawing that are only shown where others refer to them, or never.
+UNDRAWN = set("defs desc metadata symbol clippath mask marker pattern lineargradient radialgradient filter".split())
+#: Parts of a formula whose children stand apart.
+APART = set("mfrac mtable mtr munder mover munderover".split())
 PARAGRAPHS = set("blockquote dl figure h1 h2 h3 h4 h5 h6 ol p pre table ul".split())
 BLOCKS = PARAGRAPHS | set("address article aside body caption dd details dialog div dt fieldset figcaption footer form "
                           "header hgroup hr html legend li main menu nav search section summary tr".split())
@@ -48,7 +54,7 @@ IMPLIED_ENDS = (
     | {name: (CELLS, {"table"}) for name in CELLS}
     | {"tr": ({"tr"}, {"table"})}
     | {name: (ROW_GROUPS | {"tr", "caption"}, {"table"}) for name in ROW_GROUPS}
-    | {"option": ({"option"}, {"select"}), "body": ({"head"}, set())})
+    | {"option": ({"option"}, {"select"}), "optgroup": ({"option", "optgroup"}, {"select"}), "body": ({"head"}, set())})
 
 #: Deeper elements become siblings, so their text is kept and recursion stays shallow.
 MAX_DEPTH = 200
@@ -101,12 +107,14 @@ def build_tree(html: str) -> list:
                 break
             if stack[depth][0] in ended:
                 del stack[depth:]
-                if name not in ("li", "dt", "dd", *ROW_GROUPS):
+                if name not in ("li", "dt", "dd", "optgroup", *ROW_GROUPS):
                     break
                 if depth < len(stack):
                     break
         element = [name, read_attributes(found["attributes"]) if found["attributes"] else {}, []]
         stack[-1][2].append(element)
+        if found["attributes"].endswith("/") and (name in FOREIGN or any(x[0] in FOREIGN for x in stack)):
+            continue
         if name in RAW:
             close = re.compile(rf"</{re.escape(name)}(?=[\s/>])[^>]*+>?", re.I).search(html, at)
             element[2].append(html[at:close.start() if close else end_of_text])
@@ -158,6 +166,14 @@ def render(element: list, out: Layout) -> None:
         if out.inline:
             out.end_line()
         return
+    if name == "svg":
+        render_drawing(element, out)
+        return
+    if name == "select":
+        render_choice(element, out)
+        return
+    if name == "tspan" and attributes.keys() & {"x", "y", "dy"}:  # placed on its own
+        out.inline.append(" ")
     if name == "table":
         out.block(2)
         render_table(element, out)
@@ -192,11 +208,56 @@ def render(element: list, out: Layout) -> None:
             out.end_line()
             out.indent, out.bullet = indent, ""
         elif not closed or child[0] == "summary":
+            if name in APART:
+                out.inline.append(" ")
             render(child, out)
     if gap:
         out.block(gap)
 
 
+def render_drawing(element: list, out: Layout) -> None:
+    """The labels of a drawing; other text in it is not shown."""
+    for child in element[2]:
+        if isinstance(child, str) or child[0] in UNDRAWN or is_hidden(*child[:2]) or child[1].get("display") == "none":
+            continue
+        if child[0] in ("text", "foreignobject"):
+            out.inline.append(" ")
+            render(child, out)
+            out.inline.append(" ")
+        else:
+            render_drawing(child, out)
+
+
+def render_choice(select: list, out: Layout) -> None:
+    """The option that a closed list shows, or all options of an open one."""
+    options: list[tuple[list, bool]] = []
+    waiting = [(x, False) for x in reversed(select[2])]
+    is_open = "multiple" in select[1] or select[1].get("size", "").strip() not in ("", "0", "1")
+    while waiting:
+        part, disabled = waiting.pop()
+        if isinstance(part, str) or is_open and is_hidden(*part[:2]):
+            continue
+        disabled = disabled or "disabled" in part[1]
+        if part[0] == "option":
+            options.append((part, disabled))
+            continue
+        if is_open and part[0] == "optgroup" and part[1].get("label"):
+            options.append((part, disabled))
+        waiting.extend((x, disabled) for x in reversed(part[2]))
+    if not is_open:
+        selected = [x for x in options if "selected" in x[0][1]][-1:]
+        options = selected or [x for x in options if not x[1]][:1]
+    for option, _ in options:
+        if is_open:
+            out.block(1)
+        # A placeholder may be hidden in the list and still be what the closed list shows.
+        out.inline.append(" ")
+        render(["span", {}, [option[1]["label"]] if option[1].get("label") else option[2]], out)
+        out.inline.append(" ")
+    if is_open:
+        out.block(1)
+
+
 def render_table(table: list, out: Layout) -> None:
     """Rows as lines, cells padded so that columns align."""
     rows: list[list[tuple[int, str]]] = []

@@ -123,6 +123,18 @@ def test_only_attributes_that_hide_an_element_hide_its_text(attributes, shown):
     assert visible_text(f"<div {attributes}>text</div>") == ("text" if shown else "")
 
 
+@pytest.mark.parametrize("html,text", [
+    ("<p>So <math><mi>x</mi><mo>=</mo><mfrac><mn>1</mn><mn>2</mn></mfrac><annotation>no</annotation></math>.", "So x= 1 2."),
+    ("<svg><title/><defs><text>no</text></defs>no<g><path d='M0'/><text x=1>Rate</text><rect/><text>of <tspan>late</tspan></text></g>"
+     "<desc>no</desc></svg> loans", "Rate of late loans"),
+    ("Term <select><option>36<option selected>60<option>72</select> months", "Term 60 months"),
+    ("<select><option disabled>no<optgroup label=no><option>a</optgroup><option>no</select>", "a"),
+    ("<select><option hidden selected>Choose<option>no</select>", "Choose"),
+    ("<select multiple><optgroup label=A><option>1<optgroup label=B><option label=2>no</select>", "A\n1\nB\n2")])
+def test_formulas_drawings_and_choices_show_their_text(html, text):
+    assert visible_text(html) == text
+
+
 def test_languages_of_held_out_documents(spark, medium, small):
     documents = spark.read.parquet(f"{medium}/documents.parquet")
     model = train(documents, "text", "lang")
