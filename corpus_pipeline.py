@@ -38,7 +38,11 @@ def unique_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the first document of each group of near-duplicates."""
+    """Keep the first document of each group of near-duplicates, and one row of a document delivered more than once."""
+    repeated = stored(docs.groupBy("doc_id").count().filter("count > 1").select("doc_id"), "repeated")
+    if not repeated.isEmpty():
+        docs = docs.join(repeated, "doc_id", "left_anti").select(*docs.columns).union(
+            docs.join(repeated, "doc_id", "left_semi").select(*docs.columns).dropDuplicates(["doc_id", "text"]))
     found = near_duplicates(docs, "doc_id")
     # A fixed share of all documents goes, so these ids never suit a broadcast.
     return docs.join(found.filter(F.col("doc_id") != F.col("component")).select("doc_id").distinct().hint("shuffle_hash"),

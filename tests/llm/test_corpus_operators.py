@@ -128,6 +128,13 @@ def test_benchmark_items_are_found_within_the_edit_budget(spark):
     assert {(r["doc_id"], r["item_id"]) for r in found} == {(3 + 2 * i, i) for i in range(len(items))}
 
 
+def test_a_table_delivered_twice_leaves_each_document_once(spark):
+    texts = ["a b c d e f g", "a b c d e f g", "other words than those before", None]  # made up
+    docs = spark.createDataFrame([*enumerate(texts)] * 2, "doc_id long, text string")
+    left = corpus_pipeline.one_of_each_group(spark, docs, "")
+    assert sorted(r["doc_id"] for r in left.collect()) == [0, 2, 3]
+
+
 def test_pipeline_stages_keep_the_columns_of_documents(spark, odd):
     docs = spark.read.parquet(f"{odd}/documents.parquet")
     before, columns = docs.count(), docs.columns
