@@ -24,7 +24,7 @@ SEGMENT_MAX_ITER = 200
 
 
 def fit_segments(rows: DataFrame, k: int = SEGMENTS, seed: int = SEGMENT_SEED) -> PipelineModel:
-    """Fit scaler and k-means on rows with an array<double> ``features``."""
+    """Fit scaler and k-means on rows with an array<double> ``features``; one that does not converge is an error."""
     vec = rows.select(array_to_vector("features").alias("raw")).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         pipeline = Pipeline(stages=[
@@ -32,7 +32,10 @@ def fit_segments(rows: DataFrame, k: int = SEGMENTS, seed: int = SEGMENT_SEED) -
             KMeans(featuresCol="scaled", predictionCol="segment", k=k, seed=seed,
                    maxIter=SEGMENT_MAX_ITER, tol=SEGMENT_TOLERANCE),
         ])
-        return pipeline.fit(vec)
+        model = pipeline.fit(vec)
+        if model.stages[-1].summary.numIter >= SEGMENT_MAX_ITER:
+            raise RuntimeError(f"k-means has not converged after {SEGMENT_MAX_ITER} iterations")
+        return model
     finally:
         vec.unpersist()
 

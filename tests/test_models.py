@@ -126,6 +126,12 @@ def test_outlook_counts_every_scorable_running_loan(spark, small):
     assert outlook["n_scored"] == funnel["current_scorable"] == outlook["n_late"] + outlook["n_on_time"]
 
 
+def test_unfinished_segments_are_an_error(spark, small, monkeypatch):
+    monkeypatch.setattr("loanscope.models.segments.SEGMENT_MAX_ITER", 1)
+    with pytest.raises(RuntimeError, match="not converged"):
+        fit_segments(study._core4_rows(spark, small))
+
+
 def test_segments_are_a_stable_two_means(spark, small):
     canonical = cleaning.loans(spark, small)
     rows = study._core4_rows(spark, small)
