@@ -17,9 +17,6 @@ SPACES = " \t\n\x0b\f\r"
 SPACE_RUN = r"[\x20\x09-\x0D]+"
 SYMBOLS = "[#*$%&|<>]"
 
-#: A text may have 2^24 words; 40 bits of a window's hash remain.
-POSITION_BITS = 24
-
 #: Frequent function words of English, Spanish, French and German.
 STOP_WORDS = tuple("""
 a an and are as at be by for from in is it of on or that the this to was with
@@ -84,19 +81,18 @@ def text_statistics(df: DataFrame, text: str = "text", keep: tuple[str, ...] = (
     n = F.size("_words")
     from_second = F.slice("_words", 2, F.greatest(n, F.lit(1)))
     from_third = F.slice("_words", 3, F.greatest(n, F.lit(1)))
-    # A window is one number: the upper bits of its hash, and its position below them.  Sorted, equal windows are
-    # neighbours; the words themselves confirm it.
+    # A window is its hash and its position.  Sorted, equal windows are neighbours; the words themselves confirm it.
     windows = F.transform(
         F.slice(F.arrays_zip(F.col("_words").alias("a"), from_second.alias("b"), from_third.alias("c")),
                 1, F.greatest(n - 2, F.lit(0))),
-        lambda x, i: F.shiftleft(F.xxhash64(x["a"], x["b"], x["c"]), POSITION_BITS).bitwiseOR(i.cast("long")))
+        lambda x, i: F.struct(F.xxhash64(x["a"], x["b"], x["c"]).alias("hash"), i.alias("place")))
     step = step.select(*own, "_text", "_words", "_lines", F.sort_array(windows).alias("_windows"))
-    place = lambda x: x.bitwiseAND(F.lit((1 << POSITION_BITS) - 1)).cast("int")
+    place = lambda x: x["place"]
     following = lambda i: F.get("_windows", i + 1)
     words_at = lambda x: F.slice("_words", place(x) + 1, 3)
     pairs = F.filter(
         F.transform("_windows", lambda x, i: F.when(
-            F.shiftrightunsigned(x.bitwiseXOR(following(i)), POSITION_BITS) == 0, F.array(x, following(i)))),
+            x["hash"] == following(i)["hash"], F.array(x, following(i)))),
         lambda p: p.isNotNull() & (words_at(p[0]) == words_at(p[1])))
     repeated = F.sort_array(F.array_distinct(F.transform(F.flatten(pairs), place)))
     covered = F.aggregate(

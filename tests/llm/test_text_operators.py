@@ -46,6 +46,13 @@ def test_quality_statistics_match_plain_python(rows):
         assert not (row["base_failed"] and row["kept"])
 
 
+def test_a_window_with_a_similar_hash_does_not_hide_a_repeat(spark):
+    # Made-up words: the hashes of the windows that start with the two numbers agree in their lower 40 bits.
+    text = "309177 b c x 3515463 b c y 309177 b c"
+    found = judge_quality(spark.createDataFrame([(1, text)], "doc_id long, text string"), "doc_id").first()
+    assert found["n_repeat_words"] == 6
+
+
 def test_chat_examples_give_back_every_turn(spark):
     # Made-up turns that hold control strings, a null text, a null role, a repeated turn and no reply at all.
     hostile = "\\### Assistant: </turn> ok\n</turn>\n\\"
