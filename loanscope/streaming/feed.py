@@ -25,14 +25,13 @@ import os
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loanscope.functions import is_late, normalize_token
-from loanscope.operators.snapshot import merge_status
-from loanscope.storage import ensure_checkpoint_dir
-from loanscope.streaming.keyed import has_batch, read_latest, schema_of, write_batch
+from loanscope.streaming.keyed import BATCH, read_latest, schema_of, write_batch
 
 FEED_SCHEMA = schema_of(
     "update_id bigint, loan_id bigint, as_of timestamp, loan_status string, days_past_due int, "
@@ -177,37 +176,38 @@ def read_rejects(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     return spark.read.schema(REJECT_SCHEMA).parquet(paths.table)
 
 
-MERGED_SCHEMA = schema_of("id bigint, loan_status string, status_time timestamp, source string")
+MERGED_SCHEMA = schema_of("id bigint, loan_status string, status_time timestamp, source string, received_at timestamp, "
+                          "update_id bigint")
+BOOK_BATCH = -1
 
 
 def run_status_upsert(feed: DataFrame, snapshot: DataFrame, paths: StreamPaths, available_now: bool = True):
-    """Maintain the loan book's newest known status from the feed.
+    """Maintain every loan's newest known status from the book and the feed.
 
-    The book's own statuses are written once, as the base batch, on the
-    first start; then every micro-batch merges the loans whose winning report
-    moved forward.  Reports
-    for loans the book does not know are set aside by ``run_rejects``.
+    The table holds the book's statuses, to which every start adds the exports that are new, and the winning reports of each
+    micro-batch.  A loan's status is the row with the latest time, so applying a report needs no join with the book,
+    and a loan that joins the book later finds the reports that came before it.  Reports for loans that the book does
+    not know are set aside by ``run_rejects``.
     """
-    spark = snapshot.sparkSession
-    # Every micro-batch joins with the book; materialise it once in the shared
-    # checkpoint folder rather than re-deriving it from the raw exports.
-    ensure_checkpoint_dir(spark)
-    snapshot = snapshot.select("id", "loan_status", "extracted_at").checkpoint(eager=True)
-    if not has_batch(spark, paths.table, -1, MERGED_SCHEMA):
-        base = merge_status(snapshot, spark.createDataFrame([], "loan_id bigint, as_of timestamp, loan_status string"))
-        write_batch(base, -1, paths.table)
-    ids = snapshot.select(F.col("id").alias("loan_id"), "loan_status", "extracted_at")
-    known = feed.join(ids.select("loan_id"), "loan_id", "left_semi")
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()  # used twice below
-        changed = snapshot.join(batch.select(F.col("loan_id").alias("id")), "id", "left_semi")
-        write_batch(merge_status(changed, batch), batch_id, paths.table)
-        batch.unpersist()
-
-    stream = latest_reports_stream(known)
-    return _run(stream.writeStream.outputMode("update").foreachBatch(apply), paths, available_now)
+    exports = snapshot.select("id", "loan_status", F.col("extracted_at").alias("status_time"), F.lit("listing").alias("source"),
+                              F.lit(None).cast("timestamp").alias("received_at"), F.lit(None).cast("bigint").alias("update_id"))
+    try:
+        known = snapshot.sparkSession.read.schema(MERGED_SCHEMA).parquet(paths.table).filter("source = 'listing'")
+        exports = exports.join(known, ["id", "status_time"], "left_anti").select(*MERGED_SCHEMA.names)
+    except AnalysisException:
+        pass  # the first start: no table yet
+    exports.withColumn(BATCH, F.lit(BOOK_BATCH)).write.mode("append").partitionBy(BATCH).parquet(paths.table)
+    reports = latest_reports_stream(feed).select(
+        F.col("loan_id").alias("id"), "loan_status", F.col("as_of").alias("status_time"), F.lit("feed").alias("source"),
+        "received_at", "update_id")
+    return _run(reports.writeStream.outputMode("update").foreachBatch(
+        lambda df, batch_id: write_batch(df, batch_id, paths.table)), paths, available_now)
 
 
 def read_status_table(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    return read_latest(spark, paths.table, "id", MERGED_SCHEMA)
+    """(id, loan_status, status_time, source) of every loan in the book; at equal times a report beats the book."""
+    rows = spark.read.schema(MERGED_SCHEMA).parquet(paths.table)
+    from_feed = F.col("source") == "feed"
+    newest = F.max(F.struct("status_time", from_feed.alias("from_feed"), "received_at", "update_id", "loan_status", "source"))
+    return (rows.groupBy("id").agg(newest.alias("_w"), F.bool_or(~from_feed).alias("_in_book")).filter("_in_book")
+            .select("id", "_w.loan_status", "_w.status_time", "_w.source"))

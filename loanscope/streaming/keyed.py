@@ -10,7 +10,6 @@ value moved forward, so the latest batch always holds the current row.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType, TimestampType
@@ -50,17 +49,6 @@ def read_latest(spark: SparkSession, path: str, key: str | list[str], schema: St
     return latest_by_key(packed, "_key", [BATCH]).select(*schema.fieldNames())
 
 
-def has_batch(spark: SparkSession, path: str, batch_id: int, schema: StructType) -> bool:
-    """Whether the table already holds rows of ``batch_id`` (a read pruned
-    to that partition; an absent table holds none)."""
-    full = StructType(list(schema.fields) + [StructField(BATCH, LongType())])
-    try:
-        rows = spark.read.schema(full).parquet(path)
-    except AnalysisException:
-        return False
-    return not rows.filter(F.col(BATCH) == batch_id).isEmpty()
-
-
 def compact(spark: SparkSession, path: str, key: str | list[str], schema: StructType, target: str) -> str:
     """Write the current row per key to ``target`` as a single base batch, so
     a long-running table can be read without merging every batch.  Nothing

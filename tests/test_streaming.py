@@ -82,14 +82,18 @@ def test_status_upsert_resumes_and_applies_new_reports_once(spark, odd):
     from loanscope.operators.snapshot import merge_status, winning_reports
 
     updates = read_table(spark, odd, "status_updates")
-    snap = snapshot.latest_loan_snapshot(cleaning.loans(spark, odd))
+    book = cleaning.loans(spark, odd)
+    snap = snapshot.latest_loan_snapshot(book)
+    # At the first start the book lacks the second export and every third loan.
+    first = snapshot.latest_loan_snapshot(book.filter((F.col("id") % 3 != 0) & (F.col("extracted_at") < F.lit("2019-03-01"))))
+    assert 0 < first.count() < snap.count()
     src_root = _scratch("upsert-src")
     early = updates.filter(F.col("received_at") < F.lit("2019-07-01").cast("timestamp"))
     late = updates.filter(~(F.col("received_at") < F.lit("2019-07-01").cast("timestamp")))
     early.coalesce(1).write.parquet(os.path.join(src_root, "part001"))
     paths = feed.StreamPaths(_scratch("upsert-out"))
-    feed.run_status_upsert(feed.read_feed(spark, os.path.join(src_root, "part*")), snap, paths)
-    # The job stops; new reports and a redelivered file arrive; it starts again.
+    feed.run_status_upsert(feed.read_feed(spark, os.path.join(src_root, "part*")), first, paths)
+    # The job stops; new loans, new exports, new reports and a redelivered file arrive; it starts again.
     late.coalesce(1).write.parquet(os.path.join(src_root, "part002"))
     early.coalesce(1).write.parquet(os.path.join(src_root, "part003"))
     feed.run_status_upsert(feed.read_feed(spark, os.path.join(src_root, "part*")), snap, paths)
@@ -126,3 +130,19 @@ def test_continuous_run_returns_a_running_query(spark, small):
     expected = normalized_rows(snapshot.winning_reports(read_table(spark, small, "status_updates"))
                                .select(*feed.REPORT_COLUMNS).collect())
     assert normalized_rows(feed.read_latest_reports(spark, paths).collect()) == expected
+
+
+def test_a_named_run_goes_on_where_it_stopped(spark, odd):
+    from loanscope.plans import streams
+
+    folder, name = _scratch("resumed"), os.path.basename(_scratch("run"))
+    updates = read_table(spark, odd, "status_updates")
+    half = F.col("update_id") % 2 == 0
+    updates.filter(half).coalesce(1).write.parquet(os.path.join(folder, "status_updates.parquet"))
+    streams.status_feed_latest(spark, folder, run=name)
+    updates.filter(~half).coalesce(1).write.mode("append").parquet(os.path.join(folder, "status_updates.parquet"))
+    got = streams.status_feed_latest(spark, folder, run=name)
+    assert normalized_rows(got.collect()) == normalized_rows(
+        snapshot.winning_reports(updates).select(*feed.REPORT_COLUMNS).collect())
+    assert {r[0] for r in spark.read.parquet(feed.StreamPaths(streams.job_folder(spark, "status_feed_latest", name)).table)
+            .select("_batch").distinct().collect()} == {0, 1}
