@@ -15,7 +15,7 @@ classes of the vocabulary even when a split lacks one.
   probabilities do not change under that invertible map, and the
   coefficients are mapped back, so scoring reads the original features.
 * Decision tree: Gini, depth at most 5, nominal slots split as unordered
-  categories, at least ``MIN_NODE_SHARE`` of the training rows per node.
+  categories; a node may be as small as one row.
 * Random forest: five such trees on bootstrap samples with about sqrt(p)
   candidate features per node, predicting by a majority vote of the trees
   (ties to the lowest class), not by averaged probabilities.
@@ -44,10 +44,6 @@ from loanscope.schema import FeatureSet
 MODEL_SEED = 25896
 MAX_DEPTH = 5
 FOREST_TREES = 5
-# Smallest share of the training rows in a tree node.  Without a bound a
-# depth-5 tree on a few thousand rows fits leaves to a handful of loans and
-# predicts worse than the majority class.
-MIN_NODE_SHARE = 0.03
 # Newton iterations of the logistic regression stop when the relative gain in
 # log-likelihood falls below this (or the step vanishes).
 LR_TOLERANCE = 1e-12
@@ -327,8 +323,7 @@ def fit_logistic(train: DataFrame, fs: FeatureSet, n_classes: int) -> LogisticMo
 
 def fit_tree(train: DataFrame, fs: FeatureSet, n_classes: int, arities: dict[int, int], max_bins: int) -> TreeModel:
     ml = as_ml_frame(train, fs, arities, n_classes)
-    dt = DecisionTreeClassifier(impurity="gini", maxDepth=MAX_DEPTH, maxBins=max_bins, seed=MODEL_SEED,
-                                minWeightFractionPerNode=MIN_NODE_SHARE)
+    dt = DecisionTreeClassifier(impurity="gini", maxDepth=MAX_DEPTH, maxBins=max_bins, seed=MODEL_SEED)
     return TreeModel(fs, n_classes, arities, dt.fit(ml))
 
 
@@ -336,6 +331,5 @@ def fit_forest(train: DataFrame, fs: FeatureSet, n_classes: int, arities: dict[i
                max_bins: int) -> ForestModel:
     ml = as_ml_frame(train, fs, arities, n_classes)
     rf = RandomForestClassifier(numTrees=FOREST_TREES, featureSubsetStrategy="auto", impurity="gini",
-                                maxDepth=MAX_DEPTH, maxBins=max_bins, seed=MODEL_SEED,
-                                minWeightFractionPerNode=MIN_NODE_SHARE)
+                                maxDepth=MAX_DEPTH, maxBins=max_bins, seed=MODEL_SEED)
     return ForestModel(fs, n_classes, arities, rf.fit(ml))

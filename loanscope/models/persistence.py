@@ -14,7 +14,7 @@ from pyspark.ml.classification import DecisionTreeClassificationModel
 from pyspark.sql import SparkSession
 
 from loanscope.models.classifiers import TreeModel
-from loanscope.operators.encoding import MAX_COLLECTED_TOKENS, Vocabulary, nominal_arities
+from loanscope.operators.encoding import Vocabulary, nominal_arities
 from loanscope.schema import FEATURE_SETS_BY_NAME, FeatureSet
 
 MODEL_DIR = "model"
@@ -24,17 +24,14 @@ FEATURE_SET_FILE = "feature_set"
 
 def save_tree_scorer(spark: SparkSession, model: TreeModel, vocab: Vocabulary, path: str) -> None:
     model.model.write().overwrite().save(os.path.join(path, MODEL_DIR))
-    vocab.to_frame(spark).coalesce(1).write.mode("overwrite").parquet(os.path.join(path, VOCABULARY_DIR))
+    vocab.frame.write.mode("overwrite").parquet(os.path.join(path, VOCABULARY_DIR))
     spark.createDataFrame([(model.fs.name,)], "feature_set string").coalesce(1).write.mode("overwrite").json(
         os.path.join(path, FEATURE_SET_FILE))
 
 
 def load_tree_scorer(spark: SparkSession, path: str) -> tuple[TreeModel, Vocabulary]:
     """Load a saved tree and its vocabulary with the given session."""
-    table = spark.read.parquet(os.path.join(path, VOCABULARY_DIR))
-    if table.count() > MAX_COLLECTED_TOKENS * 6:
-        raise ValueError("saved vocabulary is larger than any scorer uses")
-    vocab = Vocabulary.from_frame_rows(table.collect())
+    vocab = Vocabulary.of(spark.read.parquet(os.path.join(path, VOCABULARY_DIR)))
     fs_name = spark.read.json(os.path.join(path, FEATURE_SET_FILE)).first()["feature_set"]
     fs: FeatureSet = FEATURE_SETS_BY_NAME[fs_name]
     tree = DecisionTreeClassificationModel.load(os.path.join(path, MODEL_DIR))

@@ -6,41 +6,33 @@ partial (map-side) aggregation, so each task ships at most one row per
 distinct token.  Codes are one-based positions in token order; code 0 stands
 for a blank or unseen token.  The status vocabulary gives the class labels.
 
-Applying a vocabulary: the fitted table is tiny for these columns (a few
-dozen tokens), so after a checked count it is collected once and compiled into
-literal maps that every task evaluates in generated code.  A column whose
-vocabulary exceeds the literal limit is encoded with a join against the
-vocabulary table instead, which adaptive execution broadcasts only when its
-measured size is small.
+A fitted vocabulary is a small stored table, and a column is encoded by a
+join with it on the token.  Spark knows the table's size: it sends a few dozen
+tokens to every task and shuffles only for a vocabulary that doesn't fit there.
+The driver holds no more than the number of tokens per column.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loanscope.functions import is_historical, normalize_token
 from loanscope.schema import (
+    CATEGORY,
     CATEGORY_FEATURES,
     DEFAULT_MAX_BINS,
+    FEATURE_SETS,
     MIXED20,
     PINNED_STATUS_TOKENS,
     STATUS,
     VOCABULARY_COLUMNS,
     FeatureSet,
+    column_kind,
 )
-
-# Largest vocabulary (tokens per column) compiled into a literal map.  Larger
-# ones are applied with a join.
-MAX_LITERAL_TOKENS = 5000
-
-# Largest vocabulary collected to the driver at all.  Trees need the arity of
-# nominal columns on the driver; a larger vocabulary is a data error here.
-MAX_COLLECTED_TOKENS = 200_000
-
+from loanscope.storage import stored
 
 def _unpivot_tokens(df: DataFrame, columns: tuple[str, ...]) -> DataFrame:
     """(column_name, token) for every row and column, as one expression list."""
@@ -88,98 +80,46 @@ def category_cardinality(vocabulary: DataFrame, spark: SparkSession | None = Non
     )
 
 
+CODE_PREFIX = "_code_"
+
+
 @dataclass(frozen=True)
 class Vocabulary:
-    """A fitted vocabulary held on the driver: tokens in code order per column.
+    """A fitted vocabulary: the stored table (column_name, token, code) and the number of tokens per column."""
 
-    ``frame`` is the (column_name, token, code) table it came from; it is used
-    to encode columns too large for a literal map.
-    """
-
-    tokens: dict[str, tuple[str, ...]]
-    frame: DataFrame | None = field(default=None, compare=False, repr=False)
+    frame: DataFrame
+    sizes: dict[str, int]
 
     @classmethod
-    def collect(cls, vocabulary: DataFrame) -> "Vocabulary":
-        """Collect a fitted vocabulary after checking its size.
-
-        The (small) vocabulary table is cached between the size check and the
-        collect, so the loan book is scanned once; it stays cached only when
-        some column is too large for a literal map and will be joined.
-        """
-        vocabulary = vocabulary.persist(StorageLevel.MEMORY_AND_DISK)
-        sizes = {r["column_name"]: r["n"] for r in
-                 vocabulary.groupBy("column_name").agg(F.count(F.lit(1)).alias("n")).collect()}
-        too_big = {c: n for c, n in sizes.items() if n > MAX_COLLECTED_TOKENS}
-        if too_big:
-            vocabulary.unpersist()
-            raise ValueError(f"vocabulary too large to use as categories: {too_big}")
-        by_col: dict[str, list[tuple[int, str]]] = {c: [] for c in VOCABULARY_COLUMNS}
-        for r in vocabulary.collect():
-            by_col.setdefault(r["column_name"], []).append((r["code"], r["token"]))
-        tokens = {c: tuple(t for _, t in sorted(v)) for c, v in by_col.items()}
-        if all(n <= MAX_LITERAL_TOKENS for n in sizes.values()):
-            vocabulary.unpersist()
-        return cls(tokens, vocabulary)
+    def of(cls, frame: DataFrame) -> "Vocabulary":
+        """A vocabulary whose table is already stored."""
+        return cls(frame, {r["column_name"]: r["count"] for r in frame.groupBy("column_name").count().collect()})
 
     @classmethod
-    def fit(cls, canonical: DataFrame) -> "Vocabulary":
-        return cls.collect(category_vocabulary(canonical))
+    def fit(cls, canonical: DataFrame, sets: tuple[FeatureSet, ...] = FEATURE_SETS) -> "Vocabulary":
+        """Fit the status and the category columns that the feature sets use."""
+        return cls.of(stored(category_vocabulary(canonical, (STATUS, *category_columns(sets))), "vocabulary"))
 
     def size(self, column: str) -> int:
-        return len(self.tokens.get(column, ()))
+        return self.sizes.get(column, 0)
 
     @property
     def n_classes(self) -> int:
         return self.size(STATUS)
 
-    def _map(self, column: str) -> Column:
-        toks = self.tokens.get(column, ())
-        if not toks:
-            return F.create_map().cast(f"map<string,int>")
-        return F.create_map(*[x for i, t in enumerate(toks, 1) for x in (F.lit(t), F.lit(i))])
-
-    def is_literal(self, column: str) -> bool:
-        return self.size(column) <= MAX_LITERAL_TOKENS
-
-    def code(self, column: str, raw: Column | str | None = None) -> Column:
-        """One-based code of the raw value's token; 0 when blank or unseen."""
-        raw = F.col(column) if raw is None else (F.col(raw) if isinstance(raw, str) else raw)
-        if not self.is_literal(column):
-            raise ValueError(f"vocabulary of {column} is too large for a literal map; use encode_columns")
-        return F.coalesce(F.try_element_at(self._map(column), normalize_token(raw)), F.lit(0))
-
-    def label(self, status: Column | str = STATUS) -> Column:
-        """Zero-based class of a canonical status as a double; null when the
-        token is blank or unknown."""
-        s = F.col(status) if isinstance(status, str) else status
-        return (F.try_element_at(self._map(STATUS), normalize_token(s)) - 1).cast("double")
-
-    def encode_columns(self, df: DataFrame, columns: tuple[str, ...], prefix: str = "_code_") -> DataFrame:
-        """Add ``<prefix><column>`` code columns, by literal map where the
-        vocabulary is small and by a join on the token otherwise."""
-        out = df.withColumns({f"{prefix}{c}": self.code(c) for c in columns if self.is_literal(c)})
+    def encode_columns(self, df: DataFrame, columns: tuple[str, ...], prefix: str = CODE_PREFIX) -> DataFrame:
+        """Add ``<prefix><column>``: the one-based code of the value's token, 0 when it is blank or unseen."""
         for c in columns:
-            if self.is_literal(c):
-                continue
-            lookup = (self.frame.filter(F.col("column_name") == c)
-                      .select(F.col("token").alias(f"_tok_{c}"), F.col("code").alias(f"_vc_{c}")))
-            out = (out.withColumn(f"_tok_{c}", normalize_token(c))
-                   .join(lookup, f"_tok_{c}", "left")
-                   .withColumn(f"{prefix}{c}", F.coalesce(F.col(f"_vc_{c}"), F.lit(0)))
-                   .drop(f"_tok_{c}", f"_vc_{c}"))
-        return out
-
-    def to_frame(self, spark: SparkSession) -> DataFrame:
-        rows = [(c, t, i) for c, toks in self.tokens.items() for i, t in enumerate(toks, 1)]
-        return spark.createDataFrame(rows, "column_name string, token string, code int")
+            lookup = self.frame.filter(F.col("column_name") == c).select(
+                F.col("token").alias(f"_token_{c}"), F.col("code").alias(f"_found_{c}"))
+            df = (df.join(lookup, normalize_token(c) == F.col(f"_token_{c}"), "left")
+                  .withColumn(f"{prefix}{c}", F.coalesce(f"_found_{c}", F.lit(0))).drop(f"_token_{c}", f"_found_{c}"))
+        return df
 
-    @classmethod
-    def from_frame_rows(cls, rows) -> "Vocabulary":
-        by_col: dict[str, list[tuple[int, str]]] = {c: [] for c in VOCABULARY_COLUMNS}
-        for r in rows:
-            by_col.setdefault(r["column_name"], []).append((r["code"], r["token"]))
-        return cls({c: tuple(t for _, t in sorted(v)) for c, v in by_col.items()})
+
+def category_columns(sets: tuple[FeatureSet, ...]) -> tuple[str, ...]:
+    """The category columns of the feature sets, each once."""
+    return tuple(dict.fromkeys(c for fs in sets for c in fs.columns if column_kind(c) == CATEGORY))
 
 
 def distinct_raw_values(loans: DataFrame, columns: tuple[str, ...]) -> DataFrame:

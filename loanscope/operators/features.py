@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from loanscope.functions import canonical_status, is_current, is_historical, is_issued, is_malformed
 from loanscope.functions import term_months, to_feature_double, zip_prefix
-from loanscope.operators.encoding import Vocabulary
+from loanscope.operators.encoding import CODE_PREFIX, Vocabulary, category_columns
 from loanscope.schema import (
     CATEGORY,
     FEATURE_SETS,
@@ -35,8 +35,6 @@ from loanscope.schema import (
     column_kind,
 )
 
-CODE_PREFIX = "_code_"
-
 
 def split_of(id_col: Column | str = "id", seed: int = SPLIT_SEED, train_percent: int = TRAIN_PERCENT) -> Column:
     """'train' or 'test' from the key alone: the first 8 hex digits of
@@ -48,10 +46,9 @@ def split_of(id_col: Column | str = "id", seed: int = SPLIT_SEED, train_percent:
     return F.when(bucket < train_percent, F.lit("train")).otherwise(F.lit("test"))
 
 
-def converted_value(df: DataFrame, column: str, vocab: Vocabulary | None) -> Column:
+def converted_value(df: DataFrame, column: str) -> Column:
     """The feature value of one source column; null when conversion fails.
-    Category codes need ``vocab`` and the ``_code_`` columns of
-    ``Vocabulary.encode_columns``."""
+    Category columns need the codes of ``with_codes``."""
     kind = column_kind(column)
     if kind == ZIP:
         return zip_prefix(column)
@@ -78,28 +75,24 @@ def _all_present(values: list[Column]) -> Column:
     return cond
 
 
-def _category_columns(sets: tuple[FeatureSet, ...]) -> tuple[str, ...]:
-    seen: list[str] = []
-    for fs in sets:
-        for c in fs.columns:
-            if column_kind(c) == CATEGORY and c not in seen:
-                seen.append(c)
-    return tuple(seen)
+def with_codes(df: DataFrame, vocab: Vocabulary, sets: tuple[FeatureSet, ...], *, with_label: bool = True) -> DataFrame:
+    """Add the category code columns that the given feature sets need, and that of the (canonical) status."""
+    return vocab.encode_columns(df, ((STATUS,) if with_label else ()) + category_columns(sets))
 
 
-def with_codes(df: DataFrame, vocab: Vocabulary, sets: tuple[FeatureSet, ...]) -> DataFrame:
-    """Add the category code columns the given feature sets need."""
-    cats = _category_columns(sets)
-    return vocab.encode_columns(df, cats, CODE_PREFIX) if cats else df
+def label() -> Column:
+    """Zero-based class of a canonical status as a double; null when its token is blank or unknown."""
+    code = F.col(f"{CODE_PREFIX}{STATUS}")
+    return F.when(code > 0, (code - 1).cast("double"))
 
 
-def feature_flags(df: DataFrame, fs: FeatureSet, vocab: Vocabulary, *, with_label: bool = True) -> dict[str, Column]:
+def feature_flags(df: DataFrame, fs: FeatureSet, *, with_label: bool = True) -> dict[str, Column]:
     """Expressions for one feature set over a frame that has its code columns:
     ``features`` (array<double>), ``complete``, ``converts`` and ``usable``."""
-    values = [converted_value(df, c, vocab) for c in fs.columns]
+    values = [converted_value(df, c) for c in fs.columns]
     comp = complete(fs, with_status=with_label)
     converts = comp & _all_present(values)
-    usable = converts & vocab.label(STATUS).isNotNull() if with_label else converts
+    usable = converts & label().isNotNull() if with_label else converts
     return {"features": F.array(*values), "complete": comp, "converts": converts, "usable": usable}
 
 
@@ -118,16 +111,16 @@ def _keep_where(df: DataFrame, cond: Column, out: list[Column]) -> DataFrame:
 def labelled_features(canonical: DataFrame, fs: FeatureSet, vocab: Vocabulary) -> DataFrame:
     """Usable rows of one feature set: id, extracted_at, label, features."""
     coded = with_codes(canonical, vocab, (fs,))
-    f = feature_flags(coded, fs, vocab)
-    return _keep_where(coded, f["usable"], [*[F.col(c) for c in ROW_KEY], vocab.label(STATUS).alias("label"),
+    f = feature_flags(coded, fs)
+    return _keep_where(coded, f["usable"], [*[F.col(c) for c in ROW_KEY], label().alias("label"),
                                             f["features"].alias("features")])
 
 
 def scorable_features(current: DataFrame, fs: FeatureSet, vocab: Vocabulary) -> DataFrame:
     """Running loans that pass a feature set's null and conversion rules,
     encoded with the historical vocabularies: id, extracted_at, features."""
-    coded = with_codes(current, vocab, (fs,))
-    f = feature_flags(coded, fs, vocab, with_label=False)
+    coded = with_codes(current, vocab, (fs,), with_label=False)
+    f = feature_flags(coded, fs, with_label=False)
     extra = [F.col(c) for c in ("grade",) if c in current.columns]
     return _keep_where(coded, f["converts"], [*[F.col(c) for c in ROW_KEY], *extra, f["features"].alias("features")])
 
@@ -148,10 +141,10 @@ def complete_cases(canonical: DataFrame, sets: tuple[FeatureSet, ...] = FEATURE_
 def drop_unparseable(canonical: DataFrame, vocab: Vocabulary, sets: tuple[FeatureSet, ...] = FEATURE_SETS) -> DataFrame:
     """(feature_set, id, extracted_at) for complete rows some conversion of
     which fails."""
-    coded = with_codes(canonical, vocab, sets)
+    coded = with_codes(canonical, vocab, sets, with_label=False)
     flags = {}
     for fs in sets:
-        f = feature_flags(coded, fs, vocab)
+        f = feature_flags(coded, fs)
         flags[fs.name] = f["complete"] & ~f["converts"]
     return _explode_sets(coded, flags)
 
@@ -160,7 +153,7 @@ def usable_rows(canonical: DataFrame, vocab: Vocabulary, sets: tuple[FeatureSet,
                 extra: list[Column] | None = None) -> DataFrame:
     """(feature_set, id, extracted_at, ...) for the usable rows of every set."""
     coded = with_codes(canonical, vocab, sets)
-    flags = {fs.name: feature_flags(coded, fs, vocab)["usable"] for fs in sets}
+    flags = {fs.name: feature_flags(coded, fs)["usable"] for fs in sets}
     return _explode_sets(coded, flags, extra)
 
 
@@ -172,7 +165,7 @@ def train_test_split(canonical: DataFrame, vocab: Vocabulary, sets: tuple[Featur
 def split_class_balance(canonical: DataFrame, vocab: Vocabulary,
                         sets: tuple[FeatureSet, ...] = FEATURE_SETS) -> DataFrame:
     """Rows per (feature_set, split, label) among usable rows."""
-    rows = usable_rows(canonical, vocab, sets, [split_of("id").alias("split"), vocab.label(STATUS).alias("label")])
+    rows = usable_rows(canonical, vocab, sets, [split_of("id").alias("split"), label().alias("label")])
     return rows.groupBy("feature_set", "split", "label").agg(F.count(F.lit(1)).alias("n_rows"))
 
 
@@ -184,7 +177,6 @@ def row_funnel(loans: DataFrame, vocab: Vocabulary, sets: tuple[FeatureSet, ...]
     the mixed20 null and conversion rules).
     """
     s = F.col(STATUS)
-    coded = with_codes(loans, vocab, sets + (MIXED20,))
     hist = is_historical(s)
     train = split_of("id") == "train"
     stages: list[tuple[str, Column]] = [
@@ -195,11 +187,11 @@ def row_funnel(loans: DataFrame, vocab: Vocabulary, sets: tuple[FeatureSet, ...]
         ("current", is_current(s)),
         ("historical", hist),
     ]
-    canon = coded.withColumn(STATUS, F.when(hist, canonical_status(s)).otherwise(s))
-    usable = {fs.name: hist & feature_flags(canon, fs, vocab)["usable"] for fs in sets}
+    canon = with_codes(loans.withColumn(STATUS, F.when(hist, canonical_status(s)).otherwise(s)), vocab, sets + (MIXED20,))
+    usable = {fs.name: hist & feature_flags(canon, fs)["usable"] for fs in sets}
     stages += [(f"usable_{n}", u) for n, u in usable.items()]
     stages += [(f"train_{n}", u & train) for n, u in usable.items()]
-    scorable = feature_flags(canon, MIXED20, vocab, with_label=False)["converts"]
+    scorable = feature_flags(canon, MIXED20, with_label=False)["converts"]
     stages.append(("current_scorable", is_current(s) & scorable))
     counts = canon.agg(*[F.count_if(F.coalesce(cond, F.lit(False))).alias(name) for name, cond in stages])
     return counts.select(F.explode(F.array(*[
@@ -213,13 +205,13 @@ def feature_drop_reasons(canonical: DataFrame, vocab: Vocabulary,
     'unparseable'; a row with several bad columns counts once per column.
     Each column is counted once in a single aggregate and then listed under
     every feature set that uses it."""
-    coded = with_codes(canonical, vocab, sets)
+    coded = with_codes(canonical, vocab, sets, with_label=False)
     columns: list[str] = []
     for fs in sets:
         columns += [c for c in fs.columns if c not in columns]
     aggs = []
     for c in columns:
-        v = converted_value(coded, c, vocab)
+        v = converted_value(coded, c)
         aggs.append(F.count_if(F.col(c).isNull()).alias(f"null__{c}"))
         aggs.append(F.count_if(F.col(c).isNotNull() & v.isNull()).alias(f"unparseable__{c}"))
     counts = coded.agg(*aggs)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from loanscope.functions import normalize_token, parse_numeric, term_months, zip_prefix
 from loanscope.operators import cohorts, encoding, features
-from loanscope.schema import CORE4, MIXED20, NUMERIC13, ROW_KEY, STATUS, VOCABULARY_COLUMNS
+from loanscope.schema import CORE4, FEATURE_SETS, MIXED20, NUMERIC13, ROW_KEY, STATUS, VOCABULARY_COLUMNS, FeatureSet
 from loanscope.sources import read_table
 
 LOANS = "loan_listings"
@@ -19,7 +19,7 @@ def loans(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fitted_vocabulary(spark: SparkSession, folder: str) -> encoding.Vocabulary:
-    """The category vocabularies fitted on the historical cohort, collected after a size check."""
+    """The category vocabularies fitted on the historical cohort."""
     return encoding.Vocabulary.fit(cohorts.canonical_loans(loans(spark, folder)))
 
 
@@ -115,9 +115,10 @@ def complete_cases(spark: SparkSession, folder: str) -> DataFrame:
     return features.complete_cases(cohorts.canonical_loans(loans(spark, folder)))
 
 
-def _with_vocab(spark: SparkSession, folder: str):
+def _with_vocab(spark: SparkSession, folder: str, *sets: FeatureSet):
+    """Canonical loans, and the vocabulary that the feature sets (by default all) need."""
     canonical = cohorts.canonical_loans(loans(spark, folder))
-    return canonical, encoding.Vocabulary.fit(canonical)
+    return canonical, encoding.Vocabulary.fit(canonical, sets or FEATURE_SETS)
 
 
 def drop_unparseable(spark: SparkSession, folder: str) -> DataFrame:
@@ -128,19 +129,19 @@ def drop_unparseable(spark: SparkSession, folder: str) -> DataFrame:
 
 def features_numeric13(spark: SparkSession, folder: str) -> DataFrame:
     """Usable historical rows with label and the 13 numeric features."""
-    canonical, vocab = _with_vocab(spark, folder)
+    canonical, vocab = _with_vocab(spark, folder, NUMERIC13)
     return features.labelled_features(canonical, NUMERIC13, vocab)
 
 
 def features_mixed20(spark: SparkSession, folder: str) -> DataFrame:
     """Usable historical rows with label and the 20 numeric and coded features."""
-    canonical, vocab = _with_vocab(spark, folder)
+    canonical, vocab = _with_vocab(spark, folder, MIXED20)
     return features.labelled_features(canonical, MIXED20, vocab)
 
 
 def features_core4(spark: SparkSession, folder: str) -> DataFrame:
     """Usable historical rows with label and the four core features."""
-    canonical, vocab = _with_vocab(spark, folder)
+    canonical, vocab = _with_vocab(spark, folder, CORE4)
     return features.labelled_features(canonical, CORE4, vocab)
 
 

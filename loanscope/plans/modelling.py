@@ -54,6 +54,10 @@ class PreparedData:
     def test(self, fs: FeatureSet) -> DataFrame:
         return self.labelled(fs).filter(F.col("split") == "test").drop("split")
 
+    def cached_train(self, fs: FeatureSet) -> DataFrame:
+        """The train rows, kept while models fit."""
+        return stable_cache(self.train(fs))
+
     def current(self, fs: FeatureSet) -> DataFrame:
         """Running loans that pass the set's rules: id, extracted_at, grade, features."""
         return features.scorable_features(cohorts.current_cohort(self.book), fs, self.vocab)
@@ -65,7 +69,7 @@ class PreparedData:
         return encoding.max_bins(self.vocab, fs)
 
 
-def _stable_cache(df: DataFrame) -> DataFrame:
+def stable_cache(df: DataFrame) -> DataFrame:
     """Training rows spread evenly over a fixed number of partitions and
     cached.  Round-robin (which Spark makes deterministic by sorting rows
     first) rather than by key, so copies of one loan cannot pile into one
@@ -107,7 +111,7 @@ def fit_many(jobs: list[tuple[PreparedData, FeatureSet, tuple[str, ...]]],
     trains: list[DataFrame] = []
     try:
         for data, fs, _ in jobs:
-            trains.append(_stable_cache(data.train(fs)))
+            trains.append(data.cached_train(fs))
         tasks = [(i, data, fs, m) for i, (data, fs, models) in enumerate(jobs) for m in models]
         with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(tasks)))) as pool:
             futures = {(i, m): pool.submit(_fit_one, data, fs, m, trains[i]) for i, data, fs, m in tasks}

@@ -6,6 +6,7 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass
 from dataclasses import fields as dataclass_fields
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -22,10 +23,12 @@ from loanscope.plans.modelling import (
     fit_many,
     holdout,
     mixed20_tree,
+    predict_all,
+    stable_cache,
 )
 from loanscope.schema import CORE4, FEATURE_SETS, MIXED20, MODELS, ROW_KEY, SPLIT_SEED
 from loanscope.sources.tables import table_path
-from loanscope.storage import job_folder
+from loanscope.storage import job_folder, stored
 
 LOANS = "loan_listings"
 
@@ -90,15 +93,14 @@ def model_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     other = spark.newSession()
     loaded, loaded_vocab = load_tree_scorer(other, path)
 
+    # The same rows encoded with both vocabularies.
     current = cohorts.current_cohort(data.book)
-    coded = features.with_codes(current, data.vocab, (MIXED20,))
-    flags = features.feature_flags(coded, MIXED20, data.vocab, with_label=False)
+    coded = features.with_codes(current, data.vocab, (MIXED20,), with_label=False)
+    flags = features.feature_flags(coded, MIXED20, with_label=False)
     coded = coded.filter(flags["converts"]).withColumn("features", flags["features"])
-    # The same rows encoded with the reloaded vocabulary.
-    recoded = features.with_codes(coded.drop(*[c for c in coded.columns if c.startswith(features.CODE_PREFIX)]),
-                                  loaded_vocab, (MIXED20,))
-    recoded = recoded.withColumn("features_after",
-                                 features.feature_flags(recoded, MIXED20, loaded_vocab, with_label=False)["features"])
+    recoded = features.with_codes(coded.drop(*[c for c in coded.columns if c.startswith(encoding.CODE_PREFIX)]),
+                                  loaded_vocab, (MIXED20,), with_label=False)
+    recoded = recoded.withColumn("features_after", features.feature_flags(recoded, MIXED20, with_label=False)["features"])
     before = tree.predict(recoded.select(*ROW_KEY, "features", "features_after")).withColumnRenamed(
         "prediction", "prediction_before")
     after = loaded.predict(before.withColumnRenamed("features_after", "features")).withColumnRenamed(
@@ -108,7 +110,7 @@ def model_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
 
 def _core4_rows(spark: SparkSession, folder: str) -> DataFrame:
     canonical = cohorts.canonical_loans(loans(spark, folder))
-    vocab = encoding.Vocabulary.fit(canonical)
+    vocab = encoding.Vocabulary.fit(canonical, (CORE4,))
     return features.labelled_features(canonical, CORE4, vocab)
 
 
@@ -148,21 +150,18 @@ def cross_validated_comparison(spark: SparkSession, folder: str, folds: int = CV
     has no precision and counts as F1 0.
     """
     data = PreparedData.from_book(loans(spark, folder))
-    rounds = []
-    for fs in FEATURE_SETS:
-        rows = data.labelled(fs).drop("split").withColumn("fold", fold_of())
-        rounds += [(fs, k, rows, _FoldData(data, rows, k)) for k in range(folds)]
-    fitted_all = fit_many([(fold_data, fs, MODELS) for fs, _, _, fold_data in rounds])
-    parts = []
-    for (fs, k, rows, _), fitted in zip(rounds, fitted_all):
-        held = rows.filter(F.col("fold") == k)
-        for m, model in fitted.items():
-            pred = model.predict(held)
-            parts.append(pred.select(F.lit(fs.name).alias("feature_set"), F.lit(m).alias("model"),
-                                     F.lit(k).alias("fold"), "label", F.col("prediction").cast("double")))
-    preds = parts[0]
-    for p in parts[1:]:
-        preds = preds.unionByName(p)
+    cached = {fs: stable_cache(data.labelled(fs).drop("split").withColumn("fold", fold_of(folds=folds))) for fs in FEATURE_SETS}
+    try:
+        rounds = [(_FoldData(data, rows, k), fs, MODELS) for fs, rows in cached.items() for k in range(folds)]
+        held = [predict_all(fold.held_out(), fs.name, fitted, ["label", "fold"])
+                for (fold, fs, _), fitted in zip(rounds, fit_many(rounds))]
+        return stored(_fold_metrics(reduce(DataFrame.unionByName, held)), "cross_validated_comparison")
+    finally:
+        for rows in cached.values():
+            rows.unpersist()
+
+
+def _fold_metrics(preds: DataFrame) -> DataFrame:
     positive = F.col("label") > evaluation.POSITIVE_ABOVE
     flagged = F.col("prediction") >= LATE_LABEL
     per_fold = preds.groupBy("feature_set", "model", "fold").agg(
@@ -178,12 +177,14 @@ def cross_validated_comparison(spark: SparkSession, folder: str, folds: int = CV
 
 
 class _FoldData(PreparedData):
-    """Training rows of one cross-validation round: every fold but one."""
+    """Training rows of one cross-validation round: every fold but one of the cached rows."""
 
     def __init__(self, data: PreparedData, rows: DataFrame, fold: int):
         self.book, self.vocab, self.canonical = data.book, data.vocab, data.canonical
         self._rows, self._fold = rows, fold
 
-    def train(self, fs):
+    def cached_train(self, fs):
         return self._rows.filter(F.col("fold") != self._fold).drop("fold")
 
+    def held_out(self) -> DataFrame:
+        return self._rows.filter(F.col("fold") == self._fold)

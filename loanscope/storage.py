@@ -11,7 +11,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -46,3 +46,10 @@ def job_folder(spark: SparkSession, job: str, run: str | None = None) -> str:
     state of another; pass the same ``run`` to resume a stopped job.
     """
     return os.path.join(checkpoint_root(spark), "loanscope", job, run or uuid.uuid4().hex)
+
+
+def stored(df: DataFrame, job: str, run: str | None = None) -> DataFrame:
+    """Write ``df`` to a folder of the job and read it back: later plans neither compute it again nor guess its size."""
+    path = job_folder(df.sparkSession, job, run)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -44,6 +44,11 @@ def medium():
     return os.path.join(data_dir(), "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large():
+    return os.path.join(data_dir(), "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def odd():
     return os.path.join(data_dir(), "odd")

@@ -1,29 +1,44 @@
-"""Vocabularies: the literal-map encoding and the join used beyond its size
-limit give the same codes."""
+"""Vocabularies: codes of every size of vocabulary, pinned classes, and columns fitted only where they are used."""
 
 from __future__ import annotations
 
+import pytest
+from pyspark.sql import functions as F
+
 from loanscope.operators import cohorts, encoding, features
 from loanscope.plans import cleaning
-from loanscope.schema import MIXED20
-from loanscope.testing import normalized_rows
-
-
-def test_join_encoding_equals_literal_encoding(spark, odd, monkeypatch):
-    canonical = cohorts.canonical_loans(cleaning.loans(spark, odd))
-    vocab = encoding.Vocabulary.fit(canonical)
-    literal = normalized_rows(features.labelled_features(canonical, MIXED20, vocab).collect())
-    monkeypatch.setattr(encoding, "MAX_LITERAL_TOKENS", 0)
-    assert not vocab.is_literal("grade")
-    joined = normalized_rows(features.labelled_features(canonical, MIXED20, vocab).collect())
-    assert joined == literal and sum(literal.values()) > 0
+from loanscope.schema import CORE4, MIXED20
+
+
+@pytest.mark.parametrize("threshold", ["10MB", "-1"])
+def test_codes_of_a_vocabulary_of_any_size(spark, threshold):
+    # Made-up purposes; -1 stands for a vocabulary too large to be sent to every task.
+    rows = spark.range(30_000).select(F.format_string("P %06d", F.col("id") % 20_000).alias("purpose"))
+    vocab = encoding.Vocabulary.of(encoding.stored(encoding.category_vocabulary(rows, ("purpose",)), "test_vocabulary"))
+    assert vocab.sizes == {"purpose": 20_000}
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    try:
+        values = rows.union(spark.createDataFrame([("p 000007",), ("new",), (" ",), (None,)], "purpose string"))
+        coded = vocab.encode_columns(values, ("purpose",)).groupBy("purpose", "_code_purpose").count().collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+    codes = {r["purpose"]: r["_code_purpose"] for r in coded}
+    assert sum(r["count"] for r in coded) == 30_004 and len(codes) == len(coded)
+    assert codes.pop("p 000007") == 8 and [codes.pop(x) for x in ("new", " ", None)] == [0, 0, 0]
+    assert codes == {f"P {i:06}": i + 1 for i in range(20_000)}
 
 
 def test_status_classes_pin_repaid_and_late(spark, odd):
     vocab = cleaning.fitted_vocabulary(spark, odd)
-    assert vocab.tokens["loan_status"][:2] == ("fullypaid", "late")
-    rest = vocab.tokens["loan_status"][2:]
-    assert list(rest) == sorted(rest)
+    tokens = [r["token"] for r in vocab.frame.filter("column_name = 'loan_status'").orderBy("code").collect()]
+    assert tokens[:2] == ["fullypaid", "late"] and tokens[2:] == sorted(tokens[2:])
+    assert vocab.n_classes == len(tokens)
+
+
+def test_only_columns_in_use_are_fitted(spark, odd):
+    canonical = cohorts.canonical_loans(cleaning.loans(spark, odd))
+    assert set(encoding.Vocabulary.fit(canonical, (CORE4,)).sizes) == {"loan_status"}
 
 
 def test_an_empty_book_gives_zero_counts(spark, small):

@@ -105,8 +105,9 @@ def test_forest_predicts_the_majority_of_its_trees(fitted):
         assert voted[key] == min(c for c, n in counts.items() if n == best)
 
 
-def test_mixed20_tree_beats_the_majority_class(fitted):
-    data, models = fitted
+def test_mixed20_tree_beats_the_majority_class(spark, large):
+    data = PreparedData.from_book(cleaning.loans(spark, large))
+    models = fit_models(data, MIXED20, ("decision_tree",))
     train_labels = [r["label"] for r in data.train(MIXED20).groupBy("label").count().orderBy(F.desc("count")).collect()]
     majority = train_labels[0]
     pred = models["decision_tree"].predict(data.test(MIXED20))
