@@ -321,15 +321,25 @@ def fit_logistic(train: DataFrame, fs: FeatureSet, n_classes: int) -> LogisticMo
         frame.unpersist()
 
 
+def _enough_rows(train: DataFrame, max_bins: int) -> DataFrame:
+    """The rows, each repeated equally often if they are fewer than ``max_bins``.
+
+    Spark refuses categories with more values than there are rows; equal copies of all rows leave every split as it is."""
+    n = train.count()
+    if not 0 < n < max_bins:
+        return train
+    return train.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.lit(-(-max_bins // n))))).drop("_copy")
+
+
 def fit_tree(train: DataFrame, fs: FeatureSet, n_classes: int, arities: dict[int, int], max_bins: int) -> TreeModel:
-    ml = as_ml_frame(train, fs, arities, n_classes)
+    ml = as_ml_frame(_enough_rows(train, max_bins), fs, arities, n_classes)
     dt = DecisionTreeClassifier(impurity="gini", maxDepth=MAX_DEPTH, maxBins=max_bins, seed=MODEL_SEED)
     return TreeModel(fs, n_classes, arities, dt.fit(ml))
 
 
 def fit_forest(train: DataFrame, fs: FeatureSet, n_classes: int, arities: dict[int, int],
                max_bins: int) -> ForestModel:
-    ml = as_ml_frame(train, fs, arities, n_classes)
+    ml = as_ml_frame(_enough_rows(train, max_bins), fs, arities, n_classes)
     rf = RandomForestClassifier(numTrees=FOREST_TREES, featureSubsetStrategy="auto", impurity="gini",
                                 maxDepth=MAX_DEPTH, maxBins=max_bins, seed=MODEL_SEED)
     return ForestModel(fs, n_classes, arities, rf.fit(ml))

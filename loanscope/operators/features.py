@@ -108,11 +108,11 @@ def _keep_where(df: DataFrame, cond: Column, out: list[Column]) -> DataFrame:
     return df.select(F.explode(row).alias("_r")).select("_r.*")
 
 
-def labelled_features(canonical: DataFrame, fs: FeatureSet, vocab: Vocabulary) -> DataFrame:
-    """Usable rows of one feature set: id, extracted_at, label, features."""
+def labelled_features(canonical: DataFrame, fs: FeatureSet, vocab: Vocabulary, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Usable rows of one feature set: id, extracted_at, the columns to ``keep``, label, features."""
     coded = with_codes(canonical, vocab, (fs,))
     f = feature_flags(coded, fs)
-    return _keep_where(coded, f["usable"], [*[F.col(c) for c in ROW_KEY], label().alias("label"),
+    return _keep_where(coded, f["usable"], [*[F.col(c) for c in ROW_KEY + keep], label().alias("label"),
                                             f["features"].alias("features")])
 
 

@@ -9,12 +9,13 @@ from dataclasses import fields as dataclass_fields
 from functools import reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loanscope.models.persistence import load_tree_scorer, save_tree_scorer
 from loanscope.models.segments import assign_segments, fit_segments, segment_profile
 from loanscope.operators import cohorts, encoding, evaluation, features
+from loanscope.operators.history import issue_month
 from loanscope.plans.cleaning import loans
 from loanscope.plans.modelling import (
     LATE_LABEL,
@@ -26,8 +27,8 @@ from loanscope.plans.modelling import (
     predict_all,
     stable_cache,
 )
-from loanscope.schema import CORE4, FEATURE_SETS, MIXED20, MODELS, ROW_KEY, SPLIT_SEED
-from loanscope.sources.tables import table_path
+from loanscope.schema import CORE4, FEATURE_SETS, MIXED20, MODELS, ROW_KEY, SPLIT_SEED, STATUS, STUDY_COLUMNS
+from loanscope.sources.tables import read_text_columns, table_path
 from loanscope.storage import job_folder, stored
 
 LOANS = "loan_listings"
@@ -57,7 +58,11 @@ def run_study(spark: SparkSession, path: str) -> StudyReport:
     """Read, clean, encode three feature sets, split them 70/30 by keyed hash,
     train nine models, evaluate them by threshold on their test rows and
     score running loans with the mixed20 tree."""
-    book = read_loan_book(spark, path)
+    return _study(read_loan_book(spark, path))[0]
+
+
+def _study(book: DataFrame) -> tuple[StudyReport, PreparedData, DataFrame]:
+    """The report, with the prepared data and the predictions of the test rows."""
     data = PreparedData.from_book(book)
     funnel = features.row_funnel(book, data.vocab)
     status = cohorts.status_distribution(data.canonical)
@@ -66,7 +71,7 @@ def run_study(spark: SparkSession, path: str) -> StudyReport:
         "feature_set", "model", "threshold", "recall", "precision", "f1", "half_f1")
     scored = current_predictions(data, fitted[MIXED20.name]["decision_tree"])
     outlook = evaluation.outlook_counts(scored, [], late_label=LATE_LABEL, other_name="n_on_time")
-    return StudyReport(funnel, status, data.vocab.frame, metrics, outlook)
+    return StudyReport(funnel, status, data.vocab.frame, metrics, outlook), data, preds
 
 
 def loan_risk_study(spark: SparkSession, folder: str) -> DataFrame:
@@ -81,6 +86,60 @@ def loan_risk_study(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(os.path.join(target, "metrics"))
 
 
+def csv_loan_study(spark: SparkSession, location: str) -> DataFrame:
+    """The whole study on CSV files of loans that have neither a row key nor an export time.
+
+    Rows are numbered once, when the files are read, and stored with their numbers: so a task that runs again draws the
+    same train and test rows.  Returns one row per feature set and model: n_usable, n_late, n_test, recall and precision.
+    The row counts, the status distribution and the outlook for running loans are written to the job's folder.
+    """
+    rows = read_text_columns(spark, location, (STATUS, *STUDY_COLUMNS))
+    numbered = rows.withColumns({"id": F.monotonically_increasing_id(), "extracted_at": F.lit(None).cast("timestamp")})
+    report, data, preds = _study(stored(numbered, "csv_loan_study_rows"))
+    target = job_folder(spark, "csv_loan_study")
+    for name in ("row_funnel", "status_distribution", "outlook"):
+        getattr(report, name).write.parquet(os.path.join(target, name))
+
+    late, flagged = F.col("label") > evaluation.POSITIVE_ABOVE, F.col("prediction") > evaluation.POSITIVE_ABOVE
+    usable = features.usable_rows(data.canonical, data.vocab, extra=[features.label().alias("label")]).groupBy("feature_set").agg(
+        F.count(F.lit(1)).alias("n_usable"), F.count_if(F.col("label") == LATE_LABEL).alias("n_late"))
+    tested = preds.groupBy("feature_set", "model").agg(
+        F.count(F.lit(1)).alias("n_test"), F.count_if(late & flagged).alias("hits"), F.count_if(late).alias("late"),
+        F.count_if(flagged).alias("flagged"))
+    pairs = spark.createDataFrame([(fs.name, m) for fs in FEATURE_SETS for m in MODELS], "feature_set string, model string")
+    count = lambda name: F.coalesce(name, F.lit(0)).alias(name)
+    return pairs.join(usable, "feature_set", "left").join(tested, ["feature_set", "model"], "left").select(
+        "feature_set", "model", count("n_usable"), count("n_late"), count("n_test"),
+        F.try_divide("hits", "late").alias("recall"), F.try_divide("hits", "flagged").alias("precision"))
+
+
+def out_of_time_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """How the mixed20 tree does on later loans: for every issue year, a tree trained on all earlier years predicts it.
+
+    issue_year, n_train, n_test, n_late, n_predicted_late, n_hits.  The rows are cached once for all years."""
+    data = PreparedData.from_book(loans(spark, folder))
+    year = F.floor(issue_month() / 12).cast("int")
+    rows = stable_cache(features.labelled_features(
+        data.canonical.withColumn("issue_year", year).filter(F.col("issue_year").isNotNull()), MIXED20, data.vocab, ("issue_year",)))
+    try:
+        years = [r[0] for r in rows.select("issue_year").distinct().orderBy("issue_year").collect()]
+        fits = fit_many([(_EarlierYears(data, rows, y), MIXED20, ("decision_tree",)) for y in years[1:]])
+        parts = [fitted["decision_tree"].predict(rows.filter(F.col("issue_year") == y)).select("issue_year", "label", "prediction")
+                 for y, fitted in zip(years[1:], fits)]
+        if not parts:
+            parts = [rows.limit(0).select("issue_year", "label", F.lit(0.0).alias("prediction"))]
+        late, flagged = F.col("label") == LATE_LABEL, F.col("prediction") == LATE_LABEL
+        tested = reduce(DataFrame.unionByName, parts).groupBy("issue_year").agg(
+            F.count(F.lit(1)).alias("n_test"), F.count_if(late).alias("n_late"), F.count_if(flagged).alias("n_predicted_late"),
+            F.count_if(late & flagged).alias("n_hits"))
+        earlier = Window.orderBy("issue_year").rowsBetween(Window.unboundedPreceding, -1)  # one row per year
+        trained = rows.groupBy("issue_year").count().select("issue_year", F.sum("count").over(earlier).alias("n_train"))
+        return stored(trained.join(tested, "issue_year").select("issue_year", "n_train", "n_test", "n_late", "n_predicted_late", "n_hits"),
+                      "out_of_time_backtest")
+    finally:
+        rows.unpersist()
+
+
 def model_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     """Score running loans with the freshly trained mixed20 tree and with the
     same tree and vocabulary after saving them and loading them in a new
@@ -176,6 +235,17 @@ def _fold_metrics(preds: DataFrame) -> DataFrame:
         F.stddev_samp("f1").alias("f1_stddev"))
 
 
+class _EarlierYears(PreparedData):
+    """Training rows of the years before a given one, from cached rows."""
+
+    def __init__(self, data: PreparedData, rows: DataFrame, year: int):
+        self.book, self.vocab, self.canonical = data.book, data.vocab, data.canonical
+        self._rows, self._year = rows, year
+
+    def cached_train(self, fs):
+        return self._rows.filter(F.col("issue_year") < self._year).drop("issue_year")
+
+
 class _FoldData(PreparedData):
     """Training rows of one cross-validation round: every fold but one of the cached rows."""
 

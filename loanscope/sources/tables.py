@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def table_path(folder: str, name: str) -> str:
@@ -33,3 +35,17 @@ def read_loan_csv(spark: SparkSession, path: str, *, schema=None, **options) ->
     else:
         reader = reader.option("inferSchema", True)
     return reader.options(**options).csv(path)
+
+
+def read_text_columns(spark: SparkSession, location: str, columns: tuple[str, ...]) -> DataFrame:
+    """The named columns of CSV files with a header, as text; an empty field is null.
+
+    Quoted fields may hold commas, doubled quotes and line breaks.  Other columns are ignored.  All files must have the
+    same header.  A missing location or column is an error that names it."""
+    try:
+        rows = spark.read.options(header=True, enforceSchema=False, multiLine=True, escape='"').csv(location)
+    except AnalysisException as err:
+        raise FileNotFoundError(f"no CSV files found at {location}") from err
+    if missing := [c for c in columns if c not in rows.columns]:
+        raise ValueError(f"columns missing in {location}: {', '.join(missing)}")
+    return rows.select(*[F.when(F.col(c) != "", F.col(c)).alias(c) for c in columns])
