@@ -14,6 +14,7 @@ from __future__ import annotations
 import json
 import os
 import unicodedata
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
@@ -25,6 +26,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loanscope.llm.slices import text_slices
 from loanscope.sources import read_table
 
 #: Stands for the end-of-word suffix inside keys; other characters are bytes.
@@ -35,9 +37,13 @@ BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 #: Python's ``split`` takes these control characters for white space, Unicode does not.
 NOT_SPACES = "\x1c\x1d\x1e\x1f"
-#: Distinct pieces and words whose tokens a worker remembers, and pairs of tokens in its compatibility table.
-REMEMBERED_PIECES = 1 << 17
-REMEMBERED_PAIRS = 1 << 19
+#: Distinct words and pieces whose tokens a worker remembers, up to this length, and pairs of tokens in its
+#: compatibility table.
+REMEMBERED_WORDS, REMEMBERED_PIECES, REMEMBERED_CHARS = 1 << 17, 1 << 15, 64
+REMEMBERED_PAIRS = 1 << 18
+#: Characters split into words at a time.
+CHUNK = 1 << 20
+SPACE = regex.compile(r"\s")
 
 
 def byte_of_symbol() -> dict[str, int]:
@@ -90,8 +96,8 @@ class Encoder:
         self.special = {x["content"]: x["id"] for x in spec["added_tokens"]}
         marked = "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True)))
         self.specials = regex.compile(f"({marked})") if marked else None
-        self.encode_piece = lru_cache(REMEMBERED_PIECES)(self._encode_piece)
-        self.encode_word = lru_cache(REMEMBERED_PIECES)(self._encode_word)
+        self.known_piece = lru_cache(REMEMBERED_PIECES)(self._encode_piece)
+        self.known_word = lru_cache(REMEMBERED_WORDS)(self._encode_word)
 
     def merge(self, key: str) -> list[str]:
         """Apply the merge rules one by one; for short keys only."""
@@ -132,12 +138,28 @@ class Encoder:
                 left, token = out[-1] if out else -1, shorter[last]
         return tuple(out)
 
+    def encode_piece(self, piece: str) -> tuple[int, ...]:
+        return self.known_piece(piece) if len(piece) <= REMEMBERED_CHARS else self._encode_piece(piece)
+
     def _encode_word(self, word: str) -> tuple[int, ...]:
         return tuple(chain.from_iterable(map(self.encode_piece, self.pieces(word))))
 
-    def encode(self, text: str) -> list[int]:
+    def encode_words(self, text: str) -> Iterator[tuple[int, ...]]:
+        """Tokens of each word, a stretch of the text at a time."""
+        start = 0
+        while start < len(text):
+            border = SPACE.search(text, start + CHUNK)
+            end = border.start() if border else len(text)
+            words = text[start:end].split()
+            start = end
+            if len(max(words, key=len, default="")) <= REMEMBERED_CHARS:
+                yield from map(self.known_word, words)
+            else:
+                yield from (self.known_word(x) if len(x) <= REMEMBERED_CHARS else self._encode_word(x) for x in words)
+
+    def encode(self, text: str) -> array:
         """Token ids of a text; special strings give their special tokens."""
-        out: list[int] = []
+        out = array("i")
         for i, part in enumerate(self.specials.split(text) if self.specials else [text]):
             if i % 2:
                 out.append(self.special[part])
@@ -151,7 +173,7 @@ class Encoder:
             if self.lower:  # letter by letter: a capital sigma never becomes a final one
                 part = part.replace("Σ", "σ").lower()
             if by_words:
-                out.extend(chain.from_iterable(map(self.encode_word, part.split())))
+                out.extend(chain.from_iterable(self.encode_words(part)))
             else:
                 out.extend(chain.from_iterable(map(self.encode_piece, self.pieces(part))))
         return out
@@ -193,13 +215,6 @@ def decoder(spec: str) -> Decoder:
     return Decoder(spec)
 
 
-def in_slices(batches: Iterator[pa.RecordBatch], rows: int = 256) -> Iterator[pa.RecordBatch]:
-    """Smaller batches, so that few texts are Python objects at a time."""
-    for batch in batches:
-        for start in range(0, batch.num_rows, rows):
-            yield batch.slice(start, rows)
-
-
 def read_spec(path: str) -> str:
     with open(path, encoding="utf-8") as file:
         return file.read()
@@ -212,7 +227,7 @@ def encode_texts(df: DataFrame, key: str, spec: str, text: str = "text") -> Data
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = encoder(shared.value)
-        for batch in in_slices(batches):
+        for batch in text_slices(batches):
             each = [np.array(own.encode(x or ""), np.int32) for x in batch.column(1).to_pylist()]
             ends = np.cumsum([0, *map(len, each)], dtype=np.int32)
             ids = pa.ListArray.from_arrays(ends, np.concatenate(each))
@@ -229,7 +244,7 @@ def decode_ids(df: DataFrame, key: str, spec: str, ids: str = "ids") -> DataFram
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = decoder(shared.value)
-        for batch in in_slices(batches):
+        for batch in text_slices(batches):
             column = batch.column(1)
             flat, ends = column.flatten().to_numpy(zero_copy_only=False), np.cumsum(column.value_lengths().fill_null(0))
             texts = [own.decode(flat[a:b]) for a, b in zip([0, *ends[:-1]], ends)]

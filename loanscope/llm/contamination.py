@@ -10,7 +10,9 @@ The filter loses no copy within the budget.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from uuid import uuid4
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -53,9 +55,15 @@ class Items:
     """An index from q-grams to places in benchmark items."""
 
     def __init__(self, rows: list[tuple]) -> None:
-        texts = [(key, code_points(plain(text))) for key, text in rows]
-        texts = [(key, text) for key, text in texts if len(text) >= Q]
-        self.keys, self.texts = [k for k, _ in texts], [t for _, t in texts]
+        texts = [(key, plain(text)) for key, text in rows]
+        short = [(key, text) for key, text in texts if 0 < len(text) < Q]
+        texts = [(key, code_points(text)) for key, text in texts if len(text) >= Q]
+        self.keys, self.texts = [k for k, _ in texts + short], [t for _, t in texts]
+        # Items too short for a q-gram have no edits to spend: they are found as they are.
+        self.short = ahocorasick.Automaton()
+        for item, (_, text) in enumerate(short, len(texts)):
+            self.short.add_word(text, (len(text), [*self.short.get(text, (0, []))[1], item]))
+        self.short.make_automaton()
         sizes = np.array([len(t) for t in self.texts], np.int64)
         # A budget that leaves at least one q-gram to be shared.
         self.budget = np.minimum((EDIT_SHARE * sizes).astype(np.int64), (sizes - Q) // Q)
@@ -94,13 +102,26 @@ class Items:
         order = np.lexsort((-hits[good], item[good]))
         return [(int(i), int(b * (self.budget[i] + 1) - self.longest)) for i, b in zip(item[good][order], band[good][order])]
 
-    def align(self, text: np.ndarray, item: int, diagonal: int) -> tuple[int, int] | None:
-        """End and edits of the best copy of an item that starts within a band of two widths, if within the budget."""
+    def short_items(self, text: str) -> dict[int, int]:
+        """End of the first place where each short item stands as whole words."""
+        found: dict[int, int] = {}
+        for last, (size, items) in self.short.iter(text) if len(self.short) else ():
+            before, after = text[max(last - size, 0):last - size + 1], text[last + 1:last + 2]
+            if not before.isalnum() and not after.isalnum():
+                for item in items:
+                    found.setdefault(item, last + 1)
+        return found
+
+    def align(self, text: np.ndarray, item: int, diagonal: int, begin: int, end: int) -> tuple[int, int] | None:
+        """End and edits of the best copy of an item that starts within a band of two widths, if within the budget.
+        Only ``text`` from ``begin`` to ``end`` counts: a copy can't go on in the next document."""
         pattern, budget = self.texts[item], int(self.budget[item])
         width = 2 * (budget + 1) + 2 * budget
         low = diagonal - budget
         padded = np.full(len(pattern) + width, 0xFFFFFFFF, np.uint32)
-        a, b = max(low, 0), min(low + len(padded), len(text))
+        a, b = max(low, begin, 0), min(low + len(padded), end, len(text))
+        if a >= b:
+            return None
         padded[a - low:b - low] = text[a:b]
         # cost[k]: edits of the pattern so far against the text that ends on diagonal low + k.
         steps = np.arange(width)
@@ -112,7 +133,7 @@ class Items:
             if cost.min() > budget:
                 return None
         best = int(cost.argmin())
-        return low + len(pattern) + best, int(cost[best])
+        return min(low + len(pattern) + best, end), int(cost[best])
 
 
 def find_items(df: DataFrame, key: str, items: DataFrame, item_key: str, text: str = "text",
@@ -120,9 +141,9 @@ def find_items(df: DataFrame, key: str, items: DataFrame, item_key: str, text: s
     """One row per document and benchmark item found in it: ``key``, ``item_key``, ``end`` (place in the normalised
     text where the copy ends) and ``edits``.
 
-    Texts are compared in lower case with single spaces.  Items with fewer
-    than eight characters are left out; null texts hold nothing and match
-    nothing.  The items travel to the documents in blocks of bounded size, so
+    Texts are compared in lower case with single spaces.  An item with fewer
+    than eight characters must stand in the text exactly, as whole words.
+    Null and blank texts hold nothing and match nothing.  The items travel to the documents in blocks of bounded size, so
     documents are never shuffled.  Repeated rows of either table count once.
     """
     spark = df.sparkSession
@@ -135,10 +156,10 @@ def find_items(df: DataFrame, key: str, items: DataFrame, item_key: str, text: s
     result = None
     for block in range(blocks):
         chosen = items.filter(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).distinct().collect()
-        shared = spark.sparkContext.broadcast([tuple(r) for r in chosen])
+        shared, name = spark.sparkContext.broadcast([tuple(r) for r in chosen]), uuid4().hex
 
-        def search(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            own = Items(shared.value)
+        def search(batches: Iterator[pa.RecordBatch], shared=shared, name=name) -> Iterator[pa.RecordBatch]:
+            own = _index(name, shared.value)
             for batch in by_size(batches, 1):
                 found = _search(own, batch.column(1).to_pylist())
                 columns = list(zip(*found)) or [()] * 4
@@ -167,10 +188,23 @@ def _search(items: Items, texts: list[str | None]) -> list[tuple[int, int, int,
             row = int(np.searchsorted(starts, middle, "right")) - 1
             if found.get((row, item), (0, 1))[1] == 0:
                 continue
-            copy = items.align(window, item, diagonal)
+            begin = int(starts[row]) - start
+            copy = items.align(window, item, diagonal, begin, begin + len(texts[row]))
             if copy and copy[1] < found.get((row, item), (0, 1 << 30))[1]:
                 found[row, item] = (int(start + copy[0] - starts[row]), copy[1])
-    return [(row, item, end, edits) for (row, item), (end, edits) in found.items()]
+    short = [(row, item, end, 0) for row, text in enumerate(texts) for item, end in items.short_items(text).items()]
+    return short + [(row, item, end, edits) for (row, item), (end, edits) in found.items()]
+
+
+_INDEX: dict[str, Items] = {}
+
+
+def _index(name: str, rows: list[tuple]) -> Items:
+    """The index of a block of items; a worker builds it once for all its tasks."""
+    if name not in _INDEX:
+        _INDEX.clear()
+        _INDEX[name] = Items(rows)
+    return _INDEX[name]
 
 
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loanscope.llm.slices import text_slices
 from loanscope.sources import read_table
 
 #: Comment; tag with its attributes; other declaration.  An unfinished tag runs to the end, as in browsers.
@@ -27,12 +28,12 @@ ATTRIBUTE = re.compile(
     r"([^\s/][^\s/=]*+)(?:\s*+=\s*+(?:\"([^\"]*+)(?:\"|\Z)|'([^']*+)(?:'|\Z)|([^\s\"'][^\s]*+)))?")
 #: Parts of a style in which a colon or semicolon separates nothing.
 STYLE_TEXT = re.compile(r"/\*.*?(?:\*/|\Z)|\"[^\"]*+\"|'[^']*+'", re.S)
-SPAN = re.compile(r"\s*(\d{1,4})")
+SPAN = re.compile(r"\s*(\d{1,5})")
 BLANKS = re.compile(r"[ \t\n\r\f]+")
 
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 RAW = set("iframe noembed noframes script style textarea title xmp".split())
-UNSEEN = set("area base col datalist embed head iframe img input link meta noembed noframes noscript object param "
+UNSEEN = set("area base col datalist embed head iframe img link meta noembed noframes noscript object param "
              "script source style template title track video audio canvas annotation annotation-xml".split())
 #: Elements in which a tag may close itself.
 FOREIGN = {"svg", "math"}
@@ -58,8 +59,11 @@ IMPLIED_ENDS = (
 
 #: Deeper elements become siblings, so their text is kept and recursion stays shallow.
 MAX_DEPTH = 200
-#: Longer cells don't widen their column, so padding stays in proportion to the text.
-MAX_COLUMN = 60
+#: A column is as wide as its longest cell, unless that takes this many times more blanks than the column has text.
+PADDING = 8
+#: Input fields that show their value or, without one, a hint; buttons show their label.
+TEXT_FIELDS = set("date datetime-local email month number search tel text time url week".split())
+BUTTONS = {"submit": "Submit", "reset": "Reset", "button": ""}
 
 
 def read_attributes(source: str) -> dict[str, str]:
@@ -131,11 +135,20 @@ class Layout:
         self.lines: list[str] = []
         self.inline: list[str] = []
         self.indent, self.bullet, self.gap = 0, "", 0
+        self.shown, self.preformatted = True, 0
+
+    def text(self, text: str) -> None:
+        if self.shown:
+            self.inline.append(text)
 
     def end_line(self) -> None:
-        text = BLANKS.sub(" ", "".join(self.inline)).strip(" ")
+        text = "".join(self.inline)
         self.inline.clear()
-        if text:
+        if self.preformatted:
+            lines = text.strip("\n").split("\n") if text.strip() else []
+            for line in lines:
+                self.write(line.rstrip())
+        elif text := BLANKS.sub(" ", text).strip(" "):
             self.write(text)
 
     def write(self, line: str) -> None:
@@ -151,21 +164,46 @@ class Layout:
 
 
 def is_hidden(name: str, attributes: dict[str, str]) -> bool:
+    """Whether an element is not laid out, with all that is in it."""
     if name in UNSEEN or "hidden" in attributes or name == "dialog" and "open" not in attributes:
         return True
-    style = read_style(attributes["style"]) if "style" in attributes else {}
-    return style.get("display") == "none" or style.get("visibility") == "hidden"
+    return "style" in attributes and read_style(attributes["style"]).get("display") == "none"
+
+
+def is_shown(attributes: dict[str, str], inherited: bool) -> bool:
+    """Whether an element's own text can be seen; elements inside may say otherwise."""
+    value = read_style(attributes["style"]).get("visibility") if "style" in attributes else None
+    return inherited if value in (None, "inherit") else value not in ("hidden", "collapse")
 
 
 def render(element: list, out: Layout) -> None:
     """Write the visible text of an element."""
-    name, attributes, children = element
-    if is_hidden(name, attributes):
+    if is_hidden(*element[:2]):
         return
+    before, out.shown = out.shown, is_shown(element[1], out.shown)
+    render_shown(element, out)
+    out.shown = before
+
+
+def input_text(attributes: dict[str, str]) -> str:
+    kind = attributes.get("type", "text").lower()
+    if kind in BUTTONS:
+        return attributes.get("value", BUTTONS[kind])
+    return attributes.get("value") or attributes.get("placeholder", "") if kind in TEXT_FIELDS else ""
+
+
+def render_shown(element: list, out: Layout) -> None:
+    name, attributes, children = element
     if name == "br":
-        if out.inline:
+        if out.preformatted:
+            out.inline.append("\n")
+        elif out.inline:
             out.end_line()
         return
+    if name == "input":
+        if text := input_text(attributes):
+            out.text(f" {text} ")
+        return
     if name == "svg":
         render_drawing(element, out)
         return
@@ -182,22 +220,13 @@ def render(element: list, out: Layout) -> None:
     gap = 2 if name in PARAGRAPHS and not (name in ("ul", "ol") and out.indent) else 1 if name in BLOCKS else 0
     if gap:
         out.block(gap)
-    if name == "pre":
-        inner = Layout()
-        for child in children:
-            inner.inline.append(child) if isinstance(child, str) else render(child, inner)
-        for line in "".join(inner.inline).strip("\n").split("\n"):
-            out.write(line.rstrip())
-        for line in inner.lines:
-            out.write(line)
-        out.block(gap)
-        return
+    out.preformatted += name == "pre"
     closed = name == "details" and "open" not in attributes
     number = 0
     for child in children:
         if isinstance(child, str):
             if not closed:
-                out.inline.append(child)
+                out.text(child)
         elif child[0] == "li" and not is_hidden(*child[:2]):
             number += 1
             out.block(1)
@@ -213,6 +242,19 @@ def render(element: list, out: Layout) -> None:
             render(child, out)
     if gap:
         out.block(gap)
+    out.preformatted -= name == "pre"
+
+
+def column_width(sizes: list[int]) -> int:
+    """Width of a column with cells of these sizes."""
+    sizes, total = sorted(sizes), sum(sizes)
+    below = total
+    for count in range(len(sizes), 0, -1):
+        width = sizes[count - 1]
+        if width * count - below <= PADDING * total:
+            return width
+        below -= width
+    return 0
 
 
 def render_drawing(element: list, out: Layout) -> None:
@@ -261,18 +303,21 @@ def render_choice(select: list, out: Layout) -> None:
 def render_table(table: list, out: Layout) -> None:
     """Rows as lines, cells padded so that columns align."""
     rows: list[list[tuple[int, str]]] = []
+    below: dict[int, int] = {}  # rows that a cell from above still takes in a column
     waiting = list(reversed(table[2]))
     while waiting:
         part = waiting.pop()
         if isinstance(part, str):
             if part.strip():
-                out.inline.append(part)
+                out.text(part)
         elif is_hidden(*part[:2]):
             continue
         elif part[0] in ROW_GROUPS:
             waiting.extend(reversed(part[2]))
         elif part[0] == "tr" or part[0] in CELLS:
             row, column = [], 0
+            taken, below = below, {c: n - 1 for c, n in below.items() if n > 1}
+            shown = is_shown(part[1], out.shown) if part[0] == "tr" else out.shown
             for cell in part[2] if part[0] == "tr" else [part]:
                 if isinstance(cell, str):
                     if not cell.strip():
@@ -281,24 +326,37 @@ def render_table(table: list, out: Layout) -> None:
                 if is_hidden(*cell[:2]):
                     continue
                 inner = Layout()
+                inner.shown = is_shown(cell[1], shown)
                 render(["div", {}, cell[2]] if cell[0] in CELLS else cell, inner)
                 inner.end_line()
+                while column in taken:
+                    column += 1
                 row.append((column, " / ".join(x for x in inner.lines if x)))
-                span = SPAN.match(cell[1].get("colspan", ""))
-                column += max(1, min(1000, int(span[1]))) if span else 1
+                wide, high = (SPAN.match(cell[1].get(x, "")) for x in ("colspan", "rowspan"))
+                wide, high = max(1, min(1000, int(wide[1]))) if wide else 1, int(high[1]) if high else 1
+                if high != 1:  # 0 reaches to the end
+                    below |= dict.fromkeys(range(column, column + wide), high - 1 if high else 1 << 30)
+                column += wide
             rows.append(row)
         else:
             render(part, out)
             out.end_line()
     out.end_line()
-    widths: dict[int, int] = {}
+    sizes: dict[int, list[int]] = {}
     for row in rows:
         for column, text in row:
-            if len(text) <= MAX_COLUMN:
-                widths[column] = max(widths.get(column, 0), len(text))
+            sizes.setdefault(column, []).append(len(text))
+    offsets, offset = {}, 0
+    for column in sorted(sizes):
+        offsets[column] = offset
+        if width := column_width(sizes[column]):
+            offset += width + 2
     for row in rows:
-        line = "  ".join(text.ljust(widths.get(column, 0)) for column, text in row).rstrip()
-        if line:
+        line = ""
+        for column, text in row:
+            if text:
+                line = (line + "  " * bool(line)).ljust(offsets[column]) + text
+        if line := line.rstrip():
             out.write(line)
 
 
@@ -310,16 +368,19 @@ def visible_text(html: str | None) -> str:
     return "\n".join(out.lines)
 
 
-def extract_pages(df: DataFrame, key: str, html: str = "html") -> DataFrame:
-    """One row per page: ``key`` and ``text``."""
-    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = pa.array([visible_text(x) for x in batch.column(1).to_pylist()], pa.string())
-            yield pa.RecordBatch.from_arrays([batch.column(0), texts], ["page", "text"])
+def extract_pages(df: DataFrame, key: str, html: str = "html", keep: tuple[str, ...] = ()) -> DataFrame:
+    """One row per page: ``key``, the columns to ``keep``, and ``text``.
 
-    pages = df.select(F.col(key).alias("page"), F.col(html).cast("string").alias("html"))
-    kind = pages.schema["page"].dataType.simpleString()
-    return pages.mapInArrow(extract, f"page {kind}, text string").withColumnRenamed("page", key)
+    Null and blank pages have an empty text; repeated rows keep their rows."""
+    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, 0):
+            texts = pa.array([visible_text(x) for x in batch.column(0).to_pylist()], pa.string())
+            yield pa.RecordBatch.from_arrays([*batch.columns[1:], texts], [*batch.schema.names[1:], "text"])
+
+    pages = df.select(F.col(html).cast("string").alias("html"), F.col(key).alias("page"), *[F.col(c).alias(f"kept_{c}") for c in keep])
+    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pages.schema.fields[1:])
+    found = pages.mapInArrow(extract, f"{fields}, text string")
+    return found.withColumnsRenamed({"page": key} | {f"kept_{c}": c for c in keep})
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:

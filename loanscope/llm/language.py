@@ -17,8 +17,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loanscope.llm.html import extract_pages
 from loanscope.llm.shingles import FOLDED, by_size, utf8
 from loanscope.llm.stored import stored
+from loanscope.llm.urls import url_host
 from loanscope.sources import read_table
 
 LANGUAGES = ("en", "es", "fr", "de")
@@ -37,20 +39,35 @@ DECLARED_RIGHT, SUFFIX_RIGHT = 0.9, 0.7
 #: Documents' worth of trust in the broader prior: of a suffix in the corpus, of a host in its suffix.
 PRIOR_WEIGHT = 20
 
+#: The language that a page's first tag declares.
+MARKUP_LANGUAGE = r"""(?i)<html\b[^>]*?\slang\s*=\s*["']?([a-z]+)"""
+#: Bytes of text scored at a time; each needs some 130 bytes of memory meanwhile.
+PART_BYTES = 1 << 18
+
 #: Bytes as the model sees them: letters in lower case, everything else in ASCII a space.
 SEEN = FOLDED.astype(np.uint32)
 SEEN[[b for b in range(128) if not 97 <= FOLDED[b] <= 122]] = 32
 
 
-def _trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Table places of all byte trigrams that hold a letter, with a mark for those that count, and text offsets."""
+def _parts(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Bytes and offsets of the texts.  One long text comes in parts, which share the two bytes that complete a trigram."""
     data, ends = utf8(texts)
+    if len(texts) != 1:
+        yield data, ends
+    else:
+        for start in range(0, max(len(data) - 2, 1), PART_BYTES):
+            part = data[start:start + PART_BYTES + 2]
+            yield part, np.array([0, len(part)])
+
+
+def _trigrams(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Table places of all byte trigrams, with a mark for those that hold a letter and lie within a text."""
     seen = np.r_[SEEN[data], np.uint32([32, 32])]
     whole = seen[:-2] | seen[1:-1] << np.uint32(8) | seen[2:] << np.uint32(16)
     counts = (seen[1:-1] != 32) & ((seen[:-2] != 32) | (seen[2:] != 32))
     for back in (1, 2):  # trigrams that reach into the next text
         counts[np.maximum(ends[1:] - back, 0)[ends[1:] > 0]] = False
-    return (whole * np.uint32(2654435761)) >> np.uint32(32 - TABLE_BITS), counts, ends
+    return (whole * np.uint32(2654435761)) >> np.uint32(32 - TABLE_BITS), counts
 
 
 def train(df: DataFrame, text: str, label: str, languages: tuple[str, ...] = LANGUAGES,
@@ -63,10 +80,11 @@ def train(df: DataFrame, text: str, label: str, languages: tuple[str, ...] = LAN
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = np.zeros((len(languages), 1 << TABLE_BITS), np.int64)
-        for batch in by_size(batches, 0):
-            places, counts, ends = _trigrams(batch.column(0))
-            owner = np.repeat([languages.index(x) for x in batch.column(1).to_pylist()], np.diff(ends))
-            np.add.at(table, (owner[counts], places[counts]), 1)
+        for batch in by_size(batches, 0, PART_BYTES):
+            own = [languages.index(x) for x in batch.column(1).to_pylist()]
+            for data, ends in _parts(batch.column(0)):
+                places, counts = _trigrams(data, ends)
+                np.add.at(table, (np.repeat(own, np.diff(ends))[counts], places[counts]), 1)
         language, place = np.nonzero(table)
         yield pa.RecordBatch.from_arrays([pa.array(language, pa.int32()), pa.array(place, pa.int32()),
                                           pa.array(table[language, place])], ["language", "place", "n"])
@@ -101,11 +119,13 @@ def identify_languages(df: DataFrame, key: str, text: str = "text", declared: st
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = np.c_[shared.value, np.full(len(shared.value), log(OTHER_TRIGRAM), np.float32)]
-        for batch in by_size(batches, 3):
-            places, counts, ends = _trigrams(batch.column(3))
-            totals = np.zeros((len(counts) + 1, n + 2))
-            np.cumsum(np.c_[table[places], np.ones(len(places))] * counts[:, None], axis=0, out=totals[1:])
-            sums = totals[ends[1:]] - totals[ends[:-1]]
+        for batch in by_size(batches, 3, PART_BYTES):
+            sums = np.zeros((batch.num_rows, n + 2))
+            for data, ends in _parts(batch.column(3)):
+                places, counts = _trigrams(data, ends)
+                totals = np.zeros((len(counts) + 1, n + 2))
+                np.cumsum(np.c_[table[places], np.ones(len(places))] * counts[:, None], axis=0, out=totals[1:])
+                sums += totals[ends[1:]] - totals[ends[:-1]]
             seen = np.maximum(sums[:, -1:], 1)
             scores = sums[:, :-1] * (np.minimum(seen, INDEPENDENT_TRIGRAMS) / seen)
             yield pa.RecordBatch.from_arrays(
@@ -156,3 +176,10 @@ def identify_languages(df: DataFrame, key: str, text: str = "text", declared: st
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The language of every document, from its text, its declared language and its source."""
     return identify_languages(read_table(spark, folder, "documents"), "doc_id", declared="lang", host="source")
+
+
+def page_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every web page, from its visible text, the language its markup declares, and its address."""
+    pages = read_table(spark, folder, "pages").select(
+        "page_id", "html", F.regexp_extract(F.coalesce("html", F.lit("")), MARKUP_LANGUAGE, 1).alias("declared"), url_host(F.col("url")).alias("host"))
+    return identify_languages(extract_pages(pages, "page_id", keep=("declared", "host")), "page_id", declared="declared", host="host")

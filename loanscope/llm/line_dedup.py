@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanscope.llm.bpe import in_slices
+from loanscope.llm.slices import text_slices
 from loanscope.llm.stored import stored
 from loanscope.sources import read_table
 
@@ -34,7 +34,7 @@ def line_digests(df: DataFrame, key: str, text: str = "text", min_chars: int = 2
     A line counts without white space at its ends and with A-Z in lower case.
     """
     def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_slices(batches):
+        for batch in text_slices(batches):
             found, rows, lines = [], [], []
             for row, value in enumerate(batch.column(1).cast(pa.binary()).to_pylist()):
                 for number, line in enumerate((value or b"").split(b"\n")):
@@ -140,12 +140,12 @@ def keep_bitmaps(df: DataFrame, key: str, text: str = "text", min_chars: int = 2
 def apply_bitmaps(df: DataFrame, bitmaps: DataFrame, key: str, text: str = "text") -> DataFrame:
     """``df`` with ``text`` reduced to its kept lines, and ``n_lines`` (before) and ``n_dropped``.
 
-    Every row stays; one that loses all its lines, and a null text, become empty.
+    Every row stays; one that loses all its lines, and a null text, become empty.  Columns of ``df`` that are called
+    ``n_lines`` or ``n_dropped`` are replaced.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_slices(batches):
+        for batch in text_slices(batches, at):
             texts, totals, losses = [], [], []
-            at = batch.schema.get_field_index(text)
             for value, packed in zip(batch.column(at).to_pylist(), batch.column(batch.num_columns - 1).to_pylist()):
                 lines = (value or "").split("\n")
                 totals.append(len(lines))
@@ -159,6 +159,7 @@ def apply_bitmaps(df: DataFrame, bitmaps: DataFrame, key: str, text: str = "text
             yield pa.RecordBatch.from_arrays(columns, [*batch.schema.names[:-1], "n_lines", "n_dropped"])
 
     plain = df.drop("n_lines", "n_dropped", "_bitmap")
+    at = plain.columns.index(text)
     joined = plain.join(bitmaps.select(key, F.col("bitmap").alias("_bitmap")).hint("shuffle_hash"), key, "left").select(*plain.columns, "_bitmap")
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in plain.schema)
     return joined.mapInArrow(cut, f"{fields}, n_lines bigint, n_dropped bigint")

@@ -9,8 +9,8 @@ large at the last level is so alike that it counts as one group.  Independent
 trees repeat this until the wanted recall is reached; a pair parts more often
 on a longer way, so deeper levels have more trees.
 
-A crowd of documents that are nearly the same would fill nodes at every level
-of every tree.  So before the trees, documents very close to one member of
+A crowd of documents that resemble each other would fill nodes at every level
+of every tree.  So before the trees, documents close to one member of
 their crowd are linked to it and go on in its name.  They still take their own
 paths, but a node holds the crowd once.  Whatever is similar to one of them is
 at most a little further from that member, so a crowd is compared with as much
@@ -46,13 +46,15 @@ SKETCH = 64
 #: share, it is missed once in some 30,000 cases at each level.
 TREES = {3: 12, 6: 22, 9: 36}
 #: Nodes up to this size are compared exhaustively.
-SMALL_NODE = 64
+SMALL_NODE = 256
 #: Sketches agree within four standard deviations of the similarity.
 SKETCH_SLACK = 0.2
-#: Agreement with a crowd's chosen member, in sketch and size, at which a document goes on in its name, and the trees in
-#: which crowds are looked for.
-CROWD_SIMILARITY = 0.9
+#: Nodes above this size are looked through for crowds, in so many trees.
+CROWD_NODE = 64
 CROWD_TREES = 5
+#: Agreement with a crowd's chosen member, in sketch and size, at which a document goes on in its name.  Copies of one text
+#: that were each changed in their own places agree with each other far less than with the text.
+CROWD_SIMILARITY = 0.5
 #: Sets compared in one task; larger groups are dealt out.
 GROUP_PART = 512
 #: Documents that every part of a large group holds, so that the parts connect.
@@ -230,8 +232,8 @@ def _in_crowds(documents: DataFrame) -> tuple[DataFrame, DataFrame | None]:
     documents = documents.withColumn("sketch", F.lit(None).cast("binary"))
     level = min(TREES)
     nodes = _branches(documents, level, range(TREES[level], TREES[level] + CROWD_TREES)).select("node", "doc", "size", "sketch")
-    # Sketches move only for documents in large nodes; there is at most one such node for SMALL_NODE rows.
-    large = stored(nodes.groupBy("node").agg(F.count("*").alias("n")).filter(F.col("n") > SMALL_NODE).select("node"), "crowds")
+    # Sketches move only for documents in large nodes; there is at most one such node for CROWD_NODE rows.
+    large = stored(nodes.groupBy("node").agg(F.count("*").alias("n")).filter(F.col("n") > CROWD_NODE).select("node"), "crowds")
     if large.isEmpty():
         return documents, None
     members = nodes.join(large, "node")

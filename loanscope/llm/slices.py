@@ -14,9 +14,11 @@ SPACE = re.compile(rb"[ \t-\r]")
 
 
 def text_slices(batches: Iterator[pa.RecordBatch], column: int = 1, rows: int = 256, size: int = 1 << 22) -> Iterator[pa.RecordBatch]:
-    """Slices of at most ``rows`` rows and about ``size`` bytes in the text ``column``; a longer text comes alone."""
+    """Slices of at most ``rows`` rows and about ``size`` bytes (or items, in a column of lists) in ``column``; a longer
+    text comes alone."""
     for batch in batches:
-        ends = np.cumsum(pc.binary_length(batch.column(column)).fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64))
+        length = pc.list_value_length if pa.types.is_list(batch.schema.types[column]) else pc.binary_length
+        ends = np.cumsum(length(batch.column(column)).fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64))
         start, done = 0, 0
         while start < batch.num_rows:
             stop = min(start + rows, max(start + 1, int(np.searchsorted(ends, done + size, "right"))), batch.num_rows)

@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loanscope.llm.stored import stored
 from loanscope.sources import read_table
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -41,8 +42,8 @@ SITE_RULES = (
 #: Words in host names of sites that carry advertising, gambling or adult content.
 UNWANTED_HOST_WORDS = ("ads", "adult", "bets", "casino", "pills", "spam")
 
-#: 64-bit blocks of the Bloom filter: at most this many rows of 16 bytes are broadcast, whatever the list's size.
-FILTER_BLOCKS = 1 << 17
+#: Entries for each 64-bit block of the Bloom filter: at 16 bits an entry, it lets about one page in 400 through in vain.
+ENTRIES_PER_BLOCK = 4
 
 
 def url_host(url: Column) -> Column:
@@ -60,9 +61,9 @@ def canonical_url(host: Column, path: Column) -> Column:
     return F.concat(F.regexp_replace(host, r"\Awww\.", ""), F.regexp_replace(path, r"/\z", ""))
 
 
-def _filter_place(key: Column) -> tuple[Column, Column]:
+def _filter_place(key: Column, blocks: int) -> tuple[Column, Column]:
     """Block of a key, and its four bits within the block."""
-    block = F.pmod(F.xxhash64(F.lit("block"), key), F.lit(FILTER_BLOCKS))
+    block = F.pmod(F.xxhash64(F.lit("block"), key), F.lit(blocks))
     spread = F.xxhash64(F.lit("bits"), key)
     bits = F.lit(0).cast("long")
     for shift in (0, 6, 12, 18):
@@ -90,22 +91,26 @@ def judge_urls(pages: DataFrame, key: str, url: str = "url", rules: tuple[SiteRu
         urls = listed.select(F.concat(F.lit("url "), F.col(listed.columns[0])).alias("entry")).distinct()
         entries = entries.unionByName(urls.select("entry", F.lit(0).alias("size"), F.lit(None).cast("string").alias("rule"),
                                                   F.lit("block").alias("verdict")))
+    entries = stored(entries, "entries")
     # A page asks for its canonical URL, and for each shape of rule (labels in the host, length of the path) it fits.
     labels = F.size(F.split("host", r"\.", -1))
     asked = [F.concat(F.lit("url "), canonical_url(F.col("host"), F.col("path")))]
     for n, m in sorted({(r.host.count(".") + 1, len(r.path)) for r in rules}):
         asked.append(F.when((labels >= n) & (F.length("path") >= m),
                             F.concat(F.lit("rule "), F.substring_index("host", ".", -n), F.substring("path", 1, m))))
-    block, bits = _filter_place(F.col("entry"))
-    bloom = entries.select(block.alias("block"), bits.alias("bits")).groupBy("block").agg(F.bit_or("bits").alias("mask"))
+    # The filter grows with the list.  Stored, it has a known size: Spark sends it to every task only while it is small.
+    block, bits = _filter_place(F.col("entry"), entries.count() // ENTRIES_PER_BLOCK + 1)
+    bloom = stored(entries.select(block.alias("block"), bits.alias("bits")).groupBy("block").agg(F.bit_or("bits").alias("mask")), "filter")
     probes = (base.filter(F.col("host") != "").select("host", "path", F.explode(F.array_compact(F.array(*asked))).alias("entry"))
               .select("host", "path", "entry", block.alias("block"), bits.alias("bits")))
-    possible = (probes.join(F.broadcast(bloom), "block")
+    possible = (probes.join(bloom, "block")
                 .filter(F.col("mask").bitwiseAND(F.col("bits")) == F.col("bits")).select("host", "path", "entry"))
-    best = (possible.join(entries, "entry").groupBy("host", "path")
+    best = (possible.join(entries.hint("shuffle_hash"), "entry").groupBy("host", "path")
             .agg(F.max(F.struct("size", "rule", "verdict")).alias("best"),
                  F.bool_or(F.col("entry").startswith("url ")).alias("listed")))
-    return (base.join(best, ["host", "path"], "left")
+    # Pages without a host fit nothing; left out of the join, they don't meet in one task.
+    nothing = base.filter(F.col("host") == "").select("*", *[F.lit(None).cast(f.dataType).alias(f.name) for f in best.schema if f.name not in base.columns])
+    return (base.filter(F.col("host") != "").join(best, ["host", "path"], "left").unionByName(nothing)
             .select(F.col("page").alias(key), "host", "path", F.col("best.rule").alias("rule"),
                     F.coalesce("best.verdict", F.lit("allow")).alias("verdict"),
                     F.coalesce("listed", F.lit(False)).alias("listed")))

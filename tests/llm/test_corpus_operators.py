@@ -128,6 +128,17 @@ def test_benchmark_items_are_found_within_the_edit_budget(spark):
     assert {(r["doc_id"], r["item_id"]) for r in found} == {(3 + 2 * i, i) for i in range(len(items))}
 
 
+def test_an_item_split_over_two_documents_is_in_neither(spark):
+    # Made-up texts: the halves of an item end one document and begin the next; short items stand alone or inside a word.
+    item = "when the borrower repays the loan early no further interest is due to anyone"
+    texts = ["so it was " + item[:38], item[38:] + " and so on", item, "a " + item[:-3], "Say forty-two.", "fortytwo", None]
+    df = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string").coalesce(1)
+    items = spark.createDataFrame([(1, item), (2, "two"), (3, "TWO "), (4, " ")], "item_id long, text string")
+    found = {(r["doc_id"], r["item_id"]): r["edits"] for r in find_items(df, "doc_id", items, "item_id").collect()}
+    assert found == {(2, 1): 0, (3, 1): 3, (4, 2): 0, (4, 3): 0}
+    assert find_items(df.limit(0), "doc_id", items, "item_id").count() == find_items(df, "doc_id", items.limit(0), "item_id").count() == 0
+
+
 def test_a_table_delivered_twice_leaves_each_document_once(spark):
     texts = ["a b c d e f g", "a b c d e f g", "other words than those before", None]  # made up
     docs = spark.createDataFrame([*enumerate(texts)] * 2, "doc_id long, text string")

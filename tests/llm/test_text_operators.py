@@ -6,11 +6,12 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from loanscope.llm.bpe import Encoder, decode_ids, encode_texts, read_spec, tokenizer_file
 from loanscope.llm.chat import chat_examples, conversation_digests, read_turns
 from loanscope.llm.html import extract_pages, visible_text
-from loanscope.llm.language import identify_languages, train
+from loanscope.llm.language import identify_languages, page_languages, train
 from loanscope.llm.quality import judge_quality
 from loanscope.llm.token_counts import count_tokens
 from loanscope.llm.urls import judge_urls
@@ -112,6 +113,17 @@ def test_longest_rule_then_listed_urls_decide(spark):
         ("com/de/", "block"): 2, (None, "block"): 1, (None, "allow"): 5})
 
 
+@pytest.mark.parametrize("entries", [8, 40_000])
+def test_url_filter_lets_few_unlisted_urls_through(spark, entries):
+    from loanscope.llm.urls import ENTRIES_PER_BLOCK, _filter_place
+
+    block, bits = _filter_place(F.col("entry"), entries // ENTRIES_PER_BLOCK + 1)
+    keys = lambda a, b: spark.range(a, b).select(F.concat(F.lit("url "), "id").alias("entry")).select(block.alias("block"), bits.alias("bits"))
+    masks = keys(0, entries).groupBy("block").agg(F.bit_or("bits").alias("mask"))
+    passed = lambda probes: probes.join(masks, "block").filter("mask & bits = bits").count()
+    assert passed(keys(0, entries)) == entries and passed(keys(entries, entries + 40_000)) < 800
+
+
 def test_visible_text_keeps_blocks_lists_and_columns(spark):
     html = """<title>no</title><p>One<p>Two <b>bold</b><ul><li>a<li>b<ol><li>c</ol></ul><table><tr><th>Name<th>Qty<tr><td>Fig &amp; x<td>12
         </table><div hidden>no</div><p style="display: none">no</p>tail<br>next<script>no</script> 1 < 2 <a href="x>y">link</a><!-- no -->"""
@@ -142,6 +154,24 @@ def test_formulas_drawings_and_choices_show_their_text(html, text):
     assert visible_text(html) == text
 
 
+@pytest.mark.parametrize("html,text", [
+    ("<table><tr><td rowspan=2>A<td>b<td>c<tr><td>d<td>e<tr><td>f<td>g</table>", "A  b  c\n   d  e\nf  g"),
+    ("<table><tr><td>a<td rowspan=0 colspan=2>b<td>c<tr><td>d<td>e</table>", "a  b  c\nd     e"),
+    ("<pre>\na  1<br>b  2\n\n  c<div>d</div>e</pre>f", "a  1\nb  2\n\n  c\nd\ne\n\nf"),
+    ("<div style=visibility:hidden>no<b style='visibility: visible'>yes<i>too</i></b>no</div>", "yestoo"),
+    ("<table style=visibility:collapse><tr><td>no<td style=visibility:visible>yes</table>", "yes"),
+    ("<form>Amount <input value=500> <input placeholder=Purpose><input type=hidden value=no><input type=password value=no>"
+     "<input type=submit value='Apply now'><input type=reset></form>", "Amount 500 Purpose Apply now Reset"),
+    (f"<table><tr><td>{'x' * 80}<td>1<tr><td>y<td>2</table>", f"{'x' * 80}  1\ny{' ' * 81}2")])
+def test_layouts(html, text):
+    assert visible_text(html) == text
+
+
+def test_one_huge_cell_does_not_fill_a_table_with_blanks():
+    page = "<table>" + f"<tr><td>{'x' * 9000}<td>1" + "<tr><td>abc<td>2" * 3000 + "</table>"
+    assert len(visible_text(page)) < 3 * len(page)
+
+
 def test_languages_of_held_out_documents(spark, medium, small):
     documents = spark.read.parquet(f"{medium}/documents.parquet")
     model = train(documents, "text", "lang")
@@ -153,3 +183,17 @@ def test_languages_of_held_out_documents(spark, medium, small):
     rows = identify_languages(odd, "doc_id", declared="lang", host="host", model=model).collect()
     assert [r["language"] for r in rows if r["doc_id"] == 1] == ["fr"] and sum(r["kept"] for r in rows if r["doc_id"] == 2) <= 1
     assert identify_languages(odd.limit(0), "doc_id", declared="lang", host="host", model=model).count() == 0
+    # A text without letters: the address decides.  Long texts are scored in parts, with the same outcome.
+    text = documents.filter("lang = 'de' and length(text) > 100").first()["text"]
+    odd = spark.createDataFrame([(1, "12", "a.example.fr"), (2, "12", "b.example.de"), (3, text * (2_000_000 // len(text)), ""), (4, text * 9, "")],
+                                "doc_id int, text string, host string")
+    assert [r["language"] for r in identify_languages(odd, "doc_id", host="host", model=model).orderBy("doc_id").collect()] == ["fr", "de", "de", "de"]
+
+
+def test_languages_of_pages(spark, small):
+    pages = spark.read.parquet(f"{small}/pages.parquet")
+    found = {r["page_id"]: r["language"] for r in page_languages(spark, small).collect()}
+    declared = {r["page_id"]: re.search('<html lang="(..)', r["html"] or "") for r in pages.collect()}
+    assert found.keys() == declared.keys()
+    right = [found[i] == x[1] for i, x in declared.items() if x]
+    assert sum(right) >= 0.9 * len(right) > 0
