@@ -30,7 +30,7 @@ def spark():
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():
         # Tests run on one machine, so a local scratch folder serves as the shared one.
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="loanscope-ckpt-"))
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="loanscope-ckpt-"))
     yield session
 
 
