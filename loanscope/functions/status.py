@@ -17,7 +17,9 @@ ISSUED_PREFIX = "Iss"
 # Canonical outcomes.
 FULLY_PAID = "Fully Paid"
 LATE = "Late"
-# The two statuses of loans that did not meet the credit policy.
+# What precedes the status of loans that did not meet the credit policy.
+POLICY_PREFIX = "Does not meet the credit policy. Status:"
+# The two statuses of such loans.
 POLICY_FULLY_PAID = "Does not meet the credit policy. Status:Fully Paid"
 POLICY_CHARGED_OFF = "Does not meet the credit policy. Status:Charged Off"
 # Prefixes that the ordered recoding rules turn into Late: Late..., Default...,

@@ -1,10 +1,10 @@
 """Reference SQL (DuckDB dialect) for the payment-history jobs, over the views
-``loan_history`` and ``loan_listings``."""
+``loan_history``, ``loan_listings``, ``status_updates`` and ``holdout_scores``."""
 
 from __future__ import annotations
 
 from loanscope.operators.book_sql import SNAPSHOT_CTE
-from loanscope.operators.study_sql import canonical_sql, token_sql
+from loanscope.operators.study_sql import CATEGORY_COLUMNS, MIXED20, canonical_sql, complete_sql, converts_sql, token_sql
 
 _MONTH = "(year(as_of) * 12 + month(as_of) - 1)"
 _LATE = f"coalesce({canonical_sql()} = 'Late', false)"
@@ -102,3 +102,62 @@ LOAN_OUTCOME_CURVES_SQL = f"""WITH RECURSIVE {_ISSUED_CTE}, seen AS (
 )
 SELECT grade_token, CAST(month_no AS INTEGER) AS month_no, n_at_risk, n_charged_off, n_repaid, charged_off_share, repaid_share
 FROM curve JOIN counts USING (grade_token, month_no)"""
+
+_MONTHLY_REPORTS = "(SELECT * FROM status_updates QUALIFY row_number() OVER (PARTITION BY loan_id, as_of ORDER BY received_at DESC, update_id DESC) = 1)"
+
+LOAN_STATUS_TIMELINE_SQL = f"""WITH reports AS (
+  SELECT id AS loan_id, extracted_at AS time, loan_status, 1 AS rank FROM loan_listings
+  UNION ALL SELECT loan_id, as_of, loan_status, 2 FROM loan_history
+  UNION ALL SELECT loan_id, as_of, loan_status, 3 FROM {_MONTHLY_REPORTS}
+), statuses AS (
+  SELECT loan_id, time, {token_sql("regexp_replace(loan_status, '^Does not meet the credit policy[.] Status:', '')")} AS status FROM reports
+  WHERE loan_status <> 'Oct-2015' QUALIFY row_number() OVER (PARTITION BY loan_id, time ORDER BY rank DESC) = 1
+), placed AS (
+  SELECT *, row_number() OVER (PARTITION BY loan_id ORDER BY time) - row_number() OVER (PARTITION BY loan_id, status ORDER BY time) AS island
+  FROM statuses
+), periods AS (
+  SELECT loan_id, status, min(time) AS valid_from, count(*) AS n_reports FROM placed GROUP BY loan_id, status, island
+)
+SELECT loan_id, status, valid_from, lead(valid_from) OVER (PARTITION BY loan_id ORDER BY valid_from) AS valid_to, n_reports FROM periods"""
+
+FUNDING_CUTOFF_STUDY_SQL = f"""WITH {_FINISHED_CTE}, outcomes AS (
+  SELECT loan_id, any_value(funded_amnt) AS invested, coalesce(sum(paid), 0) AS received
+  FROM finished LEFT JOIN payments USING (loan_id) GROUP BY loan_id
+), by_score AS (
+  SELECT run_id, probability AS cutoff, count(*) AS n, sum(invested) AS i, sum(received) AS r
+  FROM (SELECT DISTINCT run_id, loan_id, probability FROM holdout_scores WHERE isfinite(probability)) JOIN outcomes USING (loan_id) GROUP BY ALL
+), curve AS (
+  SELECT run_id, cutoff, CAST(sum(n) OVER upto AS BIGINT) AS n_funded, sum(i) OVER upto AS invested, sum(r) OVER upto AS received
+  FROM by_score WINDOW upto AS (PARTITION BY run_id ORDER BY cutoff)
+)
+SELECT *, row_number() OVER (PARTITION BY run_id ORDER BY received - invested DESC, cutoff) = 1 AS is_best FROM curve"""
+
+# The loans that a forecast of 2019-01-31 23:00 UTC covers and what was reported later; the prediction is a model's.
+FOLLOWED_LOANS_SQL = f"""WITH known AS (
+  SELECT * FROM loan_listings WHERE extracted_at <= TIMESTAMP '2019-01-31 23:00:00'
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY extracted_at DESC) = 1
+)
+SELECT id, count(*) AS n_reports, bool_or({_LATE}) AS turned_late, min(as_of) FILTER ({_LATE}) AS first_late_at
+FROM {_MONTHLY_REPORTS} r JOIN (
+  SELECT id FROM known c WHERE loan_status = 'Current' AND {complete_sql(MIXED20, with_status=False)}
+    AND {converts_sql([c for c in MIXED20 if c not in CATEGORY_COLUMNS])}
+) ON id = loan_id
+WHERE as_of > TIMESTAMP '2019-01-31 23:00:00' AND loan_status IS NOT NULL GROUP BY id"""
+
+# The loans of both forecasts, what they owe, and what became of them; the probabilities are a model's.
+RESERVED_LOANS_SQL = f"""WITH {_ISSUED_CTE}, terms AS (
+  SELECT loan_id, issued, i.funded_amnt, 1 + int_rate / 1200 AS growth FROM issued i JOIN snapshot ON id = loan_id
+  WHERE isfinite(i.funded_amnt) AND isfinite(int_rate)
+), known AS (
+  SELECT *, {_MONTH} AS month FROM (SELECT DISTINCT loan_id, as_of, loan_status, paid FROM loan_history) JOIN terms USING (loan_id) WHERE {_MONTH} > issued
+), forecasts AS (
+  SELECT max({_MONTH}) - ago AS forecast, ago FROM loan_history CROSS JOIN (VALUES (0), (12)) AS v(ago) GROUP BY ago
+), states AS (
+  SELECT forecast, ago, loan_id, max(month) AS newest, arg_max({token_sql('loan_status')}, as_of) FILTER (loan_status IS NOT NULL) AS status
+  FROM known JOIN forecasts ON month <= forecast GROUP BY ALL
+)
+SELECT make_date(forecast // 12, forecast % 12 + 1, 1) AS forecast_month, loan_id,
+  greatest(any_value(funded_amnt * growth ** (newest - issued))
+    - sum(CASE WHEN month <= forecast AND isfinite(paid) AND paid > 0 THEN paid * growth ** (newest - month) ELSE 0 END), 0) AS balance,
+  CASE WHEN ago > 0 THEN coalesce(bool_or(month > forecast AND {token_sql('loan_status')} = 'chargedoff'), false) END AS charged_off
+FROM states JOIN known USING (loan_id) WHERE status NOT IN ('chargedoff', 'fullypaid') GROUP BY forecast, ago, loan_id"""

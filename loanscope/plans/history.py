@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanscope.operators import history, snapshot
+from loanscope.operators import history, snapshot, timeline
 from loanscope.plans.cleaning import loans
 from loanscope.sources import read_table
+from loanscope.storage import stored
 
 
 def payment_history(spark: SparkSession, folder: str) -> DataFrame:
@@ -45,3 +46,9 @@ def investor_return_by_grade(spark: SparkSession, folder: str) -> DataFrame:
 def loan_outcome_curves(spark: SparkSession, folder: str) -> DataFrame:
     """Share of each grade's loans charged off and repaid by each month of life, running loans counted fairly."""
     return history.loan_outcome_curves(payment_history(spark, folder), _book(spark, folder, "grade", "issue_d"))
+
+
+def loan_status_timeline(spark: SparkSession, folder: str) -> DataFrame:
+    """Dated status periods of every loan, written as a table; ``timeline.status_on`` gives the loan book of any day."""
+    statuses = timeline.dated_statuses(loans(spark, folder), payment_history(spark, folder), read_table(spark, folder, "status_updates"))
+    return stored(timeline.status_periods(statuses), "loan_status_timeline")
