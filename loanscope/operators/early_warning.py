@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from loanscope.functions import is_late, normalize_token, parse_numeric, term_months
 from loanscope.operators.history import issue_month, utc_month
+from loanscope.partitions import partitions_for
 from loanscope.schema import STATUS
 
 HORIZON = 3
@@ -21,11 +22,13 @@ def warning_cases(history: DataFrame, book: DataFrame) -> DataFrame:
 
     A month's last report counts.  Predictors come from the application and from reports up to that month; only the label
     looks ahead.  ``book`` has one row per loan.  The history is shuffled once, by loan."""
-    reports = (history.filter(F.col(STATUS).isNotNull()).select("loan_id", "as_of", STATUS, "paid").repartition("loan_id")
+    history = history.filter(F.col(STATUS).isNotNull()).select("loan_id", "as_of", STATUS, "paid")
+    n = partitions_for(history)
+    reports = (history.repartition(n, "loan_id")
                .groupBy("loan_id", utc_month("as_of").alias("month")).agg(F.max(F.struct("as_of", STATUS, "paid")).alias("r")))
     number = lambda c: F.coalesce(parse_numeric(F.col(c).cast("string")), F.lit(-1.0)).alias(c)
     loans = book.select(F.col("id").alias("loan_id"), *map(number, APPLICATION_NUMBERS), F.coalesce(term_months("term"), F.lit(-1.0)).alias("term"),
-                        F.ascii(normalize_token("grade")).cast("double").alias("grade"), issue_month().alias("issued"))
+                        F.ascii(normalize_token("grade")).cast("double").alias("grade"), issue_month().alias("issued")).repartition(n, "loan_id")
     known = reports.join(loans, "loan_id").select(
         "*", is_late(f"r.{STATUS}").cast("int").alias("late"), (normalize_token(f"r.{STATUS}") == "current").alias("good"),
         F.coalesce("r.paid", F.lit(0.0)).alias("paid"))
@@ -41,5 +44,5 @@ def warning_cases(history: DataFrame, book: DataFrame) -> DataFrame:
         "months_since_late": F.coalesce(F.col("month") - last_late, F.lit(999)).cast("double"),
         "paid_share": F.when(F.col("installment") > 0, F.avg("paid").over(by_month.rangeBetween(-2, 0)) / F.col("installment")).otherwise(-1.0),
         "reports_share": F.count(F.lit(1)).over(so_far) / months_seen})
-    last = reports.agg(F.max("month")).first()[0] or 0
+    last = history.agg(F.max(utc_month("as_of"))).first()[0] or 0
     return cases.filter(F.col("good") & (F.col("month") <= last - HORIZON)).select("loan_id", "month", "label", *PREDICTORS)

@@ -16,6 +16,7 @@ from loanscope.operators import snapshot
 from loanscope.operators.early_warning import APPLICATION_NUMBERS, PREDICTORS, warning_cases
 from loanscope.operators.features import split_of
 from loanscope.operators.history import first_day
+from loanscope.partitions import partitions_for
 from loanscope.plans.cleaning import loans
 from loanscope.plans.history import payment_history
 from loanscope.storage import job_folder, stored
@@ -31,7 +32,9 @@ def early_warning_study(spark: SparkSession, folder: str) -> DataFrame:
     """
     book = snapshot.latest_loan_snapshot(loans(spark, folder), [*APPLICATION_NUMBERS, "term", "grade", "issue_d"])
     cases = stored(warning_cases(payment_history(spark, folder), book).withColumn("split", split_of("loan_id")), "early_warning_cases")
-    train = cases.filter("split = 'train'").withMetadata("label", label_metadata(2))
+    # The forest caches its rows as they are dealt here, many times larger than in the file.
+    known = cases.filter("split = 'train'")
+    train = known.repartition(partitions_for(known), "loan_id", "month").withMetadata("label", label_metadata(2))
     forest = RandomForestClassifier(numTrees=TREES, maxDepth=DEPTH, seed=MODEL_SEED)
     model = Pipeline(stages=[VectorAssembler(inputCols=list(PREDICTORS), outputCol="features"), forest]).fit(train)
     target = job_folder(spark, "early_warning_study")
@@ -39,7 +42,7 @@ def early_warning_study(spark: SparkSession, folder: str) -> DataFrame:
 
     scored = stored(model.transform(cases.filter("split = 'test'")).select(
         "loan_id", first_day("month").alias("month"), "label", vector_to_array("probability")[1].alias("prob_late")), "early_warning_scores")
-    usual = train.agg(F.avg("label")).first()[0]
+    usual = known.agg(F.avg("label")).first()[0]
     late, warned = F.col("label") == 1, F.col("prob_late") > usual
     scored.agg(F.lit(usual).alias("threshold"), F.try_divide(F.count_if(late & warned), F.count_if(late)).alias("recall"),
                F.try_divide(F.count_if(late & warned), F.count_if(warned)).alias("precision")).write.parquet(os.path.join(target, "quality"))
