@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from loanscope import partitions
 from loanscope.operators.early_warning import APPLICATION_NUMBERS, warning_cases
+from loanscope.operators.timeline import dated_statuses, status_periods
+from loanscope.streaming import feed
 
 MONTH_ENDS = "sequence(timestamp'2015-01-31', timestamp'2015-10-31', interval 1 month)"
 
@@ -30,3 +32,11 @@ def test_warning_cases(spark, tasks, reports):
     cases = warning_cases(reports, book)
     assert cases.count() == 200 * 7
     assert tasks(cases) > 40
+
+
+def test_status_periods(spark, tasks, reports):
+    listings = spark.range(200).select("id", F.lit("2016-01-01").cast("timestamp").alias("extracted_at"), F.lit("Fully Paid").alias("loan_status"))
+    updates = spark.createDataFrame([], feed.FEED_SCHEMA)
+    periods = status_periods(dated_statuses(listings, reports, updates))
+    assert {(r["status"], r["n_reports"]) for r in periods.collect()} == {("current", 10), ("fullypaid", 1)}
+    assert tasks(periods) > 40
