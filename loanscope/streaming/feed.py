@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loanscope.functions import is_late, normalize_token
+from loanscope.partitions import partitions_for
 from loanscope.streaming.keyed import BATCH, read_latest, schema_of, write_batch
 
 FEED_SCHEMA = schema_of(
@@ -209,5 +210,6 @@ def read_status_table(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     rows = spark.read.schema(MERGED_SCHEMA).parquet(paths.table)
     from_feed = F.col("source") == "feed"
     newest = F.max(F.struct("status_time", from_feed.alias("from_feed"), "received_at", "update_id", "loan_status", "source"))
-    return (rows.groupBy("id").agg(newest.alias("_w"), F.bool_or(~from_feed).alias("_in_book")).filter("_in_book")
+    return (rows.repartition(partitions_for(rows), "id")
+            .groupBy("id").agg(newest.alias("_w"), F.bool_or(~from_feed).alias("_in_book")).filter("_in_book")
             .select("id", "_w.loan_status", "_w.status_time", "_w.source"))

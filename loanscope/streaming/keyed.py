@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
 from loanscope.operators.snapshot import latest_by_key
+from loanscope.partitions import partitions_for
 
 BATCH = "_batch"
 
@@ -43,10 +44,11 @@ def read_latest(spark: SparkSession, path: str, key: str | list[str], schema: St
     full = StructType(list(schema.fields) + [StructField(BATCH, LongType())])
     rows = spark.read.schema(full).parquet(path)
     keys = [key] if isinstance(key, str) else list(key)
+    n = partitions_for(rows)
     if len(keys) == 1:
-        return latest_by_key(rows, keys[0], [BATCH]).drop(BATCH).select(*schema.fieldNames())
+        return latest_by_key(rows.repartition(n, keys[0]), keys[0], [BATCH]).drop(BATCH).select(*schema.fieldNames())
     packed = rows.withColumn("_key", F.struct(*keys))
-    return latest_by_key(packed, "_key", [BATCH]).select(*schema.fieldNames())
+    return latest_by_key(packed.repartition(n, "_key"), "_key", [BATCH]).select(*schema.fieldNames())
 
 
 def compact(spark: SparkSession, path: str, key: str | list[str], schema: StructType, target: str) -> str:

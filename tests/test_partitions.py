@@ -40,3 +40,12 @@ def test_status_periods(spark, tasks, reports):
     periods = status_periods(dated_statuses(listings, reports, updates))
     assert {(r["status"], r["n_reports"]) for r in periods.collect()} == {("current", 10), ("fullypaid", 1)}
     assert tasks(periods) > 40
+
+
+def test_status_table(spark, tasks, tmp_path):
+    paths = feed.StreamPaths(str(tmp_path))
+    row = {"loan_status": "'Current'", "status_time": "timestamp'2016-01-01'", "source": "'listing'", "received_at": "null", "update_id": "null"}
+    spark.range(2000).selectExpr("id", *[f"{v} {k}" for k, v in row.items()]).write.parquet(paths.table)
+    table = feed.read_status_table(spark, paths)
+    assert table.count() == 2000
+    assert tasks(table) > 40
