@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from loanscope.models.classifiers import fit_logistic
+from loanscope.models.classifiers import fit_logistic, row_blocks
 from loanscope.models.segments import assign_segments, fit_segments
 from loanscope.plans import cleaning, modelling, study
 from loanscope.plans.modelling import PreparedData, fit_models
@@ -182,3 +182,11 @@ def test_cross_validation_covers_every_pair(spark, small):
     assert len(rows) == 9 and all(r["folds"] == 3 for r in rows)
     for r in rows:
         assert 0.0 <= r["recall"] <= 1.0 and 0.0 <= r["f1"] <= 1.0
+
+
+def test_fits_read_rows_in_blocks(spark):
+    rows = spark.range(0, 1000, 1, 2).selectExpr("array(double(id), 1.0D) features", "double(id % 2) label")
+    blocks = row_blocks(rows, np.array([[2.0, 0.0], [0.0, 1.0]])).collect()
+    assert len(blocks) == 2
+    x, y = np.frombuffer(b"".join(b["x"] for b in blocks)).reshape(-1, 2), np.frombuffer(b"".join(b["y"] for b in blocks), np.int64)
+    assert (x[:, 0] == 2 * np.arange(1000)).all() and (x[:, 1] == 1).all() and (y == np.arange(1000) % 2).all()
