@@ -32,9 +32,9 @@ def early_warning_study(spark: SparkSession, folder: str) -> DataFrame:
     """
     book = snapshot.latest_loan_snapshot(loans(spark, folder), [*APPLICATION_NUMBERS, "term", "grade", "issue_d"])
     cases = stored(warning_cases(payment_history(spark, folder), book).withColumn("split", split_of("loan_id")), "early_warning_cases")
-    # The forest caches its rows as they are dealt here, many times larger than in the file.
+    # The forest caches its rows as they are dealt here, many times larger than in the file, and draws its samples in their order.
     known = cases.filter("split = 'train'")
-    train = known.repartition(partitions_for(known), "loan_id", "month").withMetadata("label", label_metadata(2))
+    train = known.repartition(partitions_for(known), "loan_id", "month").sortWithinPartitions("loan_id", "month").withMetadata("label", label_metadata(2))
     forest = RandomForestClassifier(numTrees=TREES, maxDepth=DEPTH, seed=MODEL_SEED)
     model = Pipeline(stages=[VectorAssembler(inputCols=list(PREDICTORS), outputCol="features"), forest]).fit(train)
     target = job_folder(spark, "early_warning_study")
