@@ -12,6 +12,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from loanscope.functions import parse_numeric
 from loanscope.models.persistence import load_tree_scorer, save_tree_scorer
 from loanscope.models.segments import assign_segments, fit_segments, segment_profile
 from loanscope.operators import cohorts, encoding, evaluation, features
@@ -27,7 +28,18 @@ from loanscope.plans.modelling import (
     predict_all,
     stable_cache,
 )
-from loanscope.schema import CORE4, FEATURE_SETS, MIXED20, MODELS, ROW_KEY, SPLIT_SEED, STATUS, STUDY_COLUMNS
+from loanscope.schema import (
+    CORE4,
+    FEATURE_SETS,
+    MIXED20,
+    MODELS,
+    NUMBER,
+    ROW_KEY,
+    SPLIT_SEED,
+    STATUS,
+    STUDY_COLUMNS,
+    column_kind,
+)
 from loanscope.sources.tables import read_text_columns, table_path
 from loanscope.storage import job_folder, stored
 
@@ -67,6 +79,8 @@ def _study(book: DataFrame) -> tuple[StudyReport, PreparedData, DataFrame]:
     funnel = features.row_funnel(book, data.vocab)
     status = cohorts.status_distribution(data.canonical)
     preds, fitted = holdout(data)
+    # Every table about the predictions reads them; nine models are costly to apply again for each.
+    preds = stored(preds.select("feature_set", "model", "label", "prediction"), "study_predictions")
     metrics = evaluation.metrics_by_threshold(preds, ["feature_set", "model"]).select(
         "feature_set", "model", "threshold", "recall", "precision", "f1", "half_f1")
     scored = current_predictions(data, fitted[MIXED20.name]["decision_tree"])
@@ -94,7 +108,9 @@ def csv_loan_study(spark: SparkSession, location: str) -> DataFrame:
     The row counts, the status distribution and the outlook for running loans are written to the job's folder.
     """
     rows = read_text_columns(spark, location, (STATUS, *STUDY_COLUMNS))
-    numbered = rows.withColumns({"id": F.monotonically_increasing_id(), "extracted_at": F.lit(None).cast("timestamp")})
+    numbers = {c: parse_numeric(c) for c in STUDY_COLUMNS if column_kind(c) == NUMBER}
+    numbered = rows.withColumns(
+        numbers | {"id": F.monotonically_increasing_id(), "extracted_at": F.lit(None).cast("timestamp")})
     report, data, preds = _study(stored(numbered, "csv_loan_study_rows"))
     target = job_folder(spark, "csv_loan_study")
     for name in ("row_funnel", "status_distribution", "outlook"):

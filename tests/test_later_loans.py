@@ -12,7 +12,7 @@ from loanscope.operators.early_warning import PREDICTORS, warning_cases
 from loanscope.operators.evaluation import roc_auc, threshold_counts
 from loanscope.operators.snapshot import latest_loan_snapshot
 from loanscope.plans import cleaning, early_warning, history, study
-from loanscope.schema import STATUS, STUDY_COLUMNS
+from loanscope.schema import CATEGORY_FEATURES, STATUS, STUDY_COLUMNS
 
 
 def test_warnings_rank_late_cases_above_others(spark, medium):
@@ -58,6 +58,24 @@ def test_study_of_a_csv_counts_the_rows_of_the_table(spark, small):
         assert r["recall"] is None or 0 <= r["recall"] <= 1
 
 
+def test_study_of_a_csv_parses_its_numbers_once(spark, tmp_path, monkeypatch):
+    books = []
+
+    def only_keep(book):
+        books.append(book)
+        raise InterruptedError
+
+    monkeypatch.setattr(study, "_study", only_keep)
+    fields = {c: "1" for c in STUDY_COLUMNS} | {"term": " 36 months", "zip_code": "945xx", "grade": "B"}
+    lines = [",".join((STATUS, *fields)), *[",".join(("Current", *(fields | {"dti": dti}).values())) for dti in (" 12.5 ", "n/a", "")]]
+    (tmp_path / "loans.csv").write_text("\n".join(lines))
+    with pytest.raises(InterruptedError):
+        study.csv_loan_study(spark, str(tmp_path / "loans.csv"))
+    text = {c for c, kind in books[0].dtypes if kind == "string"}
+    assert text == {STATUS, "term", "zip_code", *CATEGORY_FEATURES}
+    assert [r["dti"] for r in books[0].orderBy("id").collect()] == [12.5, None, None]
+
+
 def test_study_of_a_csv_names_what_is_missing(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="nothing_here"):
         study.csv_loan_study(spark, str(tmp_path / "nothing_here"))
